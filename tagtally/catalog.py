@@ -213,3 +213,250 @@ def country_support_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count lines and summed counts per labelled nation, 'none' included."""
     labelled = countries.label_countries(_count_lines(spark, tables_dir), _lookups(spark, tables_dir))
     return countries.support_totals(labelled)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def dropped_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and files per validation outcome: 'fields', 'epoch' or 'ok'."""
+    return quality.dropped_line_report(tw.classify_lines(_lines(spark, tables_dir)))
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected dump line with its reason and field count."""
+    return quality.quarantine(tw.classify_lines(_lines(spark, tables_dir)))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump lines stored more than once, with copies, files and dump-date span."""
+    return quality.repeated_lines(_lines(spark, tables_dir))
+
+
+def deduped_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tweet ids and lines per UTC day."""
+    return quality.deduped_daily_volume(_valid_with_day(spark, tables_dir))
+
+
+def late_collected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tweet lines filed under a dump day other than their own day."""
+    return quality.late_collected_lines(_valid_with_day(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- volume views
+
+
+def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tweets per whole UTC hour."""
+    return days.hourly_counts(_valid(spark, tables_dir))
+
+
+def daily_volume_rolling_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's count with the sum and mean of its trailing seven calendar days."""
+    daily = days.daily_counts(_valid(spark, tables_dir)).select("day", "n")
+    return days.rolling_week(daily).select("day", "n", "n_7d", "avg_7d")
+
+
+def length_histogram_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tweets per (posting app, length band)."""
+    return lengths.length_histogram(_tweets(spark, tables_dir), by=("device",)).select(
+        "device", "bucket", "bucket_lo", "bucket_hi", "n"
+    )
+
+
+def device_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each posting app's tweets and share per UTC day."""
+    return days.device_share_by_day(_valid_with_day(spark, tables_dir))
+
+
+def length_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tweets per (UTC day, length band)."""
+    return lengths.length_histogram(_valid_with_day(spark, tables_dir), by=("day",)).select(
+        "day", "bucket", "bucket_lo", "bucket_hi", "n"
+    )
+
+
+# ---------------------------------------------------------------- hashtag profiles
+
+
+def hashtags_per_tweet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tweets carry k hashtag occurrences, for each k."""
+    return hashtags.hashtags_per_tweet(_tweets(spark, tables_dir))
+
+
+def hashtag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hashtag: occurrences, lines, distinct ids, first and last UTC day."""
+    tweets = _tweets(spark, tables_dir).withColumn(
+        "day", F.when(tw.epoch_millis("epoch_raw").isNotNull(), days.epoch_day(tw.epoch_millis("epoch_raw")))
+    )
+    occ = hashtags.extract_hashtags(tweets, keep=("file", "line_no", "tweet_id", "day"))
+    return hashtags.hashtag_reach(occ).select("hashtag", "n", "tweets", "ids", "first_day", "last_day")
+
+
+def hashtag_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw spellings behind each normalised hashtag, with counts."""
+    occ = _occurrences(spark, tables_dir, keep=(), with_spelling=True)
+    return hashtags.hashtag_spellings(occ)
+
+
+def _daily_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    occ = hashtags.extract_hashtags(
+        days.tweet_days(_valid(spark, tables_dir)), keep=("file", "line_no", "day")
+    )
+    return hashtags.daily_hashtag_counts(occ)
+
+
+def daily_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (UTC day, hashtag): occurrences and tweet lines."""
+    return _daily_hashtag_counts(spark, tables_dir).select("day", "hashtag", "n", "tweets")
+
+
+def top_hashtags_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags of each UTC day, ties sharing a rank."""
+    ranked = hashtags.top_per_group(_daily_hashtag_counts(spark, tables_dir), "day", "n", k)
+    return ranked.select("day", F.col("rank").cast("int").alias("rank"), "hashtag", "n")
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a tag is used at least three times its previous-week mean."""
+    return hashtags.trending(_daily_hashtag_counts(spark, tables_dir))
+
+
+def hashtag_pairs(spark: SparkSession, tables_dir: str, min_lines: int = 50) -> DataFrame:
+    """Pairs of different hashtags sharing at least ``min_lines`` tweet lines."""
+    from tagtally.operators import cooccurrence
+
+    return cooccurrence.pair_counts(cooccurrence.line_tags(_occurrences(spark, tables_dir)), min_lines)
+
+
+# ---------------------------------------------------------------- countries in tweets
+
+
+def _labelled_occurrences(spark: SparkSession, tables_dir: str, tweets: DataFrame, keep) -> DataFrame:
+    occ = hashtags.extract_hashtags(tweets, keep=keep)
+    labels = countries.label_distinct_tags(occ, _lookups(spark, tables_dir))
+    return occ.join(labels, "hashtag")
+
+
+def country_daily_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (UTC day, nation): labelled occurrences and tweet lines using them."""
+    tweets = days.tweet_days(_valid(spark, tables_dir))
+    occ = _labelled_occurrences(spark, tables_dir, tweets, ("file", "line_no", "day"))
+    per_line = occ.groupBy("day", "country", "file", "line_no").agg(F.count(F.lit(1)).alias("_k"))
+    return per_line.groupBy("day", "country").agg(
+        F.sum("_k").alias("n"), F.count(F.lit(1)).alias("tweets")
+    )
+
+
+def country_rivalries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tweet lines naming two different nations, per unordered pair of nations."""
+    from tagtally.operators import cooccurrence
+
+    occ = _labelled_occurrences(spark, tables_dir, _tweets(spark, tables_dir), ("file", "line_no"))
+    per_line = occ.select("file", "line_no", F.col("country").alias("hashtag")).distinct()
+    pairs = cooccurrence.pair_counts(per_line)
+    return pairs.select(
+        F.col("tag_a").alias("country_a"), F.col("tag_b").alias("country_b"), "tweets"
+    )
+
+
+# ---------------------------------------------------------------- approximate answers
+
+
+def approx_distinct_hashtags_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct hashtags per UTC day (1% standard error)."""
+    occ = hashtags.extract_hashtags(days.tweet_days(_valid(spark, tables_dir)), keep=("day",))
+    return occ.groupBy("day").agg(
+        F.approx_count_distinct("hashtag", rsd=0.01).cast("double").alias("distinct_est")
+    )
+
+
+def approx_distinct_tweets_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct tweet ids per UTC day (0.5% standard error)."""
+    return (
+        days.tweet_days(_valid(spark, tables_dir))
+        .groupBy("day")
+        .agg(F.approx_count_distinct("tweet_id", rsd=0.005).cast("double").alias("tweets_est"))
+    )
+
+
+def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of UTF-16 text length with rank error far below one percent."""
+    from tagtally.functions.text import utf16_length
+
+    qs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+    est = _tweets(spark, tables_dir).agg(
+        F.percentile_approx(utf16_length("text"), qs, 10_000).alias("_v")
+    )
+    probs = F.array(*[F.lit(q) for q in qs])
+    return est.select(F.explode(F.arrays_zip(probs.alias("q"), F.col("_v").alias("text_len"))).alias("_z")).select(
+        F.col("_z.q").alias("q"), F.col("_z.text_len").cast("bigint").alias("text_len")
+    )
+
+
+def approx_hashtag_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Hashtags holding at least ``share`` of all occurrences.
+
+    Counted exactly: a distributed hash aggregate keeps per-task memory
+    bounded by spilling, and the exact count meets any error bound. The total
+    is a scalar subquery, not a join.
+    """
+    counts = hashtag_counts(spark, tables_dir)
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= F.lit(share) * total).select(
+        "hashtag", F.col("n").cast("double").alias("n_est")
+    )
+
+
+def stratified_tweet_sample(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 17) -> DataFrame:
+    """Up to ``k`` tweet lines per UTC day, drawn uniformly at random.
+
+    Each line gets a pseudo-random key hashed from the seed and the line's
+    identity, so the draw does not depend on partitioning; the ``k`` smallest
+    keys of a day are kept, a partial top-k before the shuffle.
+    """
+    from pyspark.sql import Window
+
+    tweets = days.tweet_days(_valid(spark, tables_dir))
+    key = F.xxhash64(F.lit(seed), "file", "line_no")
+    w = Window.partitionBy("day").orderBy(key, "file", "line_no")
+    return (
+        tweets.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") <= k)
+        .select("day", "file", "line_no", "text")
+    )
+
+
+# ---------------------------------------------------------------- co-occurrence graphs
+
+
+def _popular_graph(spark: SparkSession, tables_dir: str, min_edge: int):
+    from tagtally.operators import cooccurrence
+
+    occ = _occurrences(spark, tables_dir)
+    popular = hashtags.popular_hashtags(hashtags.hashtag_counts(occ.select("hashtag"))).select("hashtag")
+    pairs = cooccurrence.pair_counts(cooccurrence.line_tags(occ), min_edge, keep=popular)
+    return popular, pairs
+
+
+def hashtag_components(spark: SparkSession, tables_dir: str, min_edge: int = 5) -> DataFrame:
+    """Connected components of popular hashtags linked by shared tweet lines."""
+    from tagtally.operators import cooccurrence
+
+    popular, pairs = _popular_graph(spark, tables_dir, min_edge)
+    nodes = popular.select(F.col("hashtag").alias("node"))
+    comp = cooccurrence.connected_components(nodes, cooccurrence.undirected(pairs))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("hashtag"), "component", "size"
+    )
+
+
+def hashtag_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of popular hashtags on the co-occurrence graph, weights = shared lines."""
+    from tagtally.operators import cooccurrence
+
+    popular, pairs = _popular_graph(spark, tables_dir, 1)
+    nodes = popular.select(F.col("hashtag").alias("node"))
+    ranks = cooccurrence.pagerank(nodes, cooccurrence.undirected(pairs, weight="tweets"))
+    return ranks.select(F.col("node").alias("hashtag"), "rank")
