@@ -460,3 +460,90 @@ def hashtag_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = popular.select(F.col("hashtag").alias("node"))
     ranks = cooccurrence.pagerank(nodes, cooccurrence.undirected(pairs, weight="tweets"))
     return ranks.select(F.col("node").alias("hashtag"), "rank")
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    from tagtally.session import new_run_dir
+
+    return new_run_dir(spark, name)
+
+
+def length_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length-band counts of the whole dump, written as three sorted TSV files."""
+    from tagtally.plans import jobs
+    from tagtally.tables import table_path
+
+    out = _run_dir(spark, "length_band_job")
+    return jobs.length_band_job(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
+
+
+def daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily tweet counts of the whole dump, written as three sorted TSV files."""
+    from tagtally.plans import jobs
+    from tagtally.tables import table_path
+
+    out = _run_dir(spark, "daily_volume_job")
+    return jobs.daily_volume_job(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
+
+
+def popular_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags used at least 50 times, written as three sorted TSV files."""
+    from tagtally.plans import jobs
+    from tagtally.tables import table_path
+
+    out = _run_dir(spark, "popular_hashtags_job")
+    return jobs.popular_hashtags_job(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
+
+
+def country_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every count line labelled with its nation, written as one sorted file."""
+    from tagtally.plans import jobs
+    from tagtally.tables import table_path
+
+    out = _run_dir(spark, "country_label_job")
+    codes, aliases = _lookup_lines(spark, tables_dir)
+    result = jobs.country_label_job(
+        spark, [table_path(tables_dir, TAG_COUNT_LINES)], codes, aliases, out, input_format="parquet"
+    )
+    return result.rows
+
+
+def hashtag_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popular hashtags counted and labelled in one run, written as one sorted file."""
+    from tagtally.plans import jobs
+    from tagtally.tables import table_path
+
+    out = _run_dir(spark, "hashtag_country_job")
+    codes, aliases = _lookup_lines(spark, tables_dir)
+    result = jobs.hashtag_country_job(
+        spark, [table_path(tables_dir, TWEET_LINES)], codes, aliases, out, input_format="parquet"
+    )
+    return result.rows
+
+
+def hashtag_country_labels(spark: SparkSession, tables_dir: str, min_count: int = 50) -> DataFrame:
+    """Popular hashtags with their probable nation, computed without writing."""
+    popular = popular_hashtags(spark, tables_dir, min_count)
+    return countries.label_countries(popular, _lookups(spark, tables_dir)).select(
+        "hashtag", "country", "n"
+    )
+
+
+def dump_to_tweet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid tweets written as a day-partitioned table, other lines quarantined."""
+    from tagtally.plans import jobs
+    from tagtally.tables import table_path
+
+    out = _run_dir(spark, "dump_to_tweet_table")
+    return jobs.dump_to_tweet_table(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
+
+
+def merge_hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtag totals kept by upserting each dump date's counts."""
+    from tagtally.plans import jobs
+
+    out = _run_dir(spark, "merge_hashtag_totals")
+    return jobs.merge_hashtag_totals(spark, _lines(spark, tables_dir), out)

@@ -114,15 +114,21 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_rounds: int = 500,
+    tol: float = 1e-5,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """``(node, rank)``: stationary PageRank of a weighted directed graph.
 
     ``edges`` are ``(src, dst, w)``; a node passes its rank to neighbours in
     proportion to ``w``, and a node without out-edges spreads it evenly over
-    all nodes. Teleport is uniform and ranks sum to one. Rounds stop when
-    the summed absolute change falls below ``tol``.
+    all nodes. Teleport is uniform and ranks sum to one.
+
+    Rounds start from ranks proportional to weighted degree (the exact
+    answer for an undirected graph without damping). Each round is
+    materialised (cached, and checkpointed every few rounds), and the
+    action that fills it also measures the largest relative change.
+    Iteration stops when that change is below ``tol``; the remaining error
+    is then at most ``tol * damping / (1 - damping)`` relative.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -135,39 +141,44 @@ def pagerank(
         .select("src", "dst", (F.col("w") / F.col("_out")).alias("_share"))
         .checkpoint()
     )
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    ranks = (
-        nodes.select("node")
-        .join(has_out, "node", "left")
-        .select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank"))
-        .checkpoint()
+    degree = out_w.select(F.col("src").alias("node"), "_out")
+    start = nodes.select("node").join(degree, "node", "left").select(
+        "node",
+        F.col("_out").isNotNull().alias("_has_out"),
+        (F.coalesce("_out", F.lit(0.0)) + F.lit(1.0)).alias("_seed"),
     )
+    ranks = start.select(
+        "node", "_has_out", (F.col("_seed") / start.agg(F.sum("_seed")).scalar()).alias("rank")
+    ).checkpoint()
+    held = ranks
     for round_no in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        base = (1.0 - damping) / n + damping * dangling / n
-        incoming = (
-            share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("_share")).alias("_in"))
-        )
-        updated = ranks.join(incoming, "node", "left").select(
-            "node",
-            "_has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-        )
-        updated = _materialise(updated, round_no)
-        delta = (
-            updated.alias("u").join(ranks.alias("r"), "node")
-            .agg(F.sum(F.abs(F.col("u.rank") - F.col("r.rank"))))
-            .first()[0]
-        )
-        ranks.unpersist()
-        ranks = updated
-        if delta is not None and delta < tol:
+        current = _materialise(_pagerank_round(ranks, share, damping, n), round_no)
+        change = current.agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))).first()[0]
+        held.unpersist()
+        held = current
+        ranks = current.drop("_prev")
+        if change is not None and change < tol:
             break
     return ranks.select("node", "rank")
 
 
+def _pagerank_round(ranks: DataFrame, share: DataFrame, damping: float, n: int) -> DataFrame:
+    """One PageRank round over materialised ``ranks``; keeps the old rank as ``_prev``."""
+    dangling = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
+    incoming = (
+        share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.sum(F.col("rank") * F.col("_share")).alias("_in"))
+    )
+    return ranks.join(incoming, "node", "left").select(
+        "node",
+        "_has_out",
+        (base + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+        F.col("rank").alias("_prev"),
+    )
+
+
 def _materialise(df: DataFrame, round_no: int) -> DataFrame:
     """Checkpoint every few rounds (cuts lineage); cache in between."""
     if round_no % CHECKPOINT_EVERY == 0:
