@@ -24,7 +24,7 @@ def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     cols = []
     for i, field in enumerate(table.schema):
         col = table.column(i)
