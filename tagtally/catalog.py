@@ -547,3 +547,94 @@ def merge_hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = _run_dir(spark, "merge_hashtag_totals")
     return jobs.merge_hashtag_totals(spark, _lines(spark, tables_dir), out)
+
+
+# ---------------------------------------------------------------- streaming over the feed
+
+
+def _feed_path(tables_dir: str) -> str:
+    return tables_dir
+
+
+# The feed of a tables folder is its one tweet_stream file.
+_FEED_GLOB = f"{TWEET_STREAM}.parquet"
+
+
+def _ingested(spark: SparkSession, tables_dir: str, work: str) -> str:
+    from tagtally.streaming import feed
+
+    feed.ingest_feed(spark, _feed_path(tables_dir), f"{work}/tweets", f"{work}/ingest-checkpoint", file_glob=_FEED_GLOB)
+    return f"{work}/tweets"
+
+
+def stream_tweet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed ingested as a stream: one row per tweet id, from its first arrival."""
+    from tagtally.streaming import feed
+
+    work = _run_dir(spark, "stream_tweet_ingest")
+    return feed.ingest_feed(spark, _feed_path(tables_dir), f"{work}/tweets", f"{work}/checkpoint", file_glob=_FEED_GLOB)
+
+
+def stream_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running distinct-tweet counts per UTC day over the feed."""
+    from tagtally.streaming import feed
+
+    return feed.stream_daily_volume(
+        spark, _feed_path(tables_dir), _run_dir(spark, "stream_daily_volume"), file_glob=_FEED_GLOB
+    )
+
+
+def stream_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running hashtag occurrence and tweet counts over the feed."""
+    from tagtally.streaming import feed
+
+    return feed.stream_hashtag_counts(
+        spark, _feed_path(tables_dir), _run_dir(spark, "stream_hashtag_counts"), file_glob=_FEED_GLOB
+    )
+
+
+def stream_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running length-band counts over the feed."""
+    from tagtally.streaming import feed
+
+    return feed.stream_length_histogram(
+        spark, _feed_path(tables_dir), _run_dir(spark, "stream_length_histogram"), file_glob=_FEED_GLOB
+    )
+
+
+def stream_device_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running tweet counts per UTC event hour and posting app over the feed."""
+    from tagtally.streaming import feed
+
+    return feed.stream_device_hourly_volume(
+        spark, _feed_path(tables_dir), _run_dir(spark, "stream_device_hourly_volume"), file_glob=_FEED_GLOB
+    )
+
+
+def stream_country_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running nation-labelled hashtag counts over the feed."""
+    from tagtally.streaming import feed
+
+    return feed.stream_country_support(
+        spark,
+        _feed_path(tables_dir),
+        _lookups(spark, tables_dir),
+        _run_dir(spark, "stream_country_support"),
+        file_glob=_FEED_GLOB,
+    )
+
+
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: feed tweets, those over an hour late, and the largest delay."""
+    from tagtally.streaming import feed
+
+    work = _run_dir(spark, "stream_late_arrivals")
+    return feed.stream_late_arrivals(spark, _ingested(spark, tables_dir, work), f"{work}/late")
+
+
+def stream_popular_hashtag_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per hashtag when its running count over the feed reaches 50."""
+    from tagtally.streaming import feed
+
+    work = _run_dir(spark, "stream_popular_hashtag_alerts")
+    return feed.stream_popular_hashtag_alerts(spark, _ingested(spark, tables_dir, work), f"{work}/alerts")

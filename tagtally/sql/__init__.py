@@ -92,7 +92,26 @@ LABELLED_TAGS = r"""
   FROM (SELECT *, regexp_replace(tag, '\A[\x00-\x20]+|[\x00-\x20]+\z', '', 'g') AS t FROM tags_in) r
 """
 
+# First arrival of each feed tweet id, with the UTC day of its epoch.
+FIRST_ARRIVALS = """
+  SELECT *, CAST(DATE '1970-01-01' + CAST(floor(epoch_ms / 86400000) AS INTEGER) AS DATE) AS day
+  FROM (SELECT DISTINCT ON (tweet_id) tweet_id, epoch_ms, text, device, arrived_at
+        FROM tweet_stream
+        ORDER BY tweet_id, arrived_at, epoch_ms NULLS LAST, text NULLS LAST, device NULLS LAST)
+"""
+
+# Hashtag occurrences of first arrivals: tweet_id, arrived_at, pos, hashtag.
+FEED_OCCURRENCES = """
+  SELECT tweet_id, arrived_at, pos,
+         upper(replace(CASE WHEN left(m, 1) = ' ' THEN substr(m, 3) ELSE substr(m, 2) END, 'ß', 'SS')) AS hashtag
+  FROM (SELECT tweet_id, arrived_at, unnest(ms) AS m, unnest(range(1, len(ms) + 1)) AS pos
+        FROM (SELECT tweet_id, arrived_at, regexp_extract_all(text, '@HASHTAG_RE@') AS ms
+              FROM (@FIRST_ARRIVALS@) WHERE text IS NOT NULL))
+"""
+
 _FRAGMENTS = {
+    "FIRST_ARRIVALS": FIRST_ARRIVALS,
+    "FEED_OCCURRENCES": FEED_OCCURRENCES,
     "TWEETS": TWEETS,
     "VALID": VALID,
     "OCCURRENCES": OCCURRENCES,
