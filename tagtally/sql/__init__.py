@@ -124,7 +124,8 @@ _FRAGMENTS = {
 }
 
 
-def _expand(sql: str) -> str:
+def expand(sql: str) -> str:
+    """Splice the shared steps into SQL that names them as ``@NAME@``."""
     while "@" in sql:
         before = sql
         for name, body in _FRAGMENTS.items():
@@ -137,7 +138,7 @@ def _expand(sql: str) -> str:
 def oracle(name: str) -> str:
     """The expanded DuckDB SQL of one query."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return _expand(text)
+    return expand(text)
 
 
 def oracle_queries() -> dict[str, str]:

@@ -6,12 +6,12 @@ again later (redelivery) and a row may be written twice.
 
 Two building blocks:
 
-* **First arrivals.** Each tweet id is emitted once, from its earliest
-  arrival (ties: smallest epoch_ms, then text, then device, nulls last),
-  by a keyed state in the state store. Copies in the same micro-batch are
-  compared inside the key's group; later copies find the key's state and
-  are dropped. The result goes to a Parquet file sink, whose commit log
-  makes the table exactly-once across restarts.
+* **First arrivals.** Each tweet id is written once, from its earliest
+  arrival (ties: smallest epoch_ms, then text, then device, nulls last).
+  A streaming aggregation per tweet id keeps the smallest copy and the
+  micro-batches that carried the id; only ids first seen in the current
+  batch are appended, each batch into its own partition, so a replay
+  rewrites the same partition.
 
 * **Running counts.** Deduplicated tweets (Spark's state-store
   ``dropDuplicates``) are aggregated per micro-batch, and each batch writes
@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -39,7 +39,7 @@ from tagtally.functions.time import day_label, epoch_day, epoch_hour_start
 from tagtally.operators import countries, hashtags, lengths
 
 FEED_SCHEMA = "tweet_id BIGINT, epoch_ms BIGINT, text STRING, device STRING, arrived_at TIMESTAMP"
-TWEET_TABLE_SCHEMA = FEED_SCHEMA + ", day DATE"
+TWEET_TABLE_SCHEMA = FEED_SCHEMA + ", batch_id BIGINT, day DATE"
 ALERT_THRESHOLD = 50
 
 
@@ -65,29 +65,34 @@ def _run(writer, checkpoint: str) -> None:
 # ---------------------------------------------------------------- first arrivals
 
 
-def _earliest_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(
-        ["arrived_at", "epoch_ms", "text", "device"], na_position="last", kind="stable"
-    ).head(1)
-    state.update((True,))
-    yield first
+def _arrival_order() -> Column:
+    """Order of copies of a tweet: earliest arrival, then smallest epoch,
+    text and device, nulls last (a null sorts after any value)."""
+    return F.struct(
+        F.col("arrived_at"),
+        F.col("epoch_ms").isNull(),
+        F.col("epoch_ms"),
+        F.col("text").isNull(),
+        F.col("text"),
+        F.col("device").isNull(),
+        F.col("device"),
+    )
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Each tweet id once, from its earliest arrival, with its UTC ``day``."""
-    once = feed.groupBy("tweet_id").applyInPandasWithState(
-        _earliest_copy,
-        outputStructType=FEED_SCHEMA,
-        stateStructType="seen BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    """Streaming state per tweet id: its earliest copy so far, and the
+    timestamps of the first and the latest micro-batch that carried it.
+
+    Inside a micro-batch ``current_timestamp()`` is that batch's timestamp,
+    recorded in the offset log, so a replayed batch sees the same value. A
+    tweet id is new in a batch exactly when both timestamps are equal.
+    """
+    stamped = feed.withColumn("_batch", F.current_timestamp())
+    return stamped.groupBy("tweet_id").agg(
+        F.min(_arrival_order()).alias("_first"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
     )
-    return once.withColumn("day", epoch_day("epoch_ms"))
 
 
 def ingest_feed(
@@ -98,12 +103,32 @@ def ingest_feed(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
-    """Append first arrivals to a Parquet table partitioned by UTC day.
+    """Append each tweet id once, from its first arrival, to a Parquet table.
 
-    Returns the table as it stands after the run.
+    The table is partitioned by ingest batch and UTC day; a replayed batch
+    overwrites its own partition, so a restart neither loses nor repeats a
+    tweet. Returns the table as it stands after the run.
     """
-    stream = first_arrivals(read_feed_stream(spark, feed_path, max_files_per_trigger, file_glob))
-    _run(stream.writeStream.format("parquet").option("path", table).partitionBy("day").outputMode("append"), checkpoint)
+    state = first_arrivals(read_feed_stream(spark, feed_path, max_files_per_trigger, file_glob))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(
+            "tweet_id",
+            F.col("_first.epoch_ms").alias("epoch_ms"),
+            F.col("_first.text").alias("text"),
+            F.col("_first.device").alias("device"),
+            F.col("_first.arrived_at").alias("arrived_at"),
+        )
+        (
+            new.withColumn("day", epoch_day("epoch_ms"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "day")
+            .parquet(table)
+        )
+
+    _run(state.writeStream.outputMode("update").foreachBatch(append_new), checkpoint)
     return read_tweet_table(spark, table)
 
 
@@ -292,7 +317,8 @@ def _crossing(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         for _ in batches:
             pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     per_instant = rows.groupby("arrived_at")["n"].sum().sort_index()
     running = per_instant.cumsum() + seen
     crossed = running[running >= ALERT_THRESHOLD]
@@ -305,14 +331,16 @@ def _crossing(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         state.update((int(running.iloc[-1]), False))
 
 
-def stream_popular_hashtag_alerts(spark, table: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_popular_hashtag_alerts(spark, table: str, work: str) -> DataFrame:
     """One alert per hashtag when its running count over first arrivals reaches 50.
 
-    Occurrences are pre-counted per (hashtag, arrival instant) inside each
-    micro-batch; the keyed state holds a tag's running count until it
-    crosses, then only a flag, and the alert goes to a file sink once.
+    Within a micro-batch a tag's occurrences are ordered by arrival; the
+    keyed state carries its running count across batches until it crosses,
+    then only a flag, and the alert goes to a file sink once. Each
+    micro-batch takes whole committed batches of the ingested table (no
+    file cap), so batches follow arrival order.
     """
-    tweets = read_tweet_stream(spark, table, max_files_per_trigger)
+    tweets = read_tweet_stream(spark, table)
     occ = hashtags.extract_hashtags(tweets, keep=("arrived_at",)).withColumn("n", F.lit(1).cast("bigint"))
     alerts = occ.select("hashtag", "arrived_at", "n").groupBy("hashtag").applyInPandasWithState(
         _crossing,
