@@ -638,3 +638,72 @@ def stream_popular_hashtag_alerts(spark: SparkSession, tables_dir: str) -> DataF
 
     work = _run_dir(spark, "stream_popular_hashtag_alerts")
     return feed.stream_popular_hashtag_alerts(spark, _ingested(spark, tables_dir, work), f"{work}/alerts")
+
+
+# ---------------------------------------------------------------- models
+
+
+def daily_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Tweet volume forecast for the seven days after the last day of the dump."""
+    from tagtally.operators import models
+
+    daily = days.daily_counts(_valid(spark, tables_dir)).select("day", "n")
+    return models.forecast_daily_volume(daily, horizon)
+
+
+def hashtag_country_classifier(spark: SparkSession, tables_dir: str, min_count: int = 10) -> DataFrame:
+    """Nation predicted for each hashtag used at least ``min_count`` times,
+    from its spelling and the hashtags used alongside it.
+
+    Trained on the lookup-labelled tags; ``split`` tells which tags were
+    trained on, held out for the accuracy estimate, or had no lookup label.
+    """
+    from tagtally.operators import models
+
+    tweets = _tweets(spark, tables_dir)
+    occ = hashtags.extract_hashtags(tweets, keep=("file", "line_no"))
+    frequent = hashtags.popular_hashtags(hashtags.hashtag_counts(occ.select("hashtag")), min_count)
+    labels = countries.label_countries(frequent.select("hashtag"), _lookups(spark, tables_dir))
+    vectors = models.tag_term_vectors(occ, frequent)
+    result, _ = models.hashtag_country_model(vectors, labels)
+    return result
+
+
+def tweet_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Topic clusters of tweets by words and hashtags: size and top terms."""
+    from tagtally.operators import models
+
+    _, summary = models.topic_clusters(_tweets(spark, tables_dir), k=k)
+    return summary
+
+
+def country_label_propagation(spark: SparkSession, tables_dir: str, min_edge: int = 5) -> DataFrame:
+    """Nations spread from lookup-labelled popular hashtags to unlabelled ones
+    over the co-occurrence graph (edges: tags sharing ``min_edge`` lines)."""
+    from tagtally.operators import cooccurrence
+
+    popular, pairs = _popular_graph(spark, tables_dir, min_edge)
+    labelled = countries.label_countries(popular, _lookups(spark, tables_dir))
+    nodes = labelled.select(F.col("hashtag").alias("node"), F.col("country").alias("label"))
+    spread = cooccurrence.propagate_labels(nodes, cooccurrence.undirected(pairs, weight="tweets"))
+    return spread.select(
+        F.col("node").alias("hashtag"), F.col("label").alias("country"), "source", "round"
+    )
+
+
+def stream_windowed_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtag counts per one-hour event-time window of the feed, closed by a watermark."""
+    from tagtally.streaming import feed
+
+    return feed.stream_windowed_hashtag_counts(
+        spark, _feed_path(tables_dir), _run_dir(spark, "stream_windowed_hashtag_counts"), file_glob=_FEED_GLOB
+    )
+
+
+def stream_trending_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for hashtags surging in a sliding ten-minute window of the feed."""
+    from tagtally.streaming import feed
+
+    return feed.stream_trending_alerts(
+        spark, _feed_path(tables_dir), _run_dir(spark, "stream_trending_alerts"), file_glob=_FEED_GLOB
+    )

@@ -184,3 +184,62 @@ def _materialise(df: DataFrame, round_no: int) -> DataFrame:
     if round_no % CHECKPOINT_EVERY == 0:
         return df.checkpoint()
     return df.cache()
+
+
+def propagate_labels(nodes: DataFrame, edges: DataFrame, none: str = "none", max_rounds: int = 100) -> DataFrame:
+    """Spread labels from labelled nodes to unlabelled ones.
+
+    ``nodes`` are ``(node, label)`` with ``none`` for unlabelled nodes;
+    ``edges`` are ``(src, dst, w)`` in both directions. Seed labels never
+    change. Each round every unlabelled node takes the label with the
+    largest summed edge weight among its labelled neighbours (ties: the
+    smallest label by bytes); rounds repeat until no label changes.
+    Returns ``(node, label, source, round)`` where ``source`` is 'seed',
+    'spread' or 'none' and ``round`` the round that set the final label.
+    """
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    seeds = nodes.select(
+        "node",
+        F.col("label"),
+        (F.col("label") != F.lit(none)).alias("_seed"),
+        F.lit(0).alias("round"),
+    ).checkpoint()
+    weights = edges.select("src", "dst", "w").checkpoint()
+    current = seeds
+    held = current
+    for round_no in range(1, max_rounds + 1):
+        offers = (
+            weights.join(current.where(F.col("label") != F.lit(none)).select(F.col("node").alias("src"), "label"), "src")
+            .groupBy("dst", "label")
+            .agg(F.sum("w").alias("_score"))
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min(F.struct(-F.col("_score"), F.col("label"))).alias("_best"))
+        )
+        proposed = current.join(offers, "node", "left").select(
+            "node",
+            F.when(F.col("_seed"), F.col("label"))
+            .otherwise(F.coalesce(F.col("_best.label"), F.col("label")))
+            .alias("label"),
+            "_seed",
+            F.col("label").alias("_old"),
+            "round",
+        )
+        nxt = _materialise(
+            proposed.select(
+                "node",
+                "label",
+                "_seed",
+                F.when(F.col("label") != F.col("_old"), F.lit(round_no)).otherwise(F.col("round")).alias("round"),
+                (F.col("label") != F.col("_old")).alias("_changed"),
+            ),
+            round_no,
+        )
+        changed = nxt.where("_changed").limit(1).count()
+        held.unpersist()
+        held = nxt
+        current = nxt.drop("_changed")
+        if changed == 0:
+            break
+    source = F.when(F.col("_seed"), "seed").when(F.col("label") != F.lit(none), "spread").otherwise("none")
+    return current.select("node", "label", source.alias("source"), F.col("round").cast("int").alias("round"))

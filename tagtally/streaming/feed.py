@@ -13,10 +13,9 @@ Two building blocks:
   batch are appended, each batch into its own partition, so a replay
   rewrites the same partition.
 
-* **Running counts.** Deduplicated tweets (Spark's state-store
-  ``dropDuplicates``) are aggregated per micro-batch, and each batch writes
-  its partial counts into its own ``batch_id`` partition with dynamic
-  partition overwrite. A replayed batch replaces its own partition, so a
+* **Running counts.** The tweets first seen in a micro-batch (from the same
+  state) are aggregated, and each batch writes its partial counts into its
+  own ``batch_id`` partition with dynamic partition overwrite. A replayed batch replaces its own partition, so a
   restart never double counts, and the running state is the sum of all
   partitions.
 
@@ -95,6 +94,18 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     )
 
 
+def new_first_arrivals(state_batch: DataFrame) -> DataFrame:
+    """Rows of one micro-batch of :func:`first_arrivals` output for tweet ids
+    first seen in that batch, as feed rows from their earliest copy."""
+    return state_batch.where(F.col("_first_batch") == F.col("_last_batch")).select(
+        "tweet_id",
+        F.col("_first.epoch_ms").alias("epoch_ms"),
+        F.col("_first.text").alias("text"),
+        F.col("_first.device").alias("device"),
+        F.col("_first.arrived_at").alias("arrived_at"),
+    )
+
+
 def ingest_feed(
     spark: SparkSession,
     feed_path: str,
@@ -112,13 +123,7 @@ def ingest_feed(
     state = first_arrivals(read_feed_stream(spark, feed_path, max_files_per_trigger, file_glob))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(
-            "tweet_id",
-            F.col("_first.epoch_ms").alias("epoch_ms"),
-            F.col("_first.text").alias("text"),
-            F.col("_first.device").alias("device"),
-            F.col("_first.arrived_at").alias("arrived_at"),
-        )
+        new = new_first_arrivals(batch)
         (
             new.withColumn("day", epoch_day("epoch_ms"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -146,6 +151,7 @@ def run_partials(
     partials: str,
     checkpoint: str,
     aggregate: Callable[[DataFrame], DataFrame],
+    output_mode: str = "append",
 ) -> None:
     """Write ``aggregate(batch)`` of every micro-batch into ``partials/batch_id=N``."""
 
@@ -159,7 +165,7 @@ def run_partials(
             .parquet(partials)
         )
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
+    _run(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
 
 
 def fold_partials(
@@ -184,8 +190,23 @@ def fold_partials(
     return parts.groupBy(*keys).agg(*aggs).select(*empty.columns)
 
 
-def _deduplicated(spark: SparkSession, feed_path: str, max_files: int | None, file_glob: str | None) -> DataFrame:
-    return read_feed_stream(spark, feed_path, max_files, file_glob).dropDuplicates(["tweet_id"])
+def _run_on_first_arrivals(
+    spark: SparkSession,
+    feed_path: str,
+    work: str,
+    per_batch: Callable[[DataFrame], DataFrame],
+    max_files: int | None,
+    file_glob: str | None,
+) -> None:
+    """Run ``per_batch`` over the tweets first seen in each micro-batch."""
+    state = first_arrivals(read_feed_stream(spark, feed_path, max_files, file_glob))
+    run_partials(
+        state,
+        f"{work}/partials",
+        f"{work}/checkpoint",
+        lambda batch: per_batch(new_first_arrivals(batch)),
+        output_mode="update",
+    )
 
 
 def stream_daily_volume(spark, feed_path: str, work: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
@@ -198,7 +219,7 @@ def stream_daily_volume(spark, feed_path: str, work: str, max_files_per_trigger:
             .agg(F.count(F.lit(1)).alias("n"))
         )
 
-    run_partials(_deduplicated(spark, feed_path, max_files_per_trigger, file_glob), f"{work}/partials", f"{work}/checkpoint", per_batch)
+    _run_on_first_arrivals(spark, feed_path, work, per_batch, max_files_per_trigger, file_glob)
     daily = fold_partials(spark, f"{work}/partials", "day DATE, n BIGINT", ["day"], sums=["n"])
     return daily.select("day", day_label("day").alias("day_label"), "n")
 
@@ -217,7 +238,7 @@ def stream_hashtag_counts(spark, feed_path: str, work: str, max_files_per_trigge
             F.sum("k").alias("n"), F.count(F.lit(1)).alias("tweets")
         )
 
-    run_partials(_deduplicated(spark, feed_path, max_files_per_trigger, file_glob), f"{work}/partials", f"{work}/checkpoint", per_batch)
+    _run_on_first_arrivals(spark, feed_path, work, per_batch, max_files_per_trigger, file_glob)
     return fold_partials(
         spark, f"{work}/partials", "hashtag STRING, n BIGINT, tweets BIGINT", ["hashtag"], sums=["n", "tweets"]
     )
@@ -229,7 +250,7 @@ def stream_length_histogram(spark, feed_path: str, work: str, max_files_per_trig
     def per_batch(batch: DataFrame) -> DataFrame:
         return lengths.length_histogram(batch).select("bucket_hi", "n")
 
-    run_partials(_deduplicated(spark, feed_path, max_files_per_trigger, file_glob), f"{work}/partials", f"{work}/checkpoint", per_batch)
+    _run_on_first_arrivals(spark, feed_path, work, per_batch, max_files_per_trigger, file_glob)
     bands = fold_partials(spark, f"{work}/partials", "bucket_hi BIGINT, n BIGINT", ["bucket_hi"], sums=["n"])
     lo = F.col("bucket_hi") - F.lit(4)
     return bands.select(
@@ -250,7 +271,7 @@ def stream_device_hourly_volume(spark, feed_path: str, work: str, max_files_per_
             .agg(F.count(F.lit(1)).alias("n"))
         )
 
-    run_partials(_deduplicated(spark, feed_path, max_files_per_trigger, file_glob), f"{work}/partials", f"{work}/checkpoint", per_batch)
+    _run_on_first_arrivals(spark, feed_path, work, per_batch, max_files_per_trigger, file_glob)
     return fold_partials(
         spark, f"{work}/partials", "hour_start TIMESTAMP, device STRING, n BIGINT", ["hour_start", "device"], sums=["n"]
     )
@@ -268,7 +289,7 @@ def stream_country_support(
         by_tweet = labelled.groupBy("country", "tweet_id").agg(F.sum("k").alias("_k"))
         return by_tweet.groupBy("country").agg(F.sum("_k").alias("n"), F.count(F.lit(1)).alias("tweets"))
 
-    run_partials(_deduplicated(spark, feed_path, max_files_per_trigger, file_glob), f"{work}/partials", f"{work}/checkpoint", per_batch)
+    _run_on_first_arrivals(spark, feed_path, work, per_batch, max_files_per_trigger, file_glob)
     return fold_partials(
         spark, f"{work}/partials", "country STRING, n BIGINT, tweets BIGINT", ["country"], sums=["n", "tweets"]
     )
@@ -351,3 +372,123 @@ def stream_popular_hashtag_alerts(spark, table: str, work: str) -> DataFrame:
     )
     _run(alerts.writeStream.format("parquet").option("path", f"{work}/alerts").outputMode("append"), f"{work}/checkpoint")
     return spark.read.schema("hashtag STRING, crossed_at TIMESTAMP, n_at_cross BIGINT").parquet(f"{work}/alerts")
+
+
+# ---------------------------------------------------------------- event-time windows
+
+
+def _feed_events(spark, feed_path, delay, max_files_per_trigger, file_glob) -> DataFrame:
+    feed = read_feed_stream(spark, feed_path, max_files_per_trigger, file_glob)
+    events = feed.where(F.col("epoch_ms").isNotNull()).withColumn(
+        "event_time", F.timestamp_millis("epoch_ms")
+    )
+    return events.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["tweet_id"])
+
+
+def stream_windowed_hashtag_counts(
+    spark,
+    feed_path: str,
+    work: str,
+    window: str = "1 hour",
+    delay: str = "2 hours",
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
+) -> DataFrame:
+    """Hashtag occurrences per event-time window, emitted once the window closes.
+
+    The watermark trails the latest event time by ``delay``; a window is
+    written when the watermark passes its end, and rows older than the
+    watermark are dropped. Redeliveries within the watermark count once. The
+    state holds only open windows and recent tweet ids.
+    """
+    events = _feed_events(spark, feed_path, delay, max_files_per_trigger, file_glob)
+    occ = hashtags.extract_hashtags(events, keep=("event_time",))
+    counts = occ.groupBy(F.window("event_time", window).alias("w"), "hashtag").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    out = counts.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "n"
+    )
+    _run(
+        out.writeStream.format("parquet").option("path", f"{work}/windows").outputMode("append"),
+        f"{work}/checkpoint",
+    )
+    return spark.read.schema(
+        "window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, n BIGINT"
+    ).parquet(f"{work}/windows")
+
+
+def stream_trending_alerts(
+    spark,
+    feed_path: str,
+    work: str,
+    size: str = "10 minutes",
+    slide: str = "5 minutes",
+    slide_minutes: int = 5,
+    baseline_windows: int = 6,
+    min_count: int = 20,
+    ratio: float = 3.0,
+    delay: str = "30 minutes",
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
+) -> DataFrame:
+    """Alert when a hashtag's count in a sliding event-time window is at least
+    ``min_count`` and ``ratio`` times its mean over the ``baseline_windows``
+    windows before (a window without the tag counts zero).
+
+    Closed windows are appended to a history table by micro-batch; each batch
+    compares its newly closed windows with the recent history and writes its
+    alerts to its own partition, so a replayed batch rewrites the same rows.
+    """
+    events = _feed_events(spark, feed_path, delay, max_files_per_trigger, file_glob)
+    occ = hashtags.extract_hashtags(events, keep=("event_time",))
+    counts = occ.groupBy(F.window("event_time", size, slide).alias("w"), "hashtag").agg(
+        F.count(F.lit(1)).alias("n")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "n")
+    history, alerts = f"{work}/history", f"{work}/alerts"
+    lookback = baseline_windows * slide_minutes
+
+    def detect(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (
+            closed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(history)
+        )
+        earliest = closed.agg(F.min("window_start")).first()[0]
+        if earliest is None:
+            return
+        past = spark.read.parquet(history).where(
+            F.col("window_start") >= F.lit(earliest) - F.expr(f"INTERVAL {lookback} MINUTES")
+        )
+        prior = (
+            closed.alias("c")
+            .join(
+                past.alias("p"),
+                (F.col("c.hashtag") == F.col("p.hashtag"))
+                & (F.col("p.window_start") < F.col("c.window_start"))
+                & (F.col("p.window_start") >= F.col("c.window_start") - F.expr(f"INTERVAL {lookback} MINUTES")),
+                "left",
+            )
+            .groupBy("c.window_start", "c.window_end", "c.hashtag", "c.n")
+            .agg((F.coalesce(F.sum("p.n"), F.lit(0)) / F.lit(float(baseline_windows))).alias("baseline"))
+        )
+        found = prior.where((F.col("n") >= min_count) & (F.col("n") >= F.lit(ratio) * F.col("baseline")))
+        (
+            found.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(alerts)
+        )
+
+    _run(counts.writeStream.outputMode("append").foreachBatch(detect), f"{work}/checkpoint")
+    empty = spark.createDataFrame(
+        [], "window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, n BIGINT, baseline DOUBLE"
+    )
+    try:
+        found = spark.read.parquet(alerts)
+    except AnalysisException:
+        return empty
+    return found.select(*empty.columns)
