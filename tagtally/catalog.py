@@ -326,7 +326,7 @@ def hashtag_pairs(spark: SparkSession, tables_dir: str, min_lines: int = 50) ->
     """Pairs of different hashtags sharing at least ``min_lines`` tweet lines."""
     from tagtally.operators import cooccurrence
 
-    return cooccurrence.pair_counts(cooccurrence.line_tags(_occurrences(spark, tables_dir)), min_lines)
+    return cooccurrence.pair_counts(_occurrences(spark, tables_dir).select("file", "line_no", "hashtag"), min_lines)
 
 
 # ---------------------------------------------------------------- countries in tweets
@@ -435,7 +435,7 @@ def _popular_graph(spark: SparkSession, tables_dir: str, min_edge: int):
 
     occ = _occurrences(spark, tables_dir)
     popular = hashtags.popular_hashtags(hashtags.hashtag_counts(occ.select("hashtag"))).select("hashtag")
-    pairs = cooccurrence.pair_counts(cooccurrence.line_tags(occ), min_edge, keep=popular)
+    pairs = cooccurrence.pair_counts(occ.select("file", "line_no", "hashtag"), min_edge, keep=popular)
     return popular, pairs
 
 

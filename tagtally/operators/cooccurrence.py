@@ -1,10 +1,9 @@
 """Hashtag co-occurrence: pairs, connected components, PageRank, label spreading.
 
-Pairs are counted over tweet lines, each distinct tag once per line. A pair
-can only reach a support threshold when both of its tags do, so tags below
-the threshold are pruned before any pair is formed (the Apriori rule), and
-the pairs of one line are generated inside its row by array functions, then
-counted with map-side partial aggregation.
+Pairs are counted over tweet lines, each distinct tag once per line. The
+pairs of one line are generated inside its row by array functions and
+counted with map-side partial aggregation; optionally, tags that cannot
+reach the support threshold are pruned first (the Apriori rule).
 
 The graph algorithms iterate DataFrame joins until a fixed point. Every few
 rounds the working table is checkpointed to the session's checkpoint folder,
@@ -21,11 +20,6 @@ from tagtally.session import ensure_checkpoint_dir
 CHECKPOINT_EVERY = 4
 
 
-def line_tags(occurrences: DataFrame, line_cols: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
-    """Distinct ``(line, hashtag)`` rows."""
-    return occurrences.select(*line_cols, "hashtag").distinct()
-
-
 def _pairs_of(tags: Column) -> Column:
     """Pairs (a, b) with a before b of a sorted, distinct array."""
     return F.flatten(
@@ -44,24 +38,30 @@ def pair_counts(
     min_lines: int = 1,
     keep: DataFrame | None = None,
     line_cols: tuple[str, ...] = ("file", "line_no"),
+    prune: bool = False,
 ) -> DataFrame:
     """``(tag_a, tag_b, tweets)`` with ``tag_a < tag_b`` by bytes and at least
     ``min_lines`` lines holding both.
 
-    ``keep``, a one-column ``hashtag`` table, restricts the tags considered;
-    with ``min_lines > 1`` tags in fewer lines are pruned as well.
+    Each line's distinct tags are gathered once (a per-line group, bounded
+    by what one text can hold), its pairs are generated inside the row, and
+    the pair counts are partially aggregated before the shuffle. ``keep``,
+    a one-column ``hashtag`` table, restricts the tags considered.
+    ``prune=True`` also drops tags seen in fewer than ``min_lines`` lines
+    before forming pairs: an extra pass over the lines that pays off when
+    lines carry many rare tags.
     """
     tags = tags_per_line
     if keep is not None:
         tags = tags.join(keep.select("hashtag"), "hashtag", "left_semi")
-    if min_lines > 1:
+    if prune and min_lines > 1:
         frequent = (
             tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("_lines"))
             .where(F.col("_lines") >= min_lines)
             .select("hashtag")
         )
         tags = tags.join(frequent, "hashtag", "left_semi")
-    sets = tags.groupBy(*line_cols).agg(F.array_sort(F.collect_list("hashtag")).alias("_tags"))
+    sets = tags.groupBy(*line_cols).agg(F.array_sort(F.collect_set("hashtag")).alias("_tags"))
     pairs = sets.where(F.size("_tags") >= 2).select(F.explode(_pairs_of(F.col("_tags"))).alias("_p"))
     return (
         pairs.groupBy(F.col("_p.tag_a").alias("tag_a"), F.col("_p.tag_b").alias("tag_b"))

@@ -10,7 +10,7 @@ def _edges(spark, sf001, min_edge):
     occ = catalog._occurrences(spark, sf001)
     popular = catalog.hashtags.popular_hashtags(catalog.hashtags.hashtag_counts(occ.select("hashtag")))
     nodes = [r.hashtag for r in popular.collect()]
-    pairs = cooccurrence.pair_counts(cooccurrence.line_tags(occ), 1).collect()
+    pairs = cooccurrence.pair_counts(occ.select("file", "line_no", "hashtag"), 1).collect()
     keep = set(nodes)
     edges = [(r.tag_a, r.tag_b, r.tweets) for r in pairs if r.tag_a in keep and r.tag_b in keep and r.tweets >= min_edge]
     return nodes, edges
