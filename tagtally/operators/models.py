@@ -131,7 +131,15 @@ def hashtag_country_model(vectors: DataFrame, labels: DataFrame, test_share: flo
     )
     train = data.where(F.col("split") == "train")
     if train.limit(1).count() == 0:
-        raise ValueError("no lookup-labelled hashtag to learn from")
+        # Nothing to learn from: every tag is returned without a prediction.
+        unpredicted = data.select(
+            "hashtag",
+            F.when(is_labelled, F.col("country")).alias("lookup_country"),
+            F.lit(None).cast("string").alias("predicted_country"),
+            F.lit(None).cast("double").alias("confidence"),
+            "split",
+        )
+        return unpredicted, None
     indexer = StringIndexer(inputCol="country", outputCol="label", handleInvalid="keep")
     clf = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
     model = Pipeline(stages=[indexer, clf]).fit(train)
