@@ -560,13 +560,6 @@ def _feed_path(tables_dir: str) -> str:
 _FEED_GLOB = f"{TWEET_STREAM}.parquet"
 
 
-def _ingested(spark: SparkSession, tables_dir: str, work: str) -> str:
-    from tagtally.streaming import feed
-
-    feed.ingest_feed(spark, _feed_path(tables_dir), f"{work}/tweets", f"{work}/ingest-checkpoint", file_glob=_FEED_GLOB)
-    return f"{work}/tweets"
-
-
 def stream_tweet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed ingested as a stream: one row per tweet id, from its first arrival."""
     from tagtally.streaming import feed
@@ -628,16 +621,18 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day: feed tweets, those over an hour late, and the largest delay."""
     from tagtally.streaming import feed
 
-    work = _run_dir(spark, "stream_late_arrivals")
-    return feed.stream_late_arrivals(spark, _ingested(spark, tables_dir, work), f"{work}/late")
+    return feed.stream_late_arrivals(
+        spark, _feed_path(tables_dir), _run_dir(spark, "stream_late_arrivals"), file_glob=_FEED_GLOB
+    )
 
 
 def stream_popular_hashtag_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per hashtag when its running count over the feed reaches 50."""
     from tagtally.streaming import feed
 
-    work = _run_dir(spark, "stream_popular_hashtag_alerts")
-    return feed.stream_popular_hashtag_alerts(spark, _ingested(spark, tables_dir, work), f"{work}/alerts")
+    return feed.stream_popular_hashtag_alerts(
+        spark, _feed_path(tables_dir), _run_dir(spark, "stream_popular_hashtag_alerts"), file_glob=_FEED_GLOB
+    )
 
 
 # ---------------------------------------------------------------- models

@@ -26,13 +26,11 @@ and stops; rerunning it resumes from the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagtally.functions.time import day_label, epoch_day, epoch_hour_start
 from tagtally.operators import countries, hashtags, lengths
@@ -298,22 +296,14 @@ def stream_country_support(
 # ---------------------------------------------------------------- over first arrivals
 
 
-def read_tweet_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ingested tweet table as a stream (exactly-once over its commit log)."""
-    reader = spark.readStream.schema(TWEET_TABLE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table)
-
-
-def stream_late_arrivals(spark, table: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_late_arrivals(spark, feed_path: str, work: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Per UTC event day: tweets, tweets arriving over an hour late, largest delay."""
 
     def per_batch(batch: DataFrame) -> DataFrame:
         delay_us = F.unix_micros("arrived_at") - F.col("epoch_ms") * F.lit(1000)
         return (
             batch.where(F.col("epoch_ms").isNotNull())
-            .groupBy("day")
+            .groupBy(epoch_day("epoch_ms").alias("day"))
             .agg(
                 F.count(F.lit(1)).alias("tweets"),
                 F.count_if(delay_us > F.lit(3_600_000_000)).alias("late"),
@@ -321,7 +311,7 @@ def stream_late_arrivals(spark, table: str, work: str, max_files_per_trigger: in
             )
         )
 
-    run_partials(read_tweet_stream(spark, table, max_files_per_trigger), f"{work}/partials", f"{work}/checkpoint", per_batch)
+    _run_on_first_arrivals(spark, feed_path, work, per_batch, max_files_per_trigger, file_glob)
     return fold_partials(
         spark,
         f"{work}/partials",
@@ -332,46 +322,72 @@ def stream_late_arrivals(spark, table: str, work: str, max_files_per_trigger: in
     )
 
 
-def _crossing(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen, alerted = state.get if state.exists else (0, False)
-    if alerted:
-        for _ in batches:
-            pass
-        return
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    per_instant = rows.groupby("arrived_at")["n"].sum().sort_index()
-    running = per_instant.cumsum() + seen
-    crossed = running[running >= ALERT_THRESHOLD]
-    if len(crossed):
-        state.update((int(running.iloc[-1]), True))
-        yield pd.DataFrame(
-            {"hashtag": [key[0]], "crossed_at": [crossed.index[0]], "n_at_cross": [int(crossed.iloc[0])]}
+def stream_popular_hashtag_alerts(
+    spark,
+    feed_path: str,
+    work: str,
+    threshold: int = ALERT_THRESHOLD,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
+) -> DataFrame:
+    """One alert per hashtag at the first arrival instant at which its
+    running occurrence count over first arrivals reaches ``threshold``.
+
+    Each micro-batch of newly seen tweets writes its per-tag counts as a
+    partial (by batch id) and reads the tags' counts before it as the sum
+    of earlier partials, so a replayed batch finds the same alerts. Only
+    tags crossing in the batch are examined, and of those only their first
+    ``threshold`` arrival instants (a per-tag top-k that Spark limits before
+    the shuffle), whatever a tag's share of the feed. Alerts go to the
+    batch's own partition, never twice.
+    """
+    state = first_arrivals(read_feed_stream(spark, feed_path, max_files_per_trigger, file_glob))
+    partials, alerts = f"{work}/partials", f"{work}/alerts"
+
+    def detect(state_batch: DataFrame, batch_id: int) -> None:
+        tweets = new_first_arrivals(state_batch)
+        occ = hashtags.extract_hashtags(tweets, keep=("arrived_at",))
+        per_instant = occ.groupBy("hashtag", "arrived_at").agg(F.count(F.lit(1)).alias("c")).cache()
+        in_batch = per_instant.groupBy("hashtag").agg(F.sum("c").alias("n"))
+        try:
+            earlier = spark.read.parquet(partials).where(F.col("batch_id") < batch_id)
+            before = earlier.groupBy("hashtag").agg(F.sum("n").alias("before"))
+        except AnalysisException:
+            before = spark.createDataFrame([], "hashtag STRING, before BIGINT")
+        crossing = (
+            in_batch.join(before, "hashtag", "left")
+            .select("hashtag", F.coalesce("before", F.lit(0)).alias("before"), "n")
+            .where((F.col("before") < threshold) & (F.col("before") + F.col("n") >= threshold))
         )
-    else:
-        state.update((int(running.iloc[-1]), False))
-
-
-def stream_popular_hashtag_alerts(spark, table: str, work: str) -> DataFrame:
-    """One alert per hashtag when its running count over first arrivals reaches 50.
+        first = Window.partitionBy("hashtag").orderBy("arrived_at")
+        earliest = (
+            per_instant.join(crossing.select("hashtag", "before"), "hashtag")
+            .withColumn("_r", F.row_number().over(first))
+            .where(F.col("_r") <= threshold)
+        )
+        running = earliest.withColumn(
+            "running",
+            F.col("before") + F.sum("c").over(first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
+        found = running.where(F.col("running") >= threshold).groupBy("hashtag").agg(
+            F.min_by("arrived_at", "_r").alias("crossed_at"), F.min_by("running", "_r").alias("n_at_cross")
+        )
+        for table, rows in ((partials, in_batch), (alerts, found)):
+            (
+                rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(table)
+            )
+        per_instant.unpersist()
 
-    Within a micro-batch a tag's occurrences are ordered by arrival; the
-    keyed state carries its running count across batches until it crosses,
-    then only a flag, and the alert goes to a file sink once. Each
-    micro-batch takes whole committed batches of the ingested table (no
-    file cap), so batches follow arrival order.
-    """
-    tweets = read_tweet_stream(spark, table)
-    occ = hashtags.extract_hashtags(tweets, keep=("arrived_at",)).withColumn("n", F.lit(1).cast("bigint"))
-    alerts = occ.select("hashtag", "arrived_at", "n").groupBy("hashtag").applyInPandasWithState(
-        _crossing,
-        outputStructType="hashtag STRING, crossed_at TIMESTAMP, n_at_cross BIGINT",
-        stateStructType="seen BIGINT, alerted BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    _run(alerts.writeStream.format("parquet").option("path", f"{work}/alerts").outputMode("append"), f"{work}/checkpoint")
-    return spark.read.schema("hashtag STRING, crossed_at TIMESTAMP, n_at_cross BIGINT").parquet(f"{work}/alerts")
+    _run(state.writeStream.outputMode("update").foreachBatch(detect), f"{work}/checkpoint")
+    empty = spark.createDataFrame([], "hashtag STRING, crossed_at TIMESTAMP, n_at_cross BIGINT")
+    try:
+        return spark.read.parquet(alerts).select(*empty.columns)
+    except AnalysisException:
+        return empty
 
 
 # ---------------------------------------------------------------- event-time windows

@@ -60,16 +60,23 @@ def test_running_counts_survive_restart(spark, odd, feed_parts, tmp_path, name):
     assert_same_rows(spark_rows(again), want)
 
 
-def test_ingest_alerts_and_late_arrivals_survive_restart(spark, odd, feed_parts, tmp_path):
+def test_ingest_survives_restart(spark, odd, feed_parts, tmp_path):
     folder, paths = feed_parts
     table, ck = str(tmp_path / "tweets"), str(tmp_path / "ck")
     release(paths[:1])
     feed.ingest_feed(spark, folder, table, ck, max_files_per_trigger=1, file_glob="*.parquet")
-    feed.stream_popular_hashtag_alerts(spark, table, str(tmp_path / "alerts"))
     release(paths[1:])
     ingested = feed.ingest_feed(spark, folder, table, ck, max_files_per_trigger=1, file_glob="*.parquet")
     assert_same_rows(spark_rows(ingested), duckdb_rows(oracle("stream_tweet_ingest"), odd))
-    alerts = feed.stream_popular_hashtag_alerts(spark, table, str(tmp_path / "alerts"))
-    assert_same_rows(spark_rows(alerts), duckdb_rows(oracle("stream_popular_hashtag_alerts"), odd))
-    late = feed.stream_late_arrivals(spark, table, str(tmp_path / "late"), max_files_per_trigger=2)
-    assert_same_rows(spark_rows(late), duckdb_rows(oracle("stream_late_arrivals"), odd))
+
+
+@pytest.mark.parametrize("name", ["stream_popular_hashtag_alerts", "stream_late_arrivals"])
+def test_alerts_and_delays_survive_restart(spark, odd, feed_parts, tmp_path, name):
+    folder, paths = feed_parts
+    work = str(tmp_path / "work")
+    run = getattr(feed, name)
+    release(paths[:2])
+    run(spark, folder, work, max_files_per_trigger=1, file_glob="*.parquet")
+    release(paths[2:])
+    got = run(spark, folder, work, max_files_per_trigger=1, file_glob="*.parquet")
+    assert_same_rows(spark_rows(got), duckdb_rows(oracle(name), odd))
