@@ -332,17 +332,29 @@ def hashtag_pairs(spark: SparkSession, tables_dir: str, min_lines: int = 50) ->
 # ---------------------------------------------------------------- countries in tweets
 
 
-def _labelled_occurrences(spark: SparkSession, tables_dir: str, tweets: DataFrame, keep) -> DataFrame:
-    occ = hashtags.extract_hashtags(tweets, keep=keep)
-    labels = countries.label_distinct_tags(occ, _lookups(spark, tables_dir))
-    return occ.join(labels, "hashtag")
+def _labelled_line_tags(spark: SparkSession, tables_dir: str, tweets: DataFrame, line_cols) -> DataFrame:
+    """``(line_cols..., hashtag, k, country)`` for lines using nation-labelled tags.
+
+    Occurrences are folded per (line, tag) first; the distinct tags to label
+    come from that same folded table, so the plan shuffles the occurrences
+    once and reuses the exchange instead of scanning the dump twice.
+    """
+    occ = hashtags.extract_hashtags(tweets, keep=line_cols).where(F.col("hashtag").isNotNull())
+    per_line = occ.groupBy(*line_cols, "hashtag").agg(F.count(F.lit(1)).alias("k"))
+    # Totals per tag keep the per-line aggregate in this branch too (a plain
+    # distinct would be planned straight from the occurrences again).
+    tags = per_line.groupBy("hashtag").agg(F.sum("k").alias("_n")).where(F.col("_n") > 0)
+    labels = countries.label_countries(tags, _lookups(spark, tables_dir)).where(
+        F.col("country") != countries.NO_COUNTRY
+    )
+    return per_line.join(labels.select("hashtag", "country"), "hashtag")
 
 
 def country_daily_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (UTC day, nation): labelled occurrences and tweet lines using them."""
     tweets = days.tweet_days(_valid(spark, tables_dir))
-    occ = _labelled_occurrences(spark, tables_dir, tweets, ("file", "line_no", "day"))
-    per_line = occ.groupBy("day", "country", "file", "line_no").agg(F.count(F.lit(1)).alias("_k"))
+    tagged = _labelled_line_tags(spark, tables_dir, tweets, ("day", "file", "line_no"))
+    per_line = tagged.groupBy("day", "country", "file", "line_no").agg(F.sum("k").alias("_k"))
     return per_line.groupBy("day", "country").agg(
         F.sum("_k").alias("n"), F.count(F.lit(1)).alias("tweets")
     )
@@ -352,8 +364,8 @@ def country_rivalries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweet lines naming two different nations, per unordered pair of nations."""
     from tagtally.operators import cooccurrence
 
-    occ = _labelled_occurrences(spark, tables_dir, _tweets(spark, tables_dir), ("file", "line_no"))
-    per_line = occ.select("file", "line_no", F.col("country").alias("hashtag")).distinct()
+    tagged = _labelled_line_tags(spark, tables_dir, _tweets(spark, tables_dir), ("file", "line_no"))
+    per_line = tagged.select("file", "line_no", F.col("country").alias("hashtag"))
     pairs = cooccurrence.pair_counts(per_line)
     return pairs.select(
         F.col("tag_a").alias("country_a"), F.col("tag_b").alias("country_b"), "tweets"
