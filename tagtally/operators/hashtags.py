@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from tagtally.functions.hashtags import hashtag_from_match, hashtag_matches, spelling_from_match
 
 
+def hashtag_candidates(tweets: DataFrame, text_col: str = "text") -> DataFrame:
+    """Tweets whose text holds a '#': the only ones that can carry a hashtag.
+
+    A cheap substring test that spares the regular expression on every other
+    text; it changes no count.
+    """
+    return tweets.where(F.col(text_col).contains("#"))
+
+
 def extract_hashtags(
     tweets: DataFrame,
     keep: Sequence[str] = ("file", "line_no"),
@@ -30,7 +39,7 @@ def extract_hashtags(
     for the grammar and ``clean``.
     """
     keep = list(keep)
-    candidates = tweets.where(F.col(text_col).contains("#"))
+    candidates = hashtag_candidates(tweets, text_col)
     exploded = candidates.select(
         *keep, F.posexplode(hashtag_matches(text_col)).alias("_pos", "_match")
     )

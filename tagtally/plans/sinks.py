@@ -35,18 +35,24 @@ def check_output_path(output: str, inputs: Iterable[str]) -> None:
             raise ValueError(f"output path {output!r} overlaps input path {path!r}")
 
 
+def sort_by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Hash-partition by ``key`` into ``partitions`` and sort each partition
+    by the key's UTF-8 bytes (Spark compares strings byte-wise).
+
+    Each partition becomes one output file, so every file is sorted; use
+    ``orderBy`` where a total order across files is needed.
+    """
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def write_counts(df: DataFrame, path: str, key: str, value: str = "n", files: int = 3) -> None:
     """Write ``key<TAB>value`` lines into ``files`` files sorted by key bytes.
 
     Keys are hash-partitioned, so each key lands in exactly one file; string
     comparison in Spark is by UTF-8 bytes, which gives the byte order.
     """
-    lines = (
-        df.select(F.col(key).cast("string").alias("_k"), F.col(value).cast("string").alias("_v"))
-        .repartition(files, "_k")
-        .sortWithinPartitions("_k")
-        .select(F.concat_ws("\t", "_k", "_v").alias("value"))
-    )
+    keyed = df.select(F.col(key).cast("string").alias("_k"), F.col(value).cast("string").alias("_v"))
+    lines = sort_by_key(keyed, "_k", files).select(F.concat_ws("\t", "_k", "_v").alias("value"))
     lines.write.mode("overwrite").text(path)
 
 

@@ -177,3 +177,20 @@ def test_count_lines_reach_the_scan_pruned(spark, sf001, capsys):
     catalog.daily_counts(spark, sf001).explain()
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_candidates_keep_only_texts_with_a_marker(spark):
+    df = spark.createDataFrame([("a #b",), ("no tag",), ("x#y",), (None,)], "text string")
+    assert sorted(r.text for r in hashtags.hashtag_candidates(df).collect()) == ["a #b", "x#y"]
+
+
+def test_sort_by_key_orders_each_partition_by_bytes(spark):
+    from tagtally.plans.sinks import sort_by_key
+
+    keys = ["51 to 55", "101 to 105", "É", "Z", "a", "#TAB", "6 to 10"]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    parts = sort_by_key(df, "k", 3).rdd.glom().collect()
+    assert sum(len(p) for p in parts) == len(keys)
+    for part in parts:
+        got = [r.k.encode() for r in part]
+        assert got == sorted(got)
