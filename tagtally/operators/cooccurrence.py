@@ -124,11 +124,12 @@ def pagerank(
     all nodes. Teleport is uniform and ranks sum to one.
 
     Rounds start from ranks proportional to weighted degree (the exact
-    answer for an undirected graph without damping). Each round is
-    materialised (cached, and checkpointed every few rounds), and the
-    action that fills it also measures the largest relative change.
-    Iteration stops when that change is below ``tol``; the remaining error
-    is then at most ``tol * damping / (1 - damping)`` relative.
+    answer for an undirected graph without damping). Rounds within a block
+    are cached; the block's last round is checkpointed, which cuts lineage
+    and fills the caches in one action, and its largest relative change is
+    measured. Iteration stops when that change is below ``tol``; the
+    remaining error is then at most ``tol * damping / (1 - damping)``
+    relative.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -150,13 +151,25 @@ def pagerank(
     ranks = start.select(
         "node", "_has_out", (F.col("_seed") / start.agg(F.sum("_seed")).scalar()).alias("rank")
     ).checkpoint()
-    held = ranks
+    held = [ranks]
     for round_no in range(1, max_rounds + 1):
-        current = _materialise(_pagerank_round(ranks, share, damping, n), round_no)
-        change = current.agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))).first()[0]
-        held.unpersist()
-        held = current
+        current = _pagerank_round(ranks, share, damping, n)
+        # Each round reads the previous one twice (join and dangling mass),
+        # so lineage is cut at the end of every block to keep plans small.
+        if round_no % CHECKPOINT_EVERY == 0:
+            current = current.checkpoint()
+        else:
+            current = current.cache()
+        held.append(current)
         ranks = current.drop("_prev")
+        if round_no % CHECKPOINT_EVERY:
+            continue
+        # One action per block: it fills the cached rounds of the block and
+        # measures the last round's largest relative change.
+        change = current.agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))).first()[0]
+        for old in held[:-1]:
+            old.unpersist()
+        held = held[-1:]
         if change is not None and change < tol:
             break
     return ranks.select("node", "rank")
