@@ -173,19 +173,39 @@ def fold_partials(
     keys: list[str],
     sums: list[str] = (),
     maxes: list[str] = (),
+    snapshot_every: int = 64,
 ) -> DataFrame:
     """The running state: partial counts summed (or maxed) over all batches.
 
     ``schema`` (DDL) gives the result columns, also for a stream that has not
-    produced a batch yet.
+    produced a batch yet. Once ``snapshot_every`` batches have accumulated
+    past the latest snapshot, the folded state is written as a new snapshot
+    (``partials-snapshots/upto=N``); later reads combine that snapshot with
+    the batches after it only, so reading stays proportional to the state,
+    not to the stream's history. Nothing is ever deleted.
     """
     empty = spark.createDataFrame([], schema)
     try:
         parts = spark.read.parquet(partials)
     except AnalysisException:
         return empty
+    snapshots = f"{partials}-snapshots"
+    upto, base = -1, None
+    try:
+        taken = spark.read.parquet(snapshots)
+        upto = taken.agg(F.max("upto")).first()[0]
+        base = taken.where(F.col("upto") == upto).drop("upto")
+    except AnalysisException:
+        pass
+    recent = parts.where(F.col("batch_id") > upto).drop("batch_id")
+    rows = recent if base is None else base.unionByName(recent)
     aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
-    return parts.groupBy(*keys).agg(*aggs).select(*empty.columns)
+    folded = rows.groupBy(*keys).agg(*aggs).select(*empty.columns)
+    newest = parts.agg(F.max("batch_id")).first()[0]
+    if newest is not None and newest - upto >= snapshot_every:
+        folded.write.mode("errorifexists").parquet(f"{snapshots}/upto={newest}")
+        return spark.read.parquet(f"{snapshots}/upto={newest}").select(*empty.columns)
+    return folded
 
 
 def _run_on_first_arrivals(

@@ -80,3 +80,24 @@ def test_alerts_and_delays_survive_restart(spark, odd, feed_parts, tmp_path, nam
     release(paths[2:])
     got = run(spark, folder, work, max_files_per_trigger=1, file_glob="*.parquet")
     assert_same_rows(spark_rows(got), duckdb_rows(oracle(name), odd))
+
+
+def test_snapshots_fold_the_same_state(spark, odd, feed_parts, tmp_path):
+    folder, paths = feed_parts
+    release(paths)
+    work = str(tmp_path / "snap")
+    got = feed.stream_hashtag_counts(spark, folder, work, max_files_per_trigger=1, file_glob="*.parquet")
+    want = duckdb_rows(oracle("stream_hashtag_counts"), odd)
+    assert_same_rows(spark_rows(got), want)
+    snapped = feed.fold_partials(
+        spark, f"{work}/partials", "hashtag STRING, n BIGINT, tweets BIGINT", ["hashtag"],
+        sums=["n", "tweets"], snapshot_every=2,
+    )
+    assert_same_rows(spark_rows(snapped), want)
+    assert os.path.isdir(f"{work}/partials-snapshots")
+    # Reads after a snapshot combine it with later batches only.
+    again = feed.fold_partials(
+        spark, f"{work}/partials", "hashtag STRING, n BIGINT, tweets BIGINT", ["hashtag"],
+        sums=["n", "tweets"], snapshot_every=2,
+    )
+    assert_same_rows(spark_rows(again), want)
