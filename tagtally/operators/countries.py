@@ -55,10 +55,12 @@ def ranked_needles(lookups: DataFrame, needle_len: int = NEEDLE_LENGTH) -> DataF
     return needle_table(lookups, needle_len).withColumn("prio", F.row_number().over(order))
 
 
-def _lookup_side(df: DataFrame, broadcast: bool | None) -> DataFrame:
-    if broadcast is None:
-        return df
-    return broadcast_if_small(df) if broadcast else df
+def _lookup_side(df: DataFrame, broadcast: bool | str | None) -> DataFrame:
+    if broadcast == "proven":
+        return F.broadcast(df)
+    if broadcast is True:
+        return broadcast_if_small(df)
+    return df
 
 
 def match_codes(
@@ -66,14 +68,15 @@ def match_codes(
     lookups: DataFrame,
     tag_col: str = "hashtag",
     code_len: int = CODE_LENGTH,
-    broadcast: bool | None = None,
+    broadcast: bool | str | None = None,
 ) -> DataFrame:
     """Add ``code_country``: the nation whose code equals the whole trimmed tag.
 
     ``broadcast=None`` leaves the join strategy to the planner, which
     broadcasts a lookup below ``spark.sql.autoBroadcastJoinThreshold`` by its
     estimated size and re-checks the real size at runtime; ``True`` counts
-    the lookup rows first and broadcasts within a fixed bound.
+    the lookup rows first and broadcasts within a fixed bound; ``"proven"``
+    broadcasts because the caller has already bounded the lookup's size.
     """
     codes = _lookup_side(
         code_table(lookups).select(
@@ -104,7 +107,7 @@ def match_aliases(
     lookups: DataFrame,
     tag_col: str = "hashtag",
     needle_len: int = NEEDLE_LENGTH,
-    broadcast: bool | None = None,
+    broadcast: bool | str | None = None,
 ) -> DataFrame:
     """Add ``alias_country``: the best alias whose needle occurs in the tag.
 
@@ -140,7 +143,7 @@ def label_countries(
     tag_col: str = "hashtag",
     default: str = NO_COUNTRY,
     keep_matches: bool = False,
-    broadcast: bool | None = None,
+    broadcast: bool | str | None = None,
 ) -> DataFrame:
     """Add ``country``: the code match, else the best alias match, else ``default``.
 

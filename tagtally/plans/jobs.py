@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.time import epoch_day
 from tagtally.operators import countries, days, hashtags, lengths
+from tagtally.operators.joins import BROADCAST_MAX_ROWS
 from tagtally.operators import tweets as tw
 from tagtally.plans.sinks import (
     check_output_path,
@@ -116,6 +117,16 @@ class LabelResult:
     lookup_lines: int
 
 
+def _lookup_bound(lookup_lines: int) -> str | bool:
+    """Broadcast the lookups when their line count bounds them small enough.
+
+    Every lookup-derived table (parsed, deduplicated, needles) has at most
+    as many rows as the lookups have lines, so the reported line count is
+    the size proof.
+    """
+    return "proven" if lookup_lines <= BROADCAST_MAX_ROWS else False
+
+
 def _load_lookups(
     spark: SparkSession, codes: str | DataFrame, aliases: str | DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -148,7 +159,7 @@ def country_label_job(
     else:
         counts = parse_tag_count_lines(read_dump_table(spark, count_inputs))
     lookups = dedupe_lookups(read_lookups(code_lines, alias_lines))
-    labelled = countries.label_countries(counts.select("hashtag", "n"), lookups, broadcast=True)
+    labelled = countries.label_countries(counts.select("hashtag", "n"), lookups, broadcast=_lookup_bound(n_lookup))
     write_labelled(labelled, output)
     return LabelResult(read_labelled(spark, output), n_lookup)
 
@@ -169,7 +180,7 @@ def hashtag_country_job(
     n_lookup = lookup_row_count(code_lines, alias_lines).first()["n"]
     lookups = dedupe_lookups(read_lookups(code_lines, alias_lines))
     popular = _popular(load_dump(spark, inputs, input_format), min_count)
-    write_labelled(countries.label_countries(popular, lookups, broadcast=True), output)
+    write_labelled(countries.label_countries(popular, lookups, broadcast=_lookup_bound(n_lookup)), output)
     return LabelResult(read_labelled(spark, output), n_lookup)
 
 
