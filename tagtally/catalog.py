@@ -289,8 +289,8 @@ def hashtag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     tweets = _tweets(spark, tables_dir).withColumn(
         "day", F.when(tw.epoch_millis("epoch_raw").isNotNull(), days.epoch_day(tw.epoch_millis("epoch_raw")))
     )
-    occ = hashtags.extract_hashtags(tweets, keep=("file", "line_no", "tweet_id", "day"))
-    return hashtags.hashtag_reach(occ).select("hashtag", "n", "tweets", "ids", "first_day", "last_day")
+    per_line = hashtags.line_hashtag_counts(tweets, keep=("tweet_id", "day"))
+    return hashtags.hashtag_reach(per_line).select("hashtag", "n", "tweets", "ids", "first_day", "last_day")
 
 
 def hashtag_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,10 +300,8 @@ def hashtag_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    occ = hashtags.extract_hashtags(
-        days.tweet_days(_valid(spark, tables_dir)), keep=("file", "line_no", "day")
-    )
-    return hashtags.daily_hashtag_counts(occ)
+    per_line = hashtags.line_hashtag_counts(days.tweet_days(_valid(spark, tables_dir)), keep=("day",))
+    return hashtags.daily_hashtag_counts(per_line)
 
 
 def daily_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,7 +324,8 @@ def hashtag_pairs(spark: SparkSession, tables_dir: str, min_lines: int = 50) ->
     """Pairs of different hashtags sharing at least ``min_lines`` tweet lines."""
     from tagtally.operators import cooccurrence
 
-    return cooccurrence.pair_counts(_occurrences(spark, tables_dir).select("file", "line_no", "hashtag"), min_lines)
+    sets = hashtags.line_hashtag_sets(_tweets(spark, tables_dir))
+    return cooccurrence.pair_counts_from_sets(sets, min_lines)
 
 
 # ---------------------------------------------------------------- countries in tweets

@@ -70,6 +70,16 @@ def pair_counts(
     )
 
 
+def pair_counts_from_sets(sets: DataFrame, min_lines: int = 1, tags_col: str = "tags") -> DataFrame:
+    """Pair counts from one row per line holding its sorted distinct tags."""
+    pairs = sets.where(F.size(tags_col) >= 2).select(F.explode(_pairs_of(F.col(tags_col))).alias("_p"))
+    return (
+        pairs.groupBy(F.col("_p.tag_a").alias("tag_a"), F.col("_p.tag_b").alias("tag_b"))
+        .agg(F.count(F.lit(1)).alias("tweets"))
+        .where(F.col("tweets") >= min_lines)
+    )
+
+
 def undirected(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b", weight: str | None = None) -> DataFrame:
     """Both directions of each edge as ``(src, dst[, w])``."""
     extra = [F.col(weight).cast("double").alias("w")] if weight else []

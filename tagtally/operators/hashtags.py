@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.hashtags import hashtag_from_match, hashtag_matches, spelling_from_match
@@ -53,6 +53,35 @@ def extract_hashtags(
     return exploded.select(*cols)
 
 
+def hashtags_in_text(text: Column | str, clean: bool = False) -> Column:
+    """The normalised hashtags of a text, in order, repeats included."""
+    return F.transform(hashtag_matches(text), lambda m: hashtag_from_match(m, clean=clean))
+
+
+def line_hashtag_counts(
+    tweets: DataFrame, keep: Sequence[str] = ("file", "line_no"), text_col: str = "text"
+) -> DataFrame:
+    """One row per distinct hashtag of each tweet line: ``keep`` columns,
+    ``hashtag`` and ``k``, its occurrences in that line.
+
+    All occurrences of a line come from one row, so the per-line fold is done
+    inside the row by array functions, with no shuffle.
+    """
+    tags = hashtags_in_text(text_col)
+    per_tag = F.transform(
+        F.array_distinct(tags),
+        lambda t: F.struct(t.alias("hashtag"), F.size(F.filter(tags, lambda x: x == t)).cast("bigint").alias("k")),
+    )
+    exploded = hashtag_candidates(tweets, text_col).select(*keep, F.explode(per_tag).alias("_t"))
+    return exploded.select(*keep, F.col("_t.hashtag").alias("hashtag"), F.col("_t.k").alias("k"))
+
+
+def line_hashtag_sets(tweets: DataFrame, keep: Sequence[str] = (), text_col: str = "text") -> DataFrame:
+    """Each tweet line's distinct hashtags as a sorted array ``tags``."""
+    tags = F.array_sort(F.array_distinct(hashtags_in_text(text_col)))
+    return hashtag_candidates(tweets, text_col).select(*keep, tags.alias("tags"))
+
+
 def hashtag_counts(occurrences: DataFrame) -> DataFrame:
     """Occurrences per hashtag, no threshold."""
     return occurrences.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
@@ -74,17 +103,14 @@ def hashtags_per_tweet(tweets: DataFrame, text_col: str = "text") -> DataFrame:
     return tweets.groupBy(per_tweet.alias("k")).agg(F.count(F.lit(1)).alias("tweets"))
 
 
-def daily_hashtag_counts(occurrences: DataFrame) -> DataFrame:
+def daily_hashtag_counts(line_counts: DataFrame) -> DataFrame:
     """Per (day, hashtag): occurrences ``n`` and tweet lines ``tweets``.
 
-    Occurrences of one tag in one line are first folded to a per-line count,
-    so the distinct-line count is a plain count of the folded rows.
+    ``line_counts`` has one row per (line, hashtag) with its count ``k``
+    (see :func:`line_hashtag_counts`), so lines are a plain count.
     """
-    per_line = occurrences.groupBy("day", "hashtag", "file", "line_no").agg(
-        F.count(F.lit(1)).alias("_k")
-    )
-    return per_line.groupBy("day", "hashtag").agg(
-        F.sum("_k").alias("n"), F.count(F.lit(1)).alias("tweets")
+    return line_counts.groupBy("day", "hashtag").agg(
+        F.sum("k").alias("n"), F.count(F.lit(1)).alias("tweets")
     )
 
 
@@ -115,18 +141,16 @@ def trending(daily_counts: DataFrame, min_count: int = 50, ratio: float = 3.0, d
     )
 
 
-def hashtag_reach(occurrences: DataFrame) -> DataFrame:
+def hashtag_reach(line_counts: DataFrame) -> DataFrame:
     """Per hashtag: occurrences, tweet lines, distinct tweet ids, first and last day.
 
-    Occurrences need ``file``, ``line_no``, ``tweet_id`` and ``day`` (null for
-    a line without a valid epoch). The distinct counts are exact: lines are
-    folded first, then ids, each a partial-aggregated shuffle.
+    ``line_counts`` has one row per (line, hashtag) with ``k``, ``tweet_id``
+    and ``day`` (null for a line without a valid epoch). Distinct ids are
+    exact: rows are folded per (hashtag, tweet_id) first, with map-side
+    partial aggregation.
     """
-    per_line = occurrences.groupBy("hashtag", "file", "line_no", "tweet_id", "day").agg(
-        F.count(F.lit(1)).alias("_k")
-    )
-    per_id = per_line.groupBy("hashtag", "tweet_id").agg(
-        F.sum("_k").alias("_n"),
+    per_id = line_counts.groupBy("hashtag", "tweet_id").agg(
+        F.sum("k").alias("_n"),
         F.count(F.lit(1)).alias("_lines"),
         F.min("day").alias("_first"),
         F.max("day").alias("_last"),

@@ -243,9 +243,8 @@ def stream_daily_volume(spark, feed_path: str, work: str, max_files_per_trigger:
 
 
 def _tag_counts_per_tweet(batch: DataFrame) -> DataFrame:
-    """Per (tweet, hashtag): occurrences ``k`` of the tag in the tweet."""
-    occ = hashtags.extract_hashtags(batch, keep=("tweet_id",))
-    return occ.groupBy("tweet_id", "hashtag").agg(F.count(F.lit(1)).alias("k"))
+    """Per (tweet, hashtag): occurrences ``k`` of the tag in the tweet, folded in-row."""
+    return hashtags.line_hashtag_counts(batch, keep=("tweet_id",))
 
 
 def stream_hashtag_counts(spark, feed_path: str, work: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
