@@ -11,13 +11,17 @@ session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtally.operators import countries, days, hashtags, lengths, quality
+from tagtally.functions.text import java_trim, utf16_length
+from tagtally.operators import cooccurrence, countries, days, hashtags, lengths, models, quality
 from tagtally.operators import tweets as tw
+from tagtally.plans import jobs
+from tagtally.session import new_run_dir
 from tagtally.sources import lookups as lk
 from tagtally.sources.tag_counts import parse_tag_count_lines
+from tagtally.streaming import feed
 from tagtally.tables import (
     ALIAS_LINES,
     CODE_LINES,
@@ -25,6 +29,7 @@ from tagtally.tables import (
     TWEET_LINES,
     TWEET_STREAM,
     read_table,
+    table_path,
 )
 
 # ---------------------------------------------------------------- inputs
@@ -189,8 +194,6 @@ def label_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def combine_tag_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All count files merged: one total per trimmed tag, with its line count."""
-    from tagtally.functions.text import java_trim
-
     return (
         _count_lines(spark, tables_dir)
         .groupBy(java_trim("hashtag").alias("hashtag"))
@@ -322,8 +325,6 @@ def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hashtag_pairs(spark: SparkSession, tables_dir: str, min_lines: int = 50) -> DataFrame:
     """Pairs of different hashtags sharing at least ``min_lines`` tweet lines."""
-    from tagtally.operators import cooccurrence
-
     sets = hashtags.line_hashtag_sets(_tweets(spark, tables_dir))
     return cooccurrence.pair_counts_from_sets(sets, min_lines)
 
@@ -361,8 +362,6 @@ def country_daily_support(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_rivalries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweet lines naming two different nations, per unordered pair of nations."""
-    from tagtally.operators import cooccurrence
-
     tagged = _labelled_line_tags(spark, tables_dir, _tweets(spark, tables_dir), ("file", "line_no"))
     per_line = tagged.select("file", "line_no", F.col("country").alias("hashtag"))
     pairs = cooccurrence.pair_counts(per_line)
@@ -393,8 +392,6 @@ def approx_distinct_tweets_per_day(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantiles of UTF-16 text length with rank error far below one percent."""
-    from tagtally.functions.text import utf16_length
-
     qs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
     est = _tweets(spark, tables_dir).agg(
         F.percentile_approx(utf16_length("text"), qs, 10_000).alias("_v")
@@ -426,8 +423,6 @@ def stratified_tweet_sample(spark: SparkSession, tables_dir: str, k: int = 100,
     identity, so the draw does not depend on partitioning; the ``k`` smallest
     keys of a day are kept, a partial top-k before the shuffle.
     """
-    from pyspark.sql import Window
-
     tweets = days.tweet_days(_valid(spark, tables_dir))
     key = F.xxhash64(F.lit(seed), "file", "line_no")
     w = Window.partitionBy("day").orderBy(key, "file", "line_no")
@@ -442,8 +437,6 @@ def stratified_tweet_sample(spark: SparkSession, tables_dir: str, k: int = 100,
 
 
 def _popular_graph(spark: SparkSession, tables_dir: str, min_edge: int):
-    from tagtally.operators import cooccurrence
-
     occ = _occurrences(spark, tables_dir)
     popular = hashtags.popular_hashtags(hashtags.hashtag_counts(occ.select("hashtag"))).select("hashtag")
     pairs = cooccurrence.pair_counts(occ.select("file", "line_no", "hashtag"), min_edge, keep=popular)
@@ -452,8 +445,6 @@ def _popular_graph(spark: SparkSession, tables_dir: str, min_edge: int):
 
 def hashtag_components(spark: SparkSession, tables_dir: str, min_edge: int = 5) -> DataFrame:
     """Connected components of popular hashtags linked by shared tweet lines."""
-    from tagtally.operators import cooccurrence
-
     popular, pairs = _popular_graph(spark, tables_dir, min_edge)
     nodes = popular.select(F.col("hashtag").alias("node"))
     comp = cooccurrence.connected_components(nodes, cooccurrence.undirected(pairs))
@@ -465,8 +456,6 @@ def hashtag_components(spark: SparkSession, tables_dir: str, min_edge: int = 5)
 
 def hashtag_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of popular hashtags on the co-occurrence graph, weights = shared lines."""
-    from tagtally.operators import cooccurrence
-
     popular, pairs = _popular_graph(spark, tables_dir, 1)
     nodes = popular.select(F.col("hashtag").alias("node"))
     ranks = cooccurrence.pagerank(nodes, cooccurrence.undirected(pairs, weight="tweets"))
@@ -477,43 +466,29 @@ def hashtag_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:
-    from tagtally.session import new_run_dir
-
     return new_run_dir(spark, name)
 
 
 def length_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length-band counts of the whole dump, written as three sorted TSV files."""
-    from tagtally.plans import jobs
-    from tagtally.tables import table_path
-
     out = _run_dir(spark, "length_band_job")
     return jobs.length_band_job(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
 
 
 def daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily tweet counts of the whole dump, written as three sorted TSV files."""
-    from tagtally.plans import jobs
-    from tagtally.tables import table_path
-
     out = _run_dir(spark, "daily_volume_job")
     return jobs.daily_volume_job(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
 
 
 def popular_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags used at least 50 times, written as three sorted TSV files."""
-    from tagtally.plans import jobs
-    from tagtally.tables import table_path
-
     out = _run_dir(spark, "popular_hashtags_job")
     return jobs.popular_hashtags_job(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
 
 
 def country_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every count line labelled with its nation, written as one sorted file."""
-    from tagtally.plans import jobs
-    from tagtally.tables import table_path
-
     out = _run_dir(spark, "country_label_job")
     codes, aliases = _lookup_lines(spark, tables_dir)
     result = jobs.country_label_job(
@@ -524,9 +499,6 @@ def country_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hashtag_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Popular hashtags counted and labelled in one run, written as one sorted file."""
-    from tagtally.plans import jobs
-    from tagtally.tables import table_path
-
     out = _run_dir(spark, "hashtag_country_job")
     codes, aliases = _lookup_lines(spark, tables_dir)
     result = jobs.hashtag_country_job(
@@ -545,17 +517,12 @@ def hashtag_country_labels(spark: SparkSession, tables_dir: str, min_count: int
 
 def dump_to_tweet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid tweets written as a day-partitioned table, other lines quarantined."""
-    from tagtally.plans import jobs
-    from tagtally.tables import table_path
-
     out = _run_dir(spark, "dump_to_tweet_table")
     return jobs.dump_to_tweet_table(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
 
 
 def merge_hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag totals kept by upserting each dump date's counts."""
-    from tagtally.plans import jobs
-
     out = _run_dir(spark, "merge_hashtag_totals")
     return jobs.merge_hashtag_totals(spark, _lines(spark, tables_dir), out)
 
@@ -573,16 +540,12 @@ _FEED_GLOB = f"{TWEET_STREAM}.parquet"
 
 def stream_tweet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed ingested as a stream: one row per tweet id, from its first arrival."""
-    from tagtally.streaming import feed
-
     work = _run_dir(spark, "stream_tweet_ingest")
     return feed.ingest_feed(spark, _feed_path(tables_dir), f"{work}/tweets", f"{work}/checkpoint", file_glob=_FEED_GLOB)
 
 
 def stream_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running distinct-tweet counts per UTC day over the feed."""
-    from tagtally.streaming import feed
-
     return feed.stream_daily_volume(
         spark, _feed_path(tables_dir), _run_dir(spark, "stream_daily_volume"), file_glob=_FEED_GLOB
     )
@@ -590,8 +553,6 @@ def stream_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running hashtag occurrence and tweet counts over the feed."""
-    from tagtally.streaming import feed
-
     return feed.stream_hashtag_counts(
         spark, _feed_path(tables_dir), _run_dir(spark, "stream_hashtag_counts"), file_glob=_FEED_GLOB
     )
@@ -599,8 +560,6 @@ def stream_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running length-band counts over the feed."""
-    from tagtally.streaming import feed
-
     return feed.stream_length_histogram(
         spark, _feed_path(tables_dir), _run_dir(spark, "stream_length_histogram"), file_glob=_FEED_GLOB
     )
@@ -608,8 +567,6 @@ def stream_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_device_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running tweet counts per UTC event hour and posting app over the feed."""
-    from tagtally.streaming import feed
-
     return feed.stream_device_hourly_volume(
         spark, _feed_path(tables_dir), _run_dir(spark, "stream_device_hourly_volume"), file_glob=_FEED_GLOB
     )
@@ -617,8 +574,6 @@ def stream_device_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_country_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running nation-labelled hashtag counts over the feed."""
-    from tagtally.streaming import feed
-
     return feed.stream_country_support(
         spark,
         _feed_path(tables_dir),
@@ -630,8 +585,6 @@ def stream_country_support(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day: feed tweets, those over an hour late, and the largest delay."""
-    from tagtally.streaming import feed
-
     return feed.stream_late_arrivals(
         spark, _feed_path(tables_dir), _run_dir(spark, "stream_late_arrivals"), file_glob=_FEED_GLOB
     )
@@ -639,8 +592,6 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_popular_hashtag_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per hashtag when its running count over the feed reaches 50."""
-    from tagtally.streaming import feed
-
     return feed.stream_popular_hashtag_alerts(
         spark, _feed_path(tables_dir), _run_dir(spark, "stream_popular_hashtag_alerts"), file_glob=_FEED_GLOB
     )
@@ -651,8 +602,6 @@ def stream_popular_hashtag_alerts(spark: SparkSession, tables_dir: str) -> DataF
 
 def daily_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Tweet volume forecast for the seven days after the last day of the dump."""
-    from tagtally.operators import models
-
     daily = days.daily_counts(_valid(spark, tables_dir)).select("day", "n")
     return models.forecast_daily_volume(daily, horizon)
 
@@ -664,8 +613,6 @@ def hashtag_country_classifier(spark: SparkSession, tables_dir: str, min_count:
     Trained on the lookup-labelled tags; ``split`` tells which tags were
     trained on, held out for the accuracy estimate, or had no lookup label.
     """
-    from tagtally.operators import models
-
     tweets = _tweets(spark, tables_dir)
     occ = hashtags.extract_hashtags(tweets, keep=("file", "line_no"))
     frequent = hashtags.popular_hashtags(hashtags.hashtag_counts(occ.select("hashtag")), min_count)
@@ -677,8 +624,6 @@ def hashtag_country_classifier(spark: SparkSession, tables_dir: str, min_count:
 
 def tweet_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Topic clusters of tweets by words and hashtags: size and top terms."""
-    from tagtally.operators import models
-
     _, summary = models.topic_clusters(_tweets(spark, tables_dir), k=k)
     return summary
 
@@ -686,8 +631,6 @@ def tweet_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> Da
 def country_label_propagation(spark: SparkSession, tables_dir: str, min_edge: int = 5) -> DataFrame:
     """Nations spread from lookup-labelled popular hashtags to unlabelled ones
     over the co-occurrence graph (edges: tags sharing ``min_edge`` lines)."""
-    from tagtally.operators import cooccurrence
-
     popular, pairs = _popular_graph(spark, tables_dir, min_edge)
     labelled = countries.label_countries(popular, _lookups(spark, tables_dir))
     nodes = labelled.select(F.col("hashtag").alias("node"), F.col("country").alias("label"))
@@ -699,8 +642,6 @@ def country_label_propagation(spark: SparkSession, tables_dir: str, min_edge: in
 
 def stream_windowed_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag counts per one-hour event-time window of the feed, closed by a watermark."""
-    from tagtally.streaming import feed
-
     return feed.stream_windowed_hashtag_counts(
         spark, _feed_path(tables_dir), _run_dir(spark, "stream_windowed_hashtag_counts"), file_glob=_FEED_GLOB
     )
@@ -708,8 +649,6 @@ def stream_windowed_hashtag_counts(spark: SparkSession, tables_dir: str) -> Data
 
 def stream_trending_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for hashtags surging in a sliding ten-minute window of the feed."""
-    from tagtally.streaming import feed
-
     return feed.stream_trending_alerts(
         spark, _feed_path(tables_dir), _run_dir(spark, "stream_trending_alerts"), file_glob=_FEED_GLOB
     )
