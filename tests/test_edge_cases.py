@@ -194,3 +194,14 @@ def test_sort_by_key_orders_each_partition_by_bytes(spark):
     for part in parts:
         got = [r.k.encode() for r in part]
         assert got == sorted(got)
+
+
+def test_lookup_file_line_numbers_and_line_ends(spark, tmp_path):
+    path = tmp_path / "codes.csv"
+    path.write_bytes(b"code,country\r\nUSA,A\r\n\r\nBRA , B\nLAST,C\n")
+    lines = lk.read_lookup_file(spark, str(path)).orderBy("line_no").collect()
+    assert [(r.line_no, r.value) for r in lines] == [
+        (1, "code,country"), (2, "USA,A"), (3, ""), (4, "BRA , B"), (5, "LAST,C")
+    ]
+    parsed = lk.parse_lookup_lines(spark.createDataFrame(lines), "code").orderBy("line_no").collect()
+    assert [(r.key, r.country) for r in parsed] == [("USA", "A"), ("BRA", "B"), ("LAST", "C")]
