@@ -21,10 +21,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.hashtags import hashtag_from_match, hashtag_matches
+from tagtally.session import ensure_checkpoint_dir
 
 TERM_BUCKETS = 1 << 12
 _WORD_SPLIT = r"[^\p{L}\p{N}_]+"
@@ -50,6 +52,10 @@ def forecast_daily_volume(daily: DataFrame, horizon: int = 7, history_days: int
     without tweets has no row). Returns ``(day, n_forecast)``.
     """
     spark = daily.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The series is small; materialising it once spares recomputing the
+    # daily counts from the dump for every pass the fit makes.
+    daily = daily.select("day", "n").checkpoint()
     last = daily.agg(F.max("day")).scalar()
     day_no = F.unix_date("day")
     recent = daily.where(F.col("day") > F.date_sub(last, history_days))
@@ -123,7 +129,10 @@ def hashtag_country_model(vectors: DataFrame, labels: DataFrame, test_share: flo
     every tag gets a prediction and a ``split`` of 'train', 'test' or
     'unlabelled'.
     """
-    data = vectors.join(labels, "hashtag")
+    ensure_checkpoint_dir(vectors.sparkSession)
+    # Training makes many passes; checkpointing the per-tag vectors (bounded
+    # by tags x buckets) runs the extraction from the dump once.
+    data = vectors.join(labels, "hashtag").checkpoint()
     is_labelled = F.col("country") != "none"
     in_test = (F.pmod(F.xxhash64(F.lit(seed), "hashtag"), F.lit(1000)) < F.lit(int(test_share * 1000)))
     data = data.withColumn(
@@ -168,7 +177,9 @@ def topic_clusters(tweets: DataFrame, k: int = 8, top_terms: int = 10, seed: int
     ``assignments`` is ``(file, line_no, cluster)``; ``summary`` is
     ``(cluster, size, top_terms)`` with the cluster's most frequent terms.
     """
-    docs = tweets.select("file", "line_no", text_terms("text").alias("terms"))
+    docs = tweets.select("file", "line_no", text_terms("text").alias("terms")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=buckets)
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
     unit = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
