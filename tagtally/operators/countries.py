@@ -9,11 +9,12 @@ case-sensitive on the tag with U+0000..U+0020 trimmed from both ends; the
 returned tag keeps its spaces. Unmatched tags get ``'none'``.
 
 Plan shape: the code join is a broadcast hash join. The alias match has no
-equality key, so instead of a nested-loop join each tag is expanded into its
-substrings of one to six characters, which are equi-joined against the
-broadcast needles; the best needle per input row is then chosen by one
-aggregation on a per-row id. Every input row yields exactly one output row,
-repeats included, and no pair of (tag, alias) is ever enumerated.
+equality key, so instead of a nested-loop join each distinct tag is
+expanded into its substrings of one to six characters, which are
+equi-joined against the broadcast needles; the best needle per tag is one
+aggregation over the matches, joined back by tag. Every input row yields
+exactly one output row, repeats included, and no pair of (tag, alias) is
+ever enumerated.
 """
 
 from __future__ import annotations
@@ -111,10 +112,12 @@ def match_aliases(
 ) -> DataFrame:
     """Add ``alias_country``: the best alias whose needle occurs in the tag.
 
-    Each row is expanded into the substrings of its trimmed tag, equi-joined
-    with the needles, and folded back to one row by a per-row id with
-    ``min(prio)``: one shuffle, map-side combined, of about one row per
-    input row.
+    Each distinct trimmed tag is expanded once into its substrings, which
+    are equi-joined with the needles; the best needle per tag is a numeric
+    ``min(prio)`` over the few matching rows. The matched tags are then
+    joined back to every input row by the trimmed tag: usually a small
+    table that adaptive execution broadcasts, so the input is not shuffled,
+    and a shuffled join with skew splitting otherwise.
     """
     needles = ranked_needles(lookups, needle_len)
     hits_side = _lookup_side(
@@ -125,16 +128,17 @@ def match_aliases(
         broadcast,
     )
     cols = df.columns
-    rows = df.withColumn("_rid", F.monotonically_increasing_id())
-    subs = rows.select(
-        "*",
-        F.posexplode_outer(_substrings(java_trim(F.col(tag_col)), needle_len)).alias("_p", "_sub"),
+    rows = df.withColumn("_t", java_trim(F.col(tag_col)))
+    tags = rows.select("_t").where(F.col("_t").isNotNull()).distinct()
+    subs = tags.select("_t", F.explode(_substrings(F.col("_t"), needle_len)).alias("_sub"))
+    best = (
+        subs.join(hits_side, F.col("_sub") == F.col("_needle"))
+        .groupBy("_t")
+        .agg(F.min("_prio").alias("_prio"))
+        .join(names, "_prio")
+        .select("_t", "alias_country")
     )
-    hits = subs.join(hits_side, F.col("_sub") == F.col("_needle"), "left").where(
-        F.col("_needle").isNotNull() | F.col("_p").isNull() | (F.col("_p") == 0)
-    )
-    best = hits.groupBy("_rid", *cols).agg(F.min("_prio").alias("_prio"))
-    return best.join(names, "_prio", "left").select(*cols, "alias_country")
+    return rows.join(best, "_t", "left").select(*cols, "alias_country")
 
 
 def label_countries(
