@@ -18,6 +18,7 @@ def lines_df(spark, values):
 
 
 def test_parse_keeps_exactly_four_fields(spark):
+    # Made-up dump lines, some deliberately malformed.
     kept = ["1;2;hi;d", "1;2;hi;d;;", "1;2;hi; ", "1;2;;d", ";;;d", "1;2;a;b;"]
     dropped = ["1;2;hi;", ";;;", "", "1;2;a;b;d", '1;2;"a;b";d']
     out = tw.parse_tweets(lines_df(spark, kept + dropped)).orderBy("line_no").collect()
@@ -98,6 +99,7 @@ def test_threshold_is_inclusive(spark):
 
 
 def test_lookup_parsing(spark):
+    # Made-up lookup lines, several deliberately malformed.
     code_lines = spark.createDataFrame(
         [(1, "code,country"), (2, " USA ,\tA"), (3, "X,"), (4, "X,Y,Z"), (5, 'KOR,"KOREA, SOUTH"'),
          (6, ""), (7, "USA,B"), (8, ",EMPTY")],
@@ -114,6 +116,7 @@ def test_lookup_parsing(spark):
 
 
 def test_count_lines_parse_and_fail(spark):
+    # Made-up count lines; the bad ones are corrupted on purpose.
     ok = spark.createDataFrame([("A\t5\textra",), ("B\t057",)], "value string")
     assert [(r.hashtag, r.n) for r in parse_tag_count_lines(ok).collect()] == [("A", 5), ("B", 57)]
     for bad in ["A", "A\tx", "A\t", "A\t99999999999"]:

@@ -77,6 +77,7 @@ def test_output_overlapping_input_is_refused(spark, dump, tmp_path):
 
 
 def test_country_label_job_files(spark, tmp_path):
+    # Made-up count and lookup files, with malformed lines on purpose.
     counts = str(tmp_path / "counts" / "part-0")
     write_text(counts, ["BRA\t5", "GOTEAMGB\t7\textra", "BRA \t3", "HKG\t057", "BRA\t5"])
     codes = str(tmp_path / "codes.csv")
