@@ -20,9 +20,12 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def ngram_slots(words: np.ndarray) -> np.ndarray:
-    """Weight numbers of a text: one for the bias, each word and word pair."""
+    """Weight numbers of a text: one for the bias, each word and word pair.
+
+    All pairs of a word with itself share one weight.
+    """
     shift = np.uint64(64 - WEIGHT_BITS)
-    pairs = scramble(words[:-1] * _FACTOR + words[1:])
+    pairs = np.where(words[:-1] == words[1:], _FACTOR, scramble(words[:-1] * _FACTOR + words[1:]))
     return np.concatenate([[0], scramble(words) >> shift, pairs >> shift]).astype(np.int64)
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtally.llm.fingerprints import fingerprint, likeness, with_next
 from tagtally.llm.mixing import mix_sources
 from tagtally.llm.near_duplicates import near_duplicates
 from tagtally.llm.packing import pack_sequences
@@ -70,3 +71,31 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     learnt = docs.join(labels.where(~held_out), "doc_id").select("text", F.col("quality").alias("label"))
     scored = score_quality(docs.select("doc_id", "text"), fit_quality(learnt))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of documents and of their edited texts, compared.
+
+    The edit replaces the last third of a text by the start of the next
+    document's, going down in ``doc_id`` and round from the last to the first.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows, in_order = with_next(docs, "doc_id", "text")
+    n_chars, third = F.length("text"), F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.expr("left(text, length(text) - third)"), F.expr("left(next_text, third)"))
+    printed = (
+        rows.withColumns({"third": third, "next_text": F.lead("text").over(in_order)})
+        .withColumn("edited", F.coalesce(edited, F.lit("")))
+        .select("*", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+        .withColumns({"own": fingerprint("text"), "other": fingerprint("edited")})
+        .withColumn("next", F.lead("own.hashes").over(in_order))
+    )
+    return printed.where("not follows").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.col("own.code").alias("fingerprint"),
+        F.col("other.code").alias("edited_fingerprint"),
+        likeness(F.col("own.hashes"), F.col("other.hashes")).alias("near_edited"),
+        likeness(F.col("own.hashes"), F.col("next")).alias("near_next"),
+    )
