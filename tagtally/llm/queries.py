@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtally.llm.embedding_duplicates import near_duplicate_vectors
 from tagtally.llm.fingerprints import fingerprint, likeness, with_next
 from tagtally.llm.mixing import mix_sources
 from tagtally.llm.near_duplicates import near_duplicates
@@ -99,3 +100,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         likeness(F.col("own.hashes"), F.col("other.hashes")).alias("near_edited"),
         likeness(F.col("own.hashes"), F.col("next")).alias("near_next"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings linked where their cosine is 0.95 or more."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
