@@ -13,6 +13,7 @@ from tagtally.llm.mixing import mix_sources
 from tagtally.llm.near_duplicates import near_duplicates
 from tagtally.llm.packing import pack_sequences
 from tagtally.llm.quality import fit_quality, score_quality
+from tagtally.llm.repeated_passages import remove_repeats
 from tagtally.llm.sharding import shard_rows
 from tagtally.llm.tokens import token_counts
 from tagtally.tables import table_path
@@ -105,3 +106,16 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings linked where their cosine is 0.95 or more."""
     return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length("kept_bytes") + F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
+    return remove_repeats(docs).select(
+        "doc_id",
+        n_bytes.cast("long").alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
