@@ -12,6 +12,7 @@ from tagtally.llm.fingerprints import fingerprint, likeness, with_next
 from tagtally.llm.mixing import mix_sources
 from tagtally.llm.near_duplicates import near_duplicates
 from tagtally.llm.packing import pack_sequences
+from tagtally.llm.page_text import page_texts
 from tagtally.llm.quality import fit_quality, score_quality
 from tagtally.llm.repeated_passages import remove_repeats
 from tagtally.llm.sharding import shard_rows
@@ -119,3 +120,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return page_texts(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -326,30 +326,48 @@ def _merger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(repeated_in(runs))
 
 
-def _remover(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in text_slices(whole, "text"):
-            kept, spans = [], []
-            for text, starts, stops in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "stops"))):
-                data = (text or "").encode()
-                zeros = np.zeros(len(starts or ()), np.int64)
-                _, _, start, stop = merge_spans(zeros, zeros, np.array(starts or (), np.int64), np.array(stops or (), np.int64))
-                cuts = [0, *np.stack([start, stop], axis=1).reshape(-1).tolist(), len(data)]
-                kept.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
-                spans.append([{"start": a, "stop": b} for a, b in zip(start.tolist(), stop.tolist())])
-            names = [n for n in batch.schema.names if n not in ("text", "starts", "stops")]
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(kept, pa.binary()), pa.array(spans, kind)], [*names, "kept_bytes", "removed"])
-
-
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _to_characters(data: bytes, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans without the characters that they cut apart."""
+    inner = np.append((np.frombuffer(data, np.uint8) & 0xC0) == 0x80, False)
+    for _ in range(3):
+        start, stop = start + inner[start], stop - inner[stop]
+    some = start < stop
+    return start[some], stop[some]
+
+
+def _remover(whole_characters: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_slices(whole, "text"):
+                yield cut(batch)
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        kept, spans = [], []
+        for text, starts, stops in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "stops"))):
+            data = (text or "").encode()
+            zeros = np.zeros(len(starts or ()), np.int64)
+            _, _, start, stop = merge_spans(zeros, zeros, np.array(starts or (), np.int64), np.array(stops or (), np.int64))
+            if whole_characters:
+                start, stop = _to_characters(data, start, stop)
+            cuts = [0, *np.stack([start, stop], axis=1).reshape(-1).tolist(), len(data)]
+            kept.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
+            spans.append([{"start": a, "stop": b} for a, b in zip(start.tolist(), stop.tolist())])
+        names = [n for n in batch.schema.names if n not in ("text", "starts", "stops")]
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+        return pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(kept, pa.binary()), pa.array(spans, kind)], [*names, "kept_bytes", "removed"])
+
+    return remove
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """Cut passages of ``LENGTH`` bytes or more that occur earlier.
 
     Texts are UTF-8 bytes, earlier means a smaller id or an earlier start in
     the same text, and repeats are judged on the texts as given. Returns the
     columns of ``docs`` but for its text, with ``kept_bytes`` (what is left)
     and ``removed`` (its cut spans, as bytes from ``start`` to ``stop``); these two
-    replace columns of the same name.
+    replace columns of the same name. With ``whole_characters``, a character
+    of which only a part would go is kept, so that the rest is valid UTF-8.
 
     * A null text is an empty one, and nothing is cut from it.
     * Rows without an id come first, as if they had the smallest.
@@ -371,4 +389,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     joined = rows.join(cut, (F.col("id") == F.col("repeat_id")) & (F.col("tie") == F.col("repeat_tie")), "left").select("row", "text", "starts", "stops")
     empty = {"kept_bytes": F.lit(None).cast("binary"), "removed": F.lit(None).cast("array<struct<start:bigint,stop:bigint>>")}
     schema = joined.select("row").withColumns(empty).schema
-    return joined.mapInArrow(_remover, schema).select("row.*", "kept_bytes", "removed")
+    return joined.mapInArrow(_remover(whole_characters), schema).select("row.*", "kept_bytes", "removed")
