@@ -18,7 +18,7 @@ from tagtally.functions.text import java_trim, utf16_length
 from tagtally.operators import cooccurrence, countries, days, hashtags, lengths, models, quality
 from tagtally.operators import tweets as tw
 from tagtally.plans import jobs
-from tagtally.session import new_run_dir
+from tagtally.session import ensure_checkpoint_dir, new_run_dir
 from tagtally.sources import lookups as lk
 from tagtally.sources.tag_counts import parse_tag_count_lines
 from tagtally.streaming import feed
@@ -344,7 +344,7 @@ def _labelled_line_tags(spark: SparkSession, tables_dir: str, tweets: DataFrame,
     # Totals per tag keep the per-line aggregate in this branch too (a plain
     # distinct would be planned straight from the occurrences again).
     tags = per_line.groupBy("hashtag").agg(F.sum("k").alias("_n")).where(F.col("_n") > 0)
-    labels = countries.label_countries(tags, _lookups(spark, tables_dir)).where(
+    labels = countries.label_countries(tags, _lookups(spark, tables_dir), distinct=True).where(
         F.col("country") != countries.NO_COUNTRY
     )
     return per_line.join(labels.select("hashtag", "country"), "hashtag")
@@ -438,8 +438,10 @@ def stratified_tweet_sample(spark: SparkSession, tables_dir: str, k: int = 100,
 
 def _popular_graph(spark: SparkSession, tables_dir: str, min_edge: int):
     occ = _occurrences(spark, tables_dir)
-    popular = hashtags.popular_hashtags(hashtags.hashtag_counts(occ.select("hashtag"))).select("hashtag")
-    pairs = cooccurrence.pair_counts(occ.select("file", "line_no", "hashtag"), min_edge, keep=popular)
+    ensure_checkpoint_dir(spark)
+    # Checkpointed, since every round of a graph algorithm reads both again.
+    popular = hashtags.popular_hashtags(hashtags.hashtag_counts(occ.select("hashtag"))).select("hashtag").checkpoint()
+    pairs = cooccurrence.pair_counts(occ.select("file", "line_no", "hashtag"), min_edge, keep=popular).checkpoint()
     return popular, pairs
 
 
@@ -510,7 +512,7 @@ def hashtag_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashtag_country_labels(spark: SparkSession, tables_dir: str, min_count: int = 50) -> DataFrame:
     """Popular hashtags with their probable nation, computed without writing."""
     popular = popular_hashtags(spark, tables_dir, min_count)
-    return countries.label_countries(popular, _lookups(spark, tables_dir)).select(
+    return countries.label_countries(popular, _lookups(spark, tables_dir), distinct=True).select(
         "hashtag", "country", "n"
     )
 
@@ -632,7 +634,7 @@ def country_label_propagation(spark: SparkSession, tables_dir: str, min_edge: in
     """Nations spread from lookup-labelled popular hashtags to unlabelled ones
     over the co-occurrence graph (edges: tags sharing ``min_edge`` lines)."""
     popular, pairs = _popular_graph(spark, tables_dir, min_edge)
-    labelled = countries.label_countries(popular, _lookups(spark, tables_dir))
+    labelled = countries.label_countries(popular, _lookups(spark, tables_dir), distinct=True)
     nodes = labelled.select(F.col("hashtag").alias("node"), F.col("country").alias("label"))
     spread = cooccurrence.propagate_labels(nodes, cooccurrence.undirected(pairs, weight="tweets"))
     return spread.select(

@@ -1,35 +1 @@
-"""Column expressions shared by the operators.
-
-All of them are built-in Spark functions, so they stay inside whole-stage
-code generation and never leave the JVM.
-"""
-
-from tagtally.functions.hashtags import (
-    HASHTAG_PATTERN,
-    hashtag_matches,
-    hashtag_from_match,
-    spelling_from_match,
-)
-from tagtally.functions.text import (
-    java_trim,
-    length_band,
-    semicolon_fields,
-    tab_fields,
-    utf16_length,
-)
-from tagtally.functions.time import day_label, epoch_day, epoch_hour_start
-
-__all__ = [
-    "HASHTAG_PATTERN",
-    "day_label",
-    "epoch_day",
-    "epoch_hour_start",
-    "hashtag_from_match",
-    "hashtag_matches",
-    "java_trim",
-    "length_band",
-    "semicolon_fields",
-    "spelling_from_match",
-    "tab_fields",
-    "utf16_length",
-]
+"""Column expressions: text fields, lengths, hashtags and days."""

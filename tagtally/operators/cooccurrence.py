@@ -12,6 +12,8 @@ so lineage stays short and a lost executor recomputes one round, not all.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,25 +90,25 @@ def undirected(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b", weight:
     return fwd.unionByName(back)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: component = smallest node (by bytes) reachable.
 
     Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes. ``nodes`` has a
-    column ``node``; ``edges`` has ``src`` and ``dst`` in both directions.
+    among itself and its neighbours, then that label's own label, so that
+    long chains shorten quickly. This ends when no label changes. ``nodes``
+    has a column ``node``; ``edges`` has ``src`` and ``dst`` in both directions.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
     adjacency = edges.select("src", "dst").checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offered = adjacency.join(labels, adjacency.src == labels.node).select(
             F.col("dst").alias("node"), "component"
         )
-        updated = _materialise(
-            labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")),
-            round_no,
-        )
+        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("low"))
+        ahead = labels.select(F.col("node").alias("low"), "component")
+        updated = _materialise(lowest.join(ahead, "low").select("node", "component"), round_no)
         changed = (
             updated.alias("u")
             .join(labels.alias("l"), "node")
@@ -117,7 +119,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = updated
         if done:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def pagerank(
@@ -125,7 +126,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-5,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """``(node, rank)``: stationary PageRank of a weighted directed graph.
 
@@ -162,7 +162,7 @@ def pagerank(
         "node", "_has_out", (F.col("_seed") / start.agg(F.sum("_seed")).scalar()).alias("rank")
     ).checkpoint()
     held = [ranks]
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         current = _pagerank_round(ranks, share, damping, n)
         # Each round reads the previous one twice (join and dangling mass),
         # so lineage is cut at the end of every block to keep plans small.
@@ -209,14 +209,15 @@ def _materialise(df: DataFrame, round_no: int) -> DataFrame:
     return df.cache()
 
 
-def propagate_labels(nodes: DataFrame, edges: DataFrame, none: str = "none", max_rounds: int = 100) -> DataFrame:
+def propagate_labels(nodes: DataFrame, edges: DataFrame, none: str = "none") -> DataFrame:
     """Spread labels from labelled nodes to unlabelled ones.
 
     ``nodes`` are ``(node, label)`` with ``none`` for unlabelled nodes;
     ``edges`` are ``(src, dst, w)`` in both directions. Seed labels never
-    change. Each round every unlabelled node takes the label with the
+    change. Each round every node still unlabelled takes the label with the
     largest summed edge weight among its labelled neighbours (ties: the
-    smallest label by bytes); rounds repeat until no label changes.
+    smallest label by bytes) and keeps it, so that labels spread outwards
+    from the seeds and the rounds end when none is added.
     Returns ``(node, label, source, round)`` where ``source`` is 'seed',
     'spread' or 'none' and ``round`` the round that set the final label.
     """
@@ -231,7 +232,7 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, none: str = "none", max
     weights = edges.select("src", "dst", "w").checkpoint()
     current = seeds
     held = current
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offers = (
             weights.join(current.where(F.col("label") != F.lit(none)).select(F.col("node").alias("src"), "label"), "src")
             .groupBy("dst", "label")
@@ -241,7 +242,7 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, none: str = "none", max
         )
         proposed = current.join(offers, "node", "left").select(
             "node",
-            F.when(F.col("_seed"), F.col("label"))
+            F.when(F.col("label") != F.lit(none), F.col("label"))
             .otherwise(F.coalesce(F.col("_best.label"), F.col("label")))
             .alias("label"),
             "_seed",

@@ -109,6 +109,7 @@ def match_aliases(
     tag_col: str = "hashtag",
     needle_len: int = NEEDLE_LENGTH,
     broadcast: bool | str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``alias_country``: the best alias whose needle occurs in the tag.
 
@@ -118,6 +119,9 @@ def match_aliases(
     joined back to every input row by the trimmed tag: usually a small
     table that adaptive execution broadcasts, so the input is not shuffled,
     and a shuffled join with skew splitting otherwise.
+
+    Rows known to be ``distinct`` are expanded themselves and folded again,
+    so that ``df`` is computed once and nothing is joined back.
     """
     needles = ranked_needles(lookups, needle_len)
     hits_side = _lookup_side(
@@ -128,6 +132,10 @@ def match_aliases(
         broadcast,
     )
     cols = df.columns
+    if distinct:
+        subs = df.select(*cols, F.explode_outer(_substrings(java_trim(F.col(tag_col)), needle_len)).alias("_sub"))
+        best = subs.join(hits_side, F.col("_sub") == F.col("_needle"), "left").groupBy(*cols).agg(F.min("_prio").alias("_prio"))
+        return best.join(names, "_prio", "left").select(*cols, "alias_country")
     rows = df.withColumn("_t", java_trim(F.col(tag_col)))
     tags = rows.select("_t").where(F.col("_t").isNotNull()).distinct()
     subs = tags.select("_t", F.explode(_substrings(F.col("_t"), needle_len)).alias("_sub"))
@@ -148,14 +156,16 @@ def label_countries(
     default: str = NO_COUNTRY,
     keep_matches: bool = False,
     broadcast: bool | str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``country``: the code match, else the best alias match, else ``default``.
 
     A code match wins over any alias, also an alias equal to the tag.
-    ``lookups`` are deduplicated lookup rows ``(lookup, key, country)``.
+    ``lookups`` are deduplicated lookup rows ``(lookup, key, country)``. Say
+    ``distinct`` if no two rows of ``df`` are equal; it is then computed once.
     """
     with_code = match_codes(df, lookups, tag_col, broadcast=broadcast)
-    labelled = match_aliases(with_code, lookups, tag_col, broadcast=broadcast)
+    labelled = match_aliases(with_code, lookups, tag_col, broadcast=broadcast, distinct=distinct)
     country = F.coalesce(F.col("code_country"), F.col("alias_country"), F.lit(default))
     out = labelled.withColumn("country", country)
     if not keep_matches:
@@ -170,7 +180,7 @@ def label_distinct_tags(occurrences: DataFrame, lookups: DataFrame, tag_col: str
     left out, so the result is usually small and joins back by broadcast.
     """
     tags = occurrences.select(tag_col).distinct()
-    return label_countries(tags, lookups, tag_col).where(F.col("country") != NO_COUNTRY)
+    return label_countries(tags, lookups, tag_col, distinct=True).where(F.col("country") != NO_COUNTRY)
 
 
 def alias_needle_conflicts(lookups: DataFrame, needle_len: int = NEEDLE_LENGTH) -> DataFrame:

@@ -28,15 +28,13 @@ from pyspark.sql import functions as F
 from tagtally.functions.hashtags import hashtag_from_match, hashtag_matches
 from tagtally.session import ensure_checkpoint_dir
 
-TERM_BUCKETS = 1 << 12
 _WORD_SPLIT = r"[^\p{L}\p{N}_]+"
 
 
-def text_terms(text: Column | str, min_len: int = 3) -> Column:
-    """Lower-cased words of at least ``min_len`` characters, plus the text's
-    hashtags as ``#TAG`` terms."""
+def text_terms(text: Column | str) -> Column:
+    """Lower-cased words of the text, plus its hashtags as ``#TAG`` terms."""
     t = F.col(text) if isinstance(text, str) else text
-    words = F.filter(F.split(F.lower(t), _WORD_SPLIT), lambda w: F.length(w) >= min_len)
+    words = F.filter(F.split(F.lower(t), _WORD_SPLIT), lambda w: w != "")
     tags = F.transform(hashtag_matches(t), lambda m: F.concat(F.lit("#"), hashtag_from_match(m, clean=True)))
     return F.concat(words, tags)
 
@@ -44,12 +42,12 @@ def text_terms(text: Column | str, min_len: int = 3) -> Column:
 # ---------------------------------------------------------------- forecast
 
 
-def forecast_daily_volume(daily: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
+def forecast_daily_volume(daily: DataFrame, horizon: int = 7) -> DataFrame:
     """Forecast ``horizon`` days after the last day of ``daily`` (day, n).
 
-    Fits ``log1p(n) ~ trend + weekday`` by least squares on the last
-    ``history_days`` calendar days (missing days are not filled: a day
-    without tweets has no row). Returns ``(day, n_forecast)``.
+    Fits ``log1p(n) ~ trend + weekday`` by least squares on all days; a day
+    counts half as much as one four weeks later. Missing days are not
+    filled: a day without tweets has no row. Returns ``(day, n_forecast)``.
     """
     spark = daily.sparkSession
     ensure_checkpoint_dir(spark)
@@ -58,9 +56,10 @@ def forecast_daily_volume(daily: DataFrame, horizon: int = 7, history_days: int
     daily = daily.select("day", "n").checkpoint()
     last = daily.agg(F.max("day")).scalar()
     day_no = F.unix_date("day")
-    recent = daily.where(F.col("day") > F.date_sub(last, history_days))
-    features = _forecast_features(recent.withColumn("label", F.log1p(F.col("n").cast("double"))), day_no)
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(features)
+    weight = F.pow(F.lit(0.5), F.date_diff(last, "day") / F.lit(28.0))
+    labelled = daily.withColumns({"label": F.log1p(F.col("n").cast("double")), "weight": weight})
+    features = _forecast_features(labelled, day_no)
+    model = LinearRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01).fit(features)
     future = (
         spark.range(1, horizon + 1)
         .select(F.date_add(last, F.col("id").cast("int")).alias("day"))
@@ -181,7 +180,7 @@ def topic_clusters(tweets: DataFrame, k: int = 8, top_terms: int = 10, seed: int
         StorageLevel.MEMORY_AND_DISK
     )
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=buckets)
-    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="tfidf")
     unit = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
     km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30)
     model = Pipeline(stages=[tf, idf, unit, km]).fit(docs)

@@ -61,7 +61,7 @@ def length_band_job(
     width: int = 5,
 ) -> DataFrame:
     """Tweets per length band, written as ``bucket<TAB>n`` in three sorted files."""
-    check_output_path(output, _paths(inputs))
+    check_output_path(spark, output, _paths(inputs))
     tweets = tw.parse_tweets(load_dump(spark, inputs, input_format))
     write_counts(lengths.length_histogram(tweets, width), output, "bucket", files=COUNT_FILES)
     written = read_counts(spark, output, "bucket")
@@ -82,7 +82,7 @@ def daily_volume_job(
     tz: str = "UTC",
 ) -> DataFrame:
     """Tweets with a valid epoch per calendar day, written as ``dd/MM/yyyy<TAB>n``."""
-    check_output_path(output, _paths(inputs))
+    check_output_path(spark, output, _paths(inputs))
     valid = tw.valid_epochs(tw.parse_tweets(load_dump(spark, inputs, input_format)))
     write_counts(days.daily_counts(valid, tz), output, "day_label", files=COUNT_FILES)
     written = read_counts(spark, output, "day_label")
@@ -98,7 +98,7 @@ def popular_hashtags_job(
     min_count: int = 50,
 ) -> DataFrame:
     """Hashtags used at least ``min_count`` times, written as ``hashtag<TAB>n``."""
-    check_output_path(output, _paths(inputs))
+    check_output_path(spark, output, _paths(inputs))
     popular = _popular(load_dump(spark, inputs, input_format), min_count)
     write_counts(popular, output, "hashtag", files=COUNT_FILES)
     return read_counts(spark, output, "hashtag")
@@ -150,7 +150,7 @@ def country_label_job(
     lookup or count input, or a malformed count, fails the job.
     """
     lookup_inputs = [p for p in (codes, aliases) if isinstance(p, str)]
-    check_output_path(output, _paths(count_inputs) + lookup_inputs)
+    check_output_path(spark, output, _paths(count_inputs) + lookup_inputs)
     code_lines, alias_lines = _load_lookups(spark, codes, aliases)
     n_lookup = lookup_row_count(code_lines, alias_lines).first()["n"]
     log.info("lookup lines: %d", n_lookup)
@@ -175,12 +175,12 @@ def hashtag_country_job(
 ) -> LabelResult:
     """Count, threshold and label popular hashtags in one plan; one sorted file."""
     lookup_inputs = [p for p in (codes, aliases) if isinstance(p, str)]
-    check_output_path(output, _paths(inputs) + lookup_inputs)
+    check_output_path(spark, output, _paths(inputs) + lookup_inputs)
     code_lines, alias_lines = _load_lookups(spark, codes, aliases)
     n_lookup = lookup_row_count(code_lines, alias_lines).first()["n"]
     lookups = dedupe_lookups(read_lookups(code_lines, alias_lines))
     popular = _popular(load_dump(spark, inputs, input_format), min_count)
-    write_labelled(countries.label_countries(popular, lookups, broadcast=_lookup_bound(n_lookup)), output)
+    write_labelled(countries.label_countries(popular, lookups, broadcast=_lookup_bound(n_lookup), distinct=True), output)
     return LabelResult(read_labelled(spark, output), n_lookup)
 
 
@@ -197,7 +197,7 @@ def dump_to_tweet_table(
     replaces exactly the day partitions it produces; ``output/quarantine``
     is replaced whole. Each input line lands in exactly one of the two.
     """
-    check_output_path(output, _paths(inputs))
+    check_output_path(spark, output, _paths(inputs))
     lines = load_dump(spark, inputs, input_format)
     good = tw.valid_epochs(tw.parse_tweets(lines))
     tweets = good.select(
@@ -219,9 +219,9 @@ def dump_to_tweet_table(
 
 
 def read_tweet_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        "file", "line_no", "epoch_ms", "tweet_id", "text", "device", "day"
-    )
+    """The typed tweet table; empty if no line of the dump was valid."""
+    columns = "file STRING, line_no BIGINT, epoch_ms BIGINT, tweet_id STRING, text STRING, device STRING, day DATE"
+    return spark.read.schema(columns).parquet(path)
 
 
 def merge_hashtag_totals(
@@ -236,15 +236,20 @@ def merge_hashtag_totals(
     Each dump date's counts form one partition of the shares table, written
     with dynamic partition overwrite: merging a date again replaces its
     share instead of adding to it. ``dump_dates`` limits the merge to those
-    dates (all dates of ``lines`` when None). Totals are summed from the
-    shares, never from themselves, so a rerun after a stop converges.
+    dates (all dates of ``lines`` when None). A row without a hashtag stands
+    for each merged date, so that the share of a date that has lost all its
+    hashtags is replaced, too. Totals are summed from the shares, never from
+    themselves, so a rerun after a stop converges.
     """
+    merged = lines.select("dump_date").distinct()
     if dump_dates is not None:
         lines = lines.where(F.col("dump_date").isin(list(dump_dates)))
+        merged = spark.createDataFrame([(d,) for d in dump_dates], "dump_date DATE").distinct()
     occ = hashtags.extract_hashtags(tw.parse_tweets(lines), keep=("dump_date",))
     shares = occ.groupBy("dump_date", "hashtag").agg(F.count(F.lit(1)).alias("n"))
     (
-        shares.hint("rebalance", "dump_date")
+        shares.unionByName(merged, allowMissingColumns=True)
+        .hint("rebalance", "dump_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dump_date")
@@ -252,6 +257,7 @@ def merge_hashtag_totals(
     )
     totals = (
         spark.read.parquet(f"{output}/shares")
+        .where("hashtag is not null")
         .groupBy("hashtag")
         .agg(
             F.sum("n").alias("n"),

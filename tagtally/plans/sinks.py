@@ -10,29 +10,30 @@ inputs, so a rerun can never delete what it reads.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _normalise(path: str) -> str:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        local = parsed.path if parsed.scheme == "file" else path
-        return "file://" + os.path.normpath(os.path.abspath(local))
-    return path.rstrip("/")
+def _qualified(spark: SparkSession, path: str) -> list[str]:
+    """What ``path`` stands for: patterns expanded, file system and all named."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in files.globStatus(hadoop) or []]
+    return [files.makeQualified(p).toString().rstrip("/") for p in [hadoop, *found]]
 
 
-def check_output_path(output: str, inputs: Iterable[str]) -> None:
-    """Raise if ``output`` equals, contains or lies inside any input path."""
-    out = _normalise(output)
+def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Raise if ``output`` equals, contains or lies inside any input path.
+
+    Inputs may be patterns, and paths may leave out the default file system.
+    """
+    out = _qualified(spark, output)[0]
     for path in inputs:
-        inp = _normalise(path)
-        if out == inp or inp.startswith(out + "/") or out.startswith(inp + "/"):
-            raise ValueError(f"output path {output!r} overlaps input path {path!r}")
+        for inp in _qualified(spark, path):
+            if out == inp or inp.startswith(out + "/") or out.startswith(inp + "/"):
+                raise ValueError(f"output path {output!r} overlaps input path {path!r}")
 
 
 def sort_by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -59,12 +60,11 @@ def write_counts(df: DataFrame, path: str, key: str, value: str = "n", files: in
 def write_labelled(df: DataFrame, path: str, key: str = "hashtag") -> None:
     """Write one file of ``hashtag<TAB>[country<TAB>n]`` lines in key order.
 
-    The sort is a parallel range sort; only the final, already ordered
-    partitions are concatenated into the single file.
+    One file has one writer, which also sorts the rows: one per labelled tag.
     """
     lines = (
-        df.orderBy(key)
-        .coalesce(1)
+        df.repartition(1)
+        .sortWithinPartitions(key)
         .select(F.format_string("%s\t[%s\t%d]", F.col(key), F.col("country"), F.col("n")).alias("value"))
     )
     lines.write.mode("overwrite").text(path)

@@ -1,23 +1 @@
-"""Readers that turn files or tables into the DataFrames the operators take."""
-
-from tagtally.sources.dump import read_dump_lines, read_dump_table
-from tagtally.sources.lookups import (
-    dedupe_lookups,
-    lookup_row_count,
-    parse_lookup_lines,
-    read_lookup_file,
-    read_lookups,
-)
-from tagtally.sources.tag_counts import parse_tag_count_lines, read_tag_count_files
-
-__all__ = [
-    "dedupe_lookups",
-    "lookup_row_count",
-    "parse_lookup_lines",
-    "parse_tag_count_lines",
-    "read_dump_lines",
-    "read_dump_table",
-    "read_lookup_file",
-    "read_lookups",
-    "read_tag_count_files",
-]
+"""Readers for dump lines, hashtag-count files and lookups."""

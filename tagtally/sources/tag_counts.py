@@ -32,7 +32,8 @@ def parse_tag_count_lines(lines: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("malformed hashtag count line: "), F.col("value"))),
     ).otherwise(as_int)
     keep = [c for c in lines.columns if c != "value"]
-    return lines.select(
+    # As a filter, the check also runs where no count is read.
+    return lines.where(checked.isNotNull()).select(
         *keep,
         F.get(fields, 0).alias("hashtag"),
         checked.cast("bigint").alias("n"),

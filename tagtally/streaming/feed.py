@@ -26,6 +26,7 @@ and stops; rerunning it resumes from the checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -180,7 +181,8 @@ def fold_partials(
     ``schema`` (DDL) gives the result columns, also for a stream that has not
     produced a batch yet. Once ``snapshot_every`` batches have accumulated
     past the latest snapshot, the folded state is written as a new snapshot
-    (``partials-snapshots/upto=N``); later reads combine that snapshot with
+    (``partials-snapshots/upto=N/attempt=...``); an attempt that was stopped is
+    never read, and later reads combine that snapshot with
     the batches after it only, so reading stays proportional to the state,
     not to the stream's history. Nothing is ever deleted.
     """
@@ -190,24 +192,28 @@ def fold_partials(
     except AnalysisException:
         return empty
     snapshots = f"{partials}-snapshots"
-    upto, base = -1, None
-    try:
-        taken = spark.read.parquet(snapshots)
-        upto = taken.agg(F.max("upto")).first()[0]
-        base = taken.where(F.col("upto") == upto).drop("upto")
-    except AnalysisException:
-        pass
+    upto, taken = max(_finished_snapshots(spark, snapshots), default=(-1, None))
+    base = spark.read.parquet(taken) if taken else None
     recent = parts.where(F.col("batch_id") > upto).drop("batch_id")
     rows = recent if base is None else base.unionByName(recent)
     aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
     folded = rows.groupBy(*keys).agg(*aggs).select(*empty.columns)
     newest = parts.agg(F.max("batch_id")).first()[0]
     if newest is not None and newest - upto >= snapshot_every:
-        folded.write.mode("errorifexists").parquet(f"{snapshots}/upto={newest}")
-        return spark.read.parquet(f"{snapshots}/upto={newest}").select(*empty.columns)
+        attempt = f"{snapshots}/upto={newest}/attempt={uuid.uuid4().hex}"
+        folded.write.parquet(attempt)
+        return spark.read.parquet(attempt).select(*empty.columns)
     return folded
 
 
+def _finished_snapshots(spark: SparkSession, snapshots: str) -> list[tuple[int, str]]:
+    """Last batch and folder of each snapshot that was written to its end."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshots}/upto=*/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [status.getPath().getParent() for status in found]
+    return [(int(f.getParent().getName().removeprefix("upto=")), f.toString()) for f in folders]
+
+
 def _run_on_first_arrivals(
     spark: SparkSession,
     feed_path: str,

@@ -56,3 +56,18 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     for name, i in index.items():
         assert abs(got[name] - r[i]) <= 1e-3 * r[i]
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_labels_spread_once_and_keep(spark):
+    # Two unlabelled neighbours, each with a seed of its own, don't swap labels for ever.
+    nodes = spark.createDataFrame([("S", "X"), ("T", "Y"), ("U", "none"), ("V", "none")], "node string, label string")
+    links = spark.createDataFrame([("S", "U", 1), ("T", "V", 1), ("U", "V", 10)], "a string, b string, w int")
+    got = cooccurrence.propagate_labels(nodes, cooccurrence.undirected(links, "a", "b", "w"))
+    assert {r.node: r.label for r in got.collect()} == {"S": "X", "T": "Y", "U": "X", "V": "Y"}
+
+
+def test_components_of_a_long_chain(spark):
+    nodes = spark.range(300).selectExpr("format_string('%03d', id) node")
+    links = spark.range(299).selectExpr("format_string('%03d', id) a", "format_string('%03d', id + 1) b")
+    got = cooccurrence.connected_components(nodes, cooccurrence.undirected(links, "a", "b"))
+    assert {r.component for r in got.collect()} == {"000"}

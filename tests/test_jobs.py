@@ -1,7 +1,10 @@
 """Jobs: written files, round trips, reruns and refusals."""
 
+import datetime as dt
 import glob
 import os
+import subprocess
+import sys
 
 import pytest
 
@@ -73,7 +76,39 @@ def test_output_overlapping_input_is_refused(spark, dump, tmp_path):
     with pytest.raises(ValueError):
         jobs.length_band_job(spark, dump, str(tmp_path))
     with pytest.raises(ValueError):
-        check_output_path(dump[0], dump)
+        check_output_path(spark, dump[0], dump)
+
+
+def test_output_matching_an_input_pattern_is_refused(spark, tmp_path):
+    (tmp_path / "dump1").mkdir()
+    with pytest.raises(ValueError):
+        check_output_path(spark, str(tmp_path / "dump1"), [str(tmp_path / "dump*")])
+    with pytest.raises(ValueError):
+        check_output_path(spark, str(tmp_path), [f"file:{tmp_path}/dump1"])
+    check_output_path(spark, str(tmp_path / "out"), [str(tmp_path / "dump*")])
+
+
+def test_merging_a_date_again_drops_hashtags_it_lost(spark, tmp_path):
+    day = dt.date(2030, 8, 6)
+    schema = "dump_date DATE, file STRING, line_no BIGINT, value STRING"
+    before = spark.createDataFrame([(day, "f", 1, "1;2;#gone;app")], schema)
+    after = spark.createDataFrame([(day, "f", 1, "1;2;none;app")], schema)
+    assert jobs.merge_hashtag_totals(spark, before, str(tmp_path / "t")).count() == 1
+    assert jobs.merge_hashtag_totals(spark, after, str(tmp_path / "t")).count() == 0
+
+
+def test_dump_without_a_valid_tweet_is_all_quarantine(spark, tmp_path):
+    (tmp_path / "in.txt").write_text("no tweet\n")
+    assert jobs.dump_to_tweet_table(spark, str(tmp_path / "in.txt"), str(tmp_path / "out")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 1
+
+
+def test_command_line_job_writes_the_same_files(spark, dump, tmp_path):
+    script = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tweet_jobs.py")
+    subprocess.run([sys.executable, script, "lengths", *dump, str(tmp_path / "cli")], check=True, timeout=120)
+    jobs.length_band_job(spark, dump, str(tmp_path / "own"))
+    read = lambda folder: sorted(r.value for r in spark.read.text(str(tmp_path / folder)).collect())
+    assert read("cli") == read("own")
 
 
 def test_country_label_job_files(spark, tmp_path):
