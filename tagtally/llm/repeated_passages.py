@@ -162,12 +162,13 @@ def _run(held: list, parts: int) -> Iterator[pa.RecordBatch]:
             )
         )
         rows.append((number, (len(own), packed)))
+    codec = pa.Codec("zstd", compression_level=6)
     yield pa.RecordBatch.from_arrays(
         [
             pa.array([p for p, _ in rows], pa.int32()),
             pa.array([n for _, (n, _) in rows], pa.int32()),
             pa.array([len(b) for _, (_, b) in rows], pa.int64()),
-            pa.array([pa.compress(b, "zstd", asbytes=True) for _, (_, b) in rows], pa.binary()),
+            pa.array([codec.compress(b, asbytes=True) for _, (_, b) in rows], pa.binary()),
         ],
         ["part", "n", "size", "packed"],
     )
