@@ -47,26 +47,29 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """Fingerprint of a text column: ``hashes``, their ``positions`` and ``code``.
+    """Fingerprint of a text column: ``hashes`` and their ``positions``.
 
-    ``code`` is the hashes in hexadecimal. Equal texts have equal
-    fingerprints. A null text counts as empty.
+    Equal texts have equal fingerprints. A null text counts as empty.
     """
 
-    @F.pandas_udf("hashes array<int>, positions array<int>, code string")
+    @F.pandas_udf("hashes array<int>, positions array<int>")
     def fingerprints(texts: pd.Series) -> pd.DataFrame:
         found = [winnow(text or "") for text in texts]
         return pd.DataFrame(
             {
                 "hashes": [h.view(np.int32) for h, _ in found],
                 "positions": [p for _, p in found],
-                "code": [h.astype(">u4").tobytes().hex() for h, _ in found],
             }
         )
 
     return fingerprints(text)
 
 
+def code(hashes: Column) -> Column:
+    """Hashes as one hexadecimal string, eight digits each."""
+    return F.array_join(F.transform(hashes, lambda h: F.right(F.concat(F.lit("0000000"), F.hex(h)), F.lit(8))), "")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of two fingerprints' hashes that both have; 1 if both are empty."""
     either = F.size(F.array_union(a, b))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.llm.embedding_duplicates import near_duplicate_vectors
-from tagtally.llm.fingerprints import fingerprint, likeness, with_next
+from tagtally.llm.fingerprints import code, fingerprint, likeness, with_next
 from tagtally.llm.mixing import mix_sources
 from tagtally.llm.near_duplicates import near_duplicates
 from tagtally.llm.packing import pack_sequences
@@ -83,24 +83,24 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     document's, going down in ``doc_id`` and round from the last to the first.
     """
     docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows, in_order = with_next(docs, "doc_id", "text")
+    rows, in_order = with_next(docs.withColumn("own", fingerprint("text")["hashes"]), "doc_id", "text", "own")
     n_chars, third = F.length("text"), F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.expr("left(text, length(text) - third)"), F.expr("left(next_text, third)"))
     printed = (
-        rows.withColumns({"third": third, "next_text": F.lead("text").over(in_order)})
+        rows.withColumns({"third": third, "next_text": F.lead("text").over(in_order), "next": F.lead("own").over(in_order)})
+        .where("not follows")
         .withColumn("edited", F.coalesce(edited, F.lit("")))
         .select("*", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-        .withColumns({"own": fingerprint("text"), "other": fingerprint("edited")})
-        .withColumn("next", F.lead("own.hashes").over(in_order))
+        .withColumn("other", fingerprint("edited")["hashes"])
     )
-    return printed.where("not follows").select(
+    return printed.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        F.col("own.code").alias("fingerprint"),
-        F.col("other.code").alias("edited_fingerprint"),
-        likeness(F.col("own.hashes"), F.col("other.hashes")).alias("near_edited"),
-        likeness(F.col("own.hashes"), F.col("next")).alias("near_next"),
+        code(F.col("own")).alias("fingerprint"),
+        code(F.col("other")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("other")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtally.llm import repeated_passages
 from tagtally.llm.embedding_duplicates import near_duplicate_vectors
-from tagtally.llm.fingerprints import GRAM, WINDOW, fingerprint, winnow, with_next
+from tagtally.llm.fingerprints import GRAM, WINDOW, code, fingerprint, winnow, with_next
 from tagtally.llm.mixing import mix_sources
 from tagtally.llm.near_duplicates import near_duplicates, signatures
 from tagtally.llm.packing import Limits, pack_block, pack_sequences
@@ -149,7 +149,7 @@ def test_equal_texts_and_shared_runs_share_fingerprints(docs, texts):
     base = texts[60]
     ours, theirs = (set(winnow(t)[0].tolist()) for t in (f"xyz {base}", f"{base[: GRAM + WINDOW - 1]} other"))
     assert ours & theirs
-    codes = docs.select("text", fingerprint("text")["code"].alias("code")).where("text is not null").distinct()
+    codes = docs.select("text", code(fingerprint("text")["hashes"]).alias("code")).where("text is not null").distinct()
     assert codes.count() == codes.select("text").distinct().count()
     hashes, positions = winnow(base)
     assert len(hashes) == len(positions) and max(positions) <= len(base) - GRAM
