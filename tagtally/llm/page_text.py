@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 # so many other pages, and the share of them that has the same text.
 GROUP_PAGES = 32
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.9
+# Hosts with more than this share of all pages are spread over many tasks. There
+# can't be more of them than its inverse, so that their list is small.
+LARGE_HOST = 1 / 10_000
 
 # Elements that hold no article text, and words that say so in class, id or role.
 OTHER_ELEMENTS = frozenset("head title script style noscript template nav header footer aside form button select textarea dialog iframe object svg math canvas audio video menu".split())
@@ -184,7 +187,7 @@ def _extractor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("peers", "id", "url", "html"))):
-            if rows and row[0] != rows[-1][0]:
+            if rows and (row[0] != rows[-1][0] or len(rows) == 2 * GROUP_PAGES):
                 yield extract(rows)
                 rows = []
             rows.append(row)
@@ -195,8 +198,8 @@ def _extractor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: ``id_col``, ``url_col`` and ``text``.
 
-    Pages of a host are dealt into groups of about ``GROUP_PAGES``, and each
-    group is aligned on its own, so that no task holds a whole host. Groups
+    Pages of a host are aligned in groups of about ``GROUP_PAGES``, and each
+    group has a template of its own, so that no task holds a whole host. Groups
     with too few different pages have no template; their slots are told by
     their names alone.
 
@@ -207,8 +210,9 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col).cast("string"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"), host.alias("host"))
-    groups = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
-    peers = F.xxhash64("host", F.pmod(F.xxhash64("id", "url"), F.col("groups")))
-    dealt = rows.join(groups, "host").select(peers.alias("peers"), "id", "url", "html")
+    most = max(GROUP_PAGES, int(rows.count() * LARGE_HOST))
+    large = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")).where(F.col("groups") * GROUP_PAGES > most)
+    peers = F.xxhash64("host", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
+    dealt = rows.join(F.broadcast(large), "host", "left").select(peers.alias("peers"), "id", "url", "html")
     texts = dealt.repartition("peers").sortWithinPartitions("peers", "id", "url").mapInArrow(_extractor, "id long, url string, text string")
     return texts.withColumnsRenamed({"id": id_col, "url": url_col})
