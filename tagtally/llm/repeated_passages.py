@@ -30,6 +30,8 @@ LENGTH, GRAM = 100, 16
 REACH = LENGTH - GRAM
 # Bytes of text whose suffixes a task sorts into one run.
 RUN_BYTES = 16_000_000
+# Bytes whose anchors are found at once; this takes about 80 times their memory.
+SLICE_BYTES = 1_000_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BACK = np.uint64(pow(_FACTOR, -1, 2**64))
 _LOW = np.uint64((1 << 32) - 1)
@@ -105,7 +107,7 @@ def _sorter(parts: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Reco
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for whole in batches:
-            for batch in text_slices(whole, "text"):
+            for batch in text_slices(whole, "text", SLICE_BYTES):
                 texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
                 ends = np.cumsum([len(t) for t in texts])
                 data = np.frombuffer(b"".join(texts), np.uint8)

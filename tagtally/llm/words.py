@@ -55,13 +55,13 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(scramble(rolled))
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch, each with about ``SLICE_BYTES`` of text."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch, each with about ``size`` bytes of text."""
     sizes = batch.column(column).cast(pa.large_binary())
     ends = np.cumsum(np.nan_to_num(np.array(pc.binary_length(sizes).to_numpy(zero_copy_only=False), dtype=float)))
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0.0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
         yield batch.slice(start, stop - start)
         start = stop
