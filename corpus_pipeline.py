@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagtally.llm.mixing import mix_sources
 from tagtally.llm.near_duplicates import near_duplicates
 from tagtally.llm.packing import pack_sequences
-from tagtally.llm.quality import fit_quality, score_quality
+from tagtally.llm.quality import fit_quality, label_sample, score_quality
 from tagtally.llm.repeated_passages import remove_repeats
 from tagtally.session import new_run_dir
 from tagtally.tables import table_path
@@ -24,8 +24,9 @@ LEAST_QUALITY = 0.3
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
-    weights = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).where("quality is not null")
+    known = label_sample(docs.select("doc_id", "text"), labels.select("doc_id", F.col("quality").alias("label")))
+    weights = fit_quality(known)
     return score_quality(docs, weights).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 

@@ -66,6 +66,16 @@ def _fitter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([ftrl(examples).tobytes()])], ["weights"])
 
 
+def label_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_examples: int = 8_000) -> DataFrame:
+    """``docs`` joined with at most ``max_examples`` rows of ``labels``.
+
+    Labels are chosen by a hash of their id before texts are looked up, so
+    that texts stay where they are and the few labels go to them.
+    """
+    chosen = labels.orderBy(F.xxhash64(id_col), id_col).limit(max_examples)
+    return docs.join(F.broadcast(chosen), id_col)
+
+
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label", max_examples: int = 8_000) -> np.ndarray:
     """Weights learnt from (text, 0 or 1) rows; without rows, all zero.
 

@@ -13,7 +13,7 @@ from tagtally.llm.mixing import mix_sources
 from tagtally.llm.near_duplicates import near_duplicates
 from tagtally.llm.packing import pack_sequences
 from tagtally.llm.page_text import page_texts
-from tagtally.llm.quality import fit_quality, score_quality
+from tagtally.llm.quality import fit_quality, label_sample, score_quality
 from tagtally.llm.repeated_passages import remove_repeats
 from tagtally.llm.sharding import shard_rows
 from tagtally.llm.tokens import token_counts
@@ -71,8 +71,9 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each document, learnt from four fifths of the labelled ones."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    learnt = docs.join(labels.where(~held_out), "doc_id").select("text", F.col("quality").alias("label"))
-    scored = score_quality(docs.select("doc_id", "text"), fit_quality(learnt))
+    learnt = labels.where(~held_out & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
+    texts = docs.select("doc_id", "text")
+    scored = score_quality(texts, fit_quality(label_sample(texts, learnt)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
