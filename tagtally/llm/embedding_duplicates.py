@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.llm.components import UnionFind, connected_components
+from tagtally.llm.words import lean
 from tagtally.session import ensure_checkpoint_dir
 
 SUBSPACES, CODEWORDS = 8, 64
@@ -215,13 +216,13 @@ def near_duplicate_vectors(
     shared = spark.sparkContext.broadcast(tuple(fit_index(_unit(sample), firsts.count() // LIST_VECTORS)))
 
     vectors = firsts.select("id", "copies", "vector")
-    sizes = vectors.mapInArrow(_namer(shared), "list int").groupBy("list").count().collect()
+    sizes = vectors.mapInArrow(lean(_namer(shared)), "list int").groupBy("list").count().collect()
     blocks = {r["list"]: -(-r["count"] // BLOCK_VECTORS) for r in sizes}
-    visits = vectors.mapInArrow(_visitor(shared, blocks, similarity), "id long, copies long, vector array<double>, list int, block int, home boolean, stored boolean")
+    visits = vectors.mapInArrow(lean(_visitor(shared, blocks, similarity)), "id long, copies long, vector array<double>, list int, block int, home boolean, stored boolean")
     found = (
         visits.repartition("list", "block")
         .sortWithinPartitions("list", "block", F.desc("stored"))
-        .mapInArrow(_comparer(shared, similarity), "a long, links long, b long")
+        .mapInArrow(lean(_comparer(shared, similarity)), "a long, links long, b long")
         .checkpoint()
     )
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.llm.components import UnionFind, connected_components
-from tagtally.llm.words import WordHashes, scramble, shingle_set, text_slices
+from tagtally.llm.words import WordHashes, lean, scramble, shingle_set, text_slices
 from tagtally.session import ensure_checkpoint_dir
 
 # With 36 bands of 7 values, sets of similarity 0.80 miss every band once in
@@ -196,7 +196,7 @@ def near_duplicates(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketched = texts.mapInArrow(_sketcher(shingle_words), "id long, n_shingles long, digest long, bands array<long>").checkpoint()
+    sketched = texts.mapInArrow(lean(_sketcher(shingle_words)), "id long, n_shingles long, digest long, bands array<long>").checkpoint()
 
     named = sketched.where("id is not null and n_shingles > 0")
     classes = named.groupBy("digest", "n_shingles").agg(F.min("id").alias("first"))
@@ -209,7 +209,7 @@ def near_duplicates(
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("group"), "blocks")
-    sets = texts.join(members, "id").mapInArrow(_set_reader(shingle_words), "id long, group long, blocks int, shingles binary")
+    sets = texts.join(members, "id").mapInArrow(lean(_set_reader(shingle_words)), "id long, group long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = (
@@ -219,7 +219,7 @@ def near_duplicates(
         .repartition("task")
         .sortWithinPartitions("task")
     )
-    links = tasks.mapInArrow(_comparer(percent), "a long, b long")
+    links = tasks.mapInArrow(lean(_comparer(percent)), "a long, b long")
     components = connected_components(links)
     component = F.coalesce("component", "first", "id")
     return (

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.llm.tokens import worker_encoder
-from tagtally.llm.words import text_slices
+from tagtally.llm.words import lean, text_slices
 
 # Examples and tokens that a task packs together.
 BLOCK_EXAMPLES = 1024
@@ -153,4 +153,4 @@ def pack_sequences(
     prompt = F.col(prompt_col) if prompt_col else F.lit("")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), prompt.cast("string").alias("prompt"), F.col(text_col).cast("string").alias("text"))
     schema = "id long, start long, length long, ids binary, doc_tokens long, loss_tokens long, sequence_id long, offset long"
-    return rows.mapInArrow(_packer(tokenizer, end_id, limits), schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(lean(_packer(tokenizer, end_id, limits)), schema).withColumnRenamed("id", id_col)

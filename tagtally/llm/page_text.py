@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtally.llm.words import lean
+
 # Pages aligned with each other, and what makes text part of their template:
 # so many other pages, and the share of them that has the same text.
 GROUP_PAGES = 32
@@ -214,5 +216,5 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     large = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")).where(F.col("groups") * GROUP_PAGES > most)
     peers = F.xxhash64("host", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
     dealt = rows.join(F.broadcast(large), "host", "left").select(peers.alias("peers"), "id", "url", "html")
-    texts = dealt.repartition("peers").sortWithinPartitions("peers", "id", "url").mapInArrow(_extractor, "id long, url string, text string")
+    texts = dealt.repartition("peers").sortWithinPartitions("peers", "id", "url").mapInArrow(lean(_extractor), "id long, url string, text string")
     return texts.withColumnsRenamed({"id": id_col, "url": url_col})

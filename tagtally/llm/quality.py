@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.llm.words import WordHashes, scramble, text_slices
+from tagtally.llm.words import WordHashes, lean, scramble, text_slices
 
 WEIGHT_BITS = 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -29,7 +29,7 @@ def ngram_slots(words: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], scramble(words) >> shift, pairs >> shift]).astype(np.int64)
 
 
-def ftrl(examples: list[tuple[np.ndarray, int]], passes: int = 4, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.05, l2: float = 0.5) -> np.ndarray:
+def ftrl(examples: Iterable[tuple[np.ndarray, int]], passes: int = 4, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.05, l2: float = 0.5) -> np.ndarray:
     """Weights after ``passes`` over (slots, label) examples in their order."""
     z = np.zeros(1 << WEIGHT_BITS)
     n = np.zeros(1 << WEIGHT_BITS)
@@ -58,11 +58,11 @@ def _chance(x: np.ndarray | float) -> np.ndarray:
 
 def _fitter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    examples = [
+    examples = (
         (ngram_slots(hashes.of((text or "").encode())), label)
         for batch in batches
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist())
-    ]
+    )
     yield pa.RecordBatch.from_arrays([pa.array([ftrl(examples).tobytes()])], ["weights"])
 
 
@@ -90,7 +90,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "l
         .orderBy(F.xxhash64("text"), "label")
         .limit(max_examples)
     )
-    found = sample.coalesce(1).mapInArrow(_fitter, "weights binary").collect()
+    found = sample.coalesce(1).mapInArrow(lean(_fitter), "weights binary").collect()
     return np.frombuffer(found[0].weights, np.float32) if found else np.zeros(1 << WEIGHT_BITS, np.float32)
 
 
@@ -116,4 +116,4 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     rows = docs.drop("score")
     schema = rows.schema.add("score", "double")
-    return rows.withColumn("quality_text", F.col(text_col).cast("string")).mapInArrow(_scorer(lambda: shared.value), schema)
+    return rows.withColumn("quality_text", F.col(text_col).cast("string")).mapInArrow(lean(_scorer(lambda: shared.value)), schema)

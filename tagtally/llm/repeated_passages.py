@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.llm.words import scramble, text_slices
+from tagtally.llm.words import lean, scramble, text_slices
 
 LENGTH, GRAM = 100, 16
 REACH = LENGTH - GRAM
@@ -382,14 +382,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(place.alias("id"), F.hash(text).alias("tie"), text.alias("text"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = texts.mapInArrow(_sorter(4 * tasks), "part int, n int, size long, packed binary")
+    runs = texts.mapInArrow(lean(_sorter(4 * tasks)), "part int, n int, size long, packed binary")
     # Spans found inside a run belong to no part and can go anywhere.
     target = F.when(F.col("part") < 0, -F.abs(F.xxhash64("packed") % 1_000_003) - 1).otherwise(F.col("part").cast("long"))
-    spans = runs.repartition(tasks, target).sortWithinPartitions("part").mapInArrow(_merger, _SPANS)
+    spans = runs.repartition(tasks, target).sortWithinPartitions("part").mapInArrow(lean(_merger), _SPANS)
     cut = spans.groupBy("id", "tie").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).select(F.col("id").alias("repeat_id"), F.col("tie").alias("repeat_tie"), F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
     others = [docs[c] for c in docs.columns if c not in (text_col, "kept_bytes", "removed")]
     rows = docs.select(F.struct(*others).alias("row"), place.alias("id"), F.hash(text).alias("tie"), text.alias("text"))
     joined = rows.join(cut, (F.col("id") == F.col("repeat_id")) & (F.col("tie") == F.col("repeat_tie")), "left").select("row", "text", "starts", "stops")
     empty = {"kept_bytes": F.lit(None).cast("binary"), "removed": F.lit(None).cast("array<struct<start:bigint,stop:bigint>>")}
     schema = joined.select("row").withColumns(empty).schema
-    return joined.mapInArrow(_remover(whole_characters), schema).select("row.*", "kept_bytes", "removed")
+    return joined.mapInArrow(lean(_remover(whole_characters)), schema).select("row.*", "kept_bytes", "removed")

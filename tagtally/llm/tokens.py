@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.llm.words import text_slices
+from tagtally.llm.words import lean, text_slices
 
 # Words whose ids a worker keeps; rarer ones are encoded once per slice of text.
 REMEMBERED_WORDS = 600_000
@@ -145,4 +145,4 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
-    return rows.mapInArrow(_counter(tokenizer), "id long, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(lean(_counter(tokenizer)), "id long, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -10,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words a worker remembers before it starts afresh, and text handled at once.
-REMEMBERED_WORDS = 1_000_000
-SLICE_BYTES = 4_000_000
+REMEMBERED_WORDS = 250_000
+SLICE_BYTES = 2_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,3 +66,28 @@ def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) ->
         stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+
+
+def lean(step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``step`` for an Arrow function, giving freed memory back to the system.
+
+    Workers outlive their tasks and share an executor's memory with its JVM,
+    while allocators keep what was freed for themselves. It is given back
+    before each batch and after the last.
+    """
+
+    def trim() -> None:
+        pa.default_memory_pool().release_unused()
+        if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):  # only in glibc
+            libc.malloc_trim(0)
+
+    def trimmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trim()
+            yield batch
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(trimmed(batches))
+        trim()
+
+    return run
