@@ -608,18 +608,16 @@ def daily_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7
     return models.forecast_daily_volume(daily, horizon)
 
 
-def hashtag_country_classifier(spark: SparkSession, tables_dir: str, min_count: int = 10) -> DataFrame:
-    """Nation predicted for each hashtag used at least ``min_count`` times,
-    from its spelling and the hashtags used alongside it.
+def hashtag_country_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nation predicted for every hashtag from the words and hashtags around it.
 
     Trained on the lookup-labelled tags; ``split`` tells which tags were
     trained on, held out for the accuracy estimate, or had no lookup label.
     """
-    tweets = _tweets(spark, tables_dir)
-    occ = hashtags.extract_hashtags(tweets, keep=("file", "line_no"))
-    frequent = hashtags.popular_hashtags(hashtags.hashtag_counts(occ.select("hashtag")), min_count)
-    labels = countries.label_countries(frequent.select("hashtag"), _lookups(spark, tables_dir))
-    vectors = models.tag_term_vectors(occ, frequent)
+    ensure_checkpoint_dir(spark)
+    # Labels and features both need the tags; the dump is read once for both.
+    vectors = models.tag_context_vectors(_tweets(spark, tables_dir)).checkpoint()
+    labels = countries.label_countries(vectors.select("hashtag"), _lookups(spark, tables_dir), distinct=True)
     result, _ = models.hashtag_country_model(vectors, labels)
     return result
 

@@ -2,9 +2,9 @@
 
 * ``forecast_daily_volume``: next days' tweet volume from a log-linear model
   of the recent daily counts with a trend and a weekday effect.
-* ``hashtag_country_model``: predicts the nation a hashtag supports from its
-  spelling and the hashtags it is used with, learning from tags the
-  lookups label; reports held-out accuracy.
+* ``hashtag_country_model``: predicts the nation a hashtag supports from the
+  words and hashtags it is used with, learning from tags the lookups label;
+  reports held-out accuracy.
 * ``topic_clusters``: k-means over TF-IDF vectors of tweet words and
   hashtags, with each cluster's size and most frequent terms.
 
@@ -25,7 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtally.functions.hashtags import hashtag_from_match, hashtag_matches
+from tagtally.functions.hashtags import HASHTAG_PATTERN, hashtag_from_match, hashtag_matches
+from tagtally.operators.hashtags import hashtag_candidates, hashtags_in_text
 from tagtally.session import ensure_checkpoint_dir
 
 _WORD_SPLIT = r"[^\p{L}\p{N}_]+"
@@ -80,44 +81,33 @@ def _forecast_features(df: DataFrame, day_no: Column) -> DataFrame:
 # ---------------------------------------------------------------- hashtag nation model
 
 
-def tag_term_vectors(occurrences: DataFrame, tags: DataFrame, buckets: int = 1 << 10) -> DataFrame:
-    """``(hashtag, features)`` for each tag in ``tags``: hashed, log-scaled
-    counts of the character 3-grams of the tag itself and of the other
-    hashtags in the tweets carrying it.
+def tag_context_vectors(tweets: DataFrame, buckets: int = 1 << 12) -> DataFrame:
+    """``(hashtag, features)`` for each hashtag of ``tweets`` (column ``text``):
+    in how many tweets with the tag each word and each other hashtag stands.
 
-    Counts are aggregated per (tag, bucket) before any per-tag vector is
-    built, so a tag used in a third of all tweets still yields one bounded
-    vector.
+    The tag's own letters are no feature, since lookup labels follow from
+    them. Counts are hashed into ``buckets``, log-scaled and brought to unit
+    length. They are aggregated before any per-tag vector is built, so a tag
+    used in a third of all tweets still yields one bounded vector.
     """
-    line_tags = occurrences.select("file", "line_no", "hashtag").distinct()
-    mine = line_tags.join(tags.select("hashtag"), "hashtag", "left_semi")
-    neighbours = (
-        mine.alias("a")
-        .join(line_tags.alias("b"), ["file", "line_no"])
-        .where(F.col("a.hashtag") != F.col("b.hashtag"))
-        .select(F.col("a.hashtag").alias("hashtag"), F.concat(F.lit("#"), F.col("b.hashtag")).alias("term"))
+    words = F.split(F.lower(F.regexp_replace("text", HASHTAG_PATTERN, " ")), _WORD_SPLIT)
+    lines = hashtag_candidates(tweets).select(
+        F.array_distinct(hashtags_in_text("text")).alias("tags"),
+        F.array_remove(F.array_distinct(words), "").alias("words"),
     )
-    padded = F.concat(F.lit("^"), F.col("hashtag"), F.lit("$"))
-    grams = tags.select(
-        "hashtag",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(padded) - F.lit(2), F.lit(1))),
-                lambda i: F.concat(F.lit("g:"), F.substring(padded, i, 3)),
-            )
-        ).alias("term"),
-    )
-    terms = grams.unionByName(neighbours)
-    bucketed = terms.groupBy("hashtag", F.pmod(F.xxhash64("term"), F.lit(buckets)).alias("b")).agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    per_tag = bucketed.groupBy("hashtag").agg(
-        F.map_from_entries(F.collect_list(F.struct("b", F.log1p(F.col("c").cast("double"))))).alias("_m")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(buckets - 1)), lambda i: F.coalesce(F.col("_m")[i.cast("bigint")], F.lit(0.0))
+    tagged = lines.select(F.explode("tags").alias("hashtag"), "tags", "words")
+    others = F.transform(F.array_remove("tags", F.col("hashtag")), lambda t: F.concat(F.lit("#"), t))
+    around = F.concat(F.array_remove("words", F.lower("hashtag")), others)
+    counts = (
+        tagged.select("hashtag", F.explode_outer(around).alias("term"))
+        .groupBy("hashtag", F.pmod(F.xxhash64("term"), F.lit(buckets)).alias("bucket"))
+        .agg(F.count("term").alias("n"))
     )
-    return per_tag.select("hashtag", array_to_vector(dense).alias("features"))
+    # A bucket is listed once more each time its count doubles.
+    times = F.ceil(F.log2(F.col("n") + 1)).cast("int")
+    listed = counts.groupBy("hashtag").agg(F.flatten(F.collect_list(F.array_repeat("bucket", times))).alias("terms"))
+    sparse = HashingTF(inputCol="terms", outputCol="tf", numFeatures=2 * buckets).transform(listed)
+    return Normalizer(inputCol="tf", outputCol="features", p=2.0).transform(sparse).select("hashtag", "features")
 
 
 def hashtag_country_model(vectors: DataFrame, labels: DataFrame, test_share: float = 0.2, seed: int = 7):

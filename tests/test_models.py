@@ -46,7 +46,7 @@ def test_forecast_covers_the_next_week(spark, sf001):
 
 
 def test_classifier_splits_and_accuracy(spark, sf001):
-    result = catalog.hashtag_country_classifier(spark, sf001, min_count=5)
+    result = catalog.hashtag_country_classifier(spark, sf001)
     rows = result.collect()
     assert {r.split for r in rows} <= {"train", "test", "unlabelled"}
     assert all(r.predicted_country is not None for r in rows) or not any(r.split == "train" for r in rows)
@@ -57,6 +57,26 @@ def test_classifier_splits_and_accuracy(spark, sf001):
     assert sum(r.lookup_country == r.predicted_country for r in train) >= 0.5 * len(train)
 
 
+def test_classifier_learns_from_the_words_around_a_tag(spark):
+    # Made-up tweets: tags of one nation stand beside other words than those of the other.
+    nation = {f"T{i}": "Chile" if i % 5 < 3 else "Ghana" for i in range(100)}
+    words = {"Chile": ("vamos gol", "gol equipo"), "Ghana": ("match tonight", "great match")}
+    rows = [(f"{w} #{tag} {i % 7}",) for i, (tag, c) in enumerate(nation.items()) for w in words[c]]
+    vectors = models.tag_context_vectors(spark.createDataFrame(rows, "text string"))
+    labels = spark.createDataFrame(list(nation.items()), "hashtag string, country string")
+    result, accuracy = models.hashtag_country_model(vectors, labels)
+    held_out = [r.lookup_country for r in result.collect() if r.split == "test"]
+    assert accuracy > max(map(held_out.count, held_out)) / len(held_out)
+
+
+def test_own_letters_of_a_tag_are_no_feature(spark):
+    # Made-up tweets; the last tag stands alone.
+    rows = [("go team #BRA",), ("go team #ENGLAND england",), ("#ALONE",)]
+    found = {r.hashtag: r.features for r in models.tag_context_vectors(spark.createDataFrame(rows, "text string")).collect()}
+    assert found["BRA"] == found["ENGLAND"]
+    assert found["ALONE"].numNonzeros() == 0
+
+
 def test_topic_clusters_partition_the_tweets(spark, sf001):
     tweets = catalog._tweets(spark, sf001)
     assigned, summary = models.topic_clusters(tweets, k=4)
