@@ -124,16 +124,29 @@ def _sorter(parts: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Reco
     return sort
 
 
+def oldest_first(ids: np.ndarray, ties: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Order of anchors by document and place.
+
+    Rows that repeat a document have its anchors again; these are given once,
+    so that no document is a repeat of itself.
+    """
+    order = np.lexsort((place, ties, ids))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([np.diff(c[order]) != 0 for c in (ids, ties, place)], axis=0)
+    return order[new]
+
+
 def _run(held: list, parts: int) -> Iterator[pa.RecordBatch]:
     shift = np.cumsum([0, *(len(d) for d, *_ in held)])
     data = np.concatenate([*(d for d, *_ in held), np.zeros(LENGTH, np.uint8)])
     at = np.concatenate([f.at + s for (_, f, _, _), s in zip(held, shift)])
     ids, ties = (np.concatenate([h[i] for h in held]) for i in (2, 3))
     place, least, most, text, gram = (np.concatenate([getattr(f, name) for _, f, _, _ in held]) for name in ("place", "least", "most", "text", "gram"))
-    order = np.lexsort((place, ties, ids))
-    first = np.zeros(len(at), bool)
+    order = oldest_first(ids, ties, place)
+    first, again = np.zeros((2, len(at)), bool)
+    again[order] = True
     first[order[np.unique(text[order], return_index=True)[1]]] = True
-    again = ~first
+    again &= ~first
     rows = [(-1, spans) for spans in _packed_spans(ids[again], ties[again], place[again] - most[again], place[again] - least[again] + LENGTH)]
 
     part = (scramble(gram) % np.uint64(parts)).astype(np.int64)
@@ -287,7 +300,7 @@ def repeated_in(runs: list[tuple]) -> tuple[np.ndarray, ...]:
     rows, shared = offsets[merged[:, 0]] + merged[:, 1], merged[:, 2]
     ids, ties, place, least, most, left = (np.concatenate(c)[rows] for c in zip(*columns))
 
-    oldest = np.lexsort((place, ties, ids))
+    oldest = oldest_first(ids, ties, place)
     later = np.zeros((len(rows), REACH + 3), bool)  # a column for each distance, between empty ones
     before = np.zeros(len(rows), np.uint64)
     for distance in range(REACH + 1):
@@ -375,7 +388,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     * A null text is an empty one, and nothing is cut from it.
     * Rows without an id come first, as if they had the smallest.
     * Rows that repeat an id are ordered by a hash of their text; if the text
-      is repeated as well, both rows are the same document.
+      is repeated as well, both rows are the same document and lose the same.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))

@@ -89,6 +89,17 @@ def test_repeats_match_brute_force(docs):
     assert all(bytes(r.kept_bytes).decode() is not None for r in remove_repeats(docs, whole_characters=True).collect())
 
 
+@pytest.mark.parametrize("size", [1, repeated_passages.SLICE_BYTES])
+def test_rows_of_one_document_are_no_repeats(spark, texts, size, monkeypatch):
+    # Of size 1, each row is a run of its own.
+    for name in ("RUN_BYTES", "SLICE_BYTES"):
+        monkeypatch.setitem(remove_repeats.__globals__, name, size)
+    a, b, c = [t for t in texts[:60] if len(t) > 300][:3]
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept_bytes).decode()) for r in got) == [(0, b), (0, b), (1, a), (1, a), (2, c), (3, "")]
+
+
 def test_loser_tree_merges_runs():
     rng = random.Random(2)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(n)) for n in (0, 5, 40, 1, 17)]
