@@ -31,9 +31,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
+    """Keep the first document of each group of near duplicates.
+
+    Each group keeps one row, with the smallest id. Rows without an id are
+    compared like all others and come last. Rows are told apart by a hash of
+    id and text, because ids can be missing or repeated.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, "row_key").select("row_key", "component_id").distinct()
+    ids = keyed.select("row_key", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = groups.join(ids, "row_key").groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

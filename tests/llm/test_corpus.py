@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates, drop_repeated_passages
 from tagtally.llm import repeated_passages
 from tagtally.llm.embedding_duplicates import near_duplicate_vectors
 from tagtally.llm.fingerprints import GRAM, WINDOW, code, fingerprint, winnow, with_next
@@ -65,6 +66,19 @@ def test_near_duplicates_match_all_pairs(docs):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_one_row_of_each_group_is_kept(spark, texts):
+    a, b, c, d, e = [t for t in texts[:60] if len(t) > 300][:5]
+    # A row twice, one text with and without ids, and an id with two texts.
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, f"{b} end"), (3, c), (2, c), (None, c), (4, d), (4, e), (5, e)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_near_duplicates(spark, table, "")
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(got) == 5 and {(1, a), (2, c), (4, d), (4, e)} < set(got)
+    assert [t.removesuffix(" end") for i, t in got if i is None] == [b]
+    whole = drop_repeated_passages(spark, kept.withColumn("n_chars", F.length("text").cast("long")), "")
+    assert {(r.doc_id, r.text) for r in whole.collect()} == set(got)
+
+
 def test_signatures_estimate_similarity():
     values = np.random.default_rng(1).integers(0, 2**63, 1500).astype(np.uint64)
     a, b = signatures([values[:1000], values[500:]])
