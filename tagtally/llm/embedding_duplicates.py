@@ -221,7 +221,8 @@ def near_duplicate_vectors(
     visits = vectors.mapInArrow(lean(_visitor(shared, blocks, similarity)), "id long, copies long, vector array<double>, list int, block int, home boolean, stored boolean")
     found = (
         visits.repartition("list", "block")
-        .sortWithinPartitions("list", "block", F.desc("stored"))
+        # A pair of stored vectors counts where the smaller id meets the larger, which must be there by then.
+        .sortWithinPartitions("list", "block", F.desc("stored"), F.desc("id"))
         .mapInArrow(lean(_comparer(shared, similarity)), "a long, links long, b long")
         .checkpoint()
     )

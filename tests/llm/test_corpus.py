@@ -202,6 +202,20 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[i].component_id == np.flatnonzero(links[i]).min() for i in range(40))
 
 
+def test_vector_links_do_not_depend_on_batches(spark):
+    rng = np.random.default_rng(7)
+    rows = (rng.normal(size=16) + rng.normal(size=(60, 16)) * 0.01).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>").repartition(4)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        got = near_duplicate_vectors(table).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {(r.n_links, r.component_id) for r in got} == {(59, 0)}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 7), ["a", "b", None, "c"][min(i % 9, 3)]) for i in range(3000)]
     got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy("source").agg(
