@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -63,28 +64,45 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
+# Elements that hold the article, so that no word in their own names counts.
+HOLDERS = frozenset(["html", "body", "main", "article"])
+
+
+@lru_cache(10_000)
+def names_other(words: str) -> bool:
+    """Whether a class, id or role is a listed word, or made of nothing but such words."""
+    return any(parts and OTHER_WORDS.issuperset(parts) for parts in (re.findall("[a-z]+", name) for name in words.split()))
+
+
 class Element:
     """A block-level element; inline ones are dissolved into its text.
 
     ``other`` marks what is no article text, ``main`` what lies in the
-    element that holds the article.
+    element that holds the article. ``named`` is the place in the page of an
+    element that is marked for its names alone.
     """
 
-    __slots__ = ("children", "label", "main", "other", "tag", "text")
+    __slots__ = ("children", "label", "main", "named", "other", "tag", "text")
 
-    def __init__(self, tag: str, words: str, parent: Element | None) -> None:
+    def __init__(self, tag: str, words: str, parent: Element | None, named: int | None = None) -> None:
         self.tag, self.label, self.children, self.text = tag, f"{tag} {words}", [], ""
-        self.other = tag in OTHER_ELEMENTS or bool(words) and not OTHER_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+        self.named, self.other = named, tag in OTHER_ELEMENTS or named is not None
         self.main = tag in ("article", "main") or "main" in words.split()
         if parent:
             self.other, self.main = self.other or parent.other, self.main or parent.main
             parent.children.append(self)
 
 
-def parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
-    """The elements of a page, however badly it is formed, and its blocks of text."""
+def parse(html: str, unnamed: frozenset[int] = frozenset()) -> tuple[Element, list[tuple[Element, str]]]:
+    """The elements of a page, however badly it is formed, and its blocks of text.
+
+    Names don't count for elements at the places ``unnamed``. If names would
+    leave out every article of a page, or every main element, the page is
+    parsed again without the names around them.
+    """
     root = Element("", "", None)
     stack, blocks, line = [root], [], []
+    around: dict[str, list[set[int]]] = {"article": [], "main": []}
 
     def end_block() -> None:
         if text := " ".join("".join(line).split()):
@@ -117,12 +135,16 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
                 end_block()
                 stack.pop()
             end_block()
-        elif tag not in OTHER_ELEMENTS and OTHER_WORDS.isdisjoint(re.split(r"[^a-z]+", words)):
+        named = token.start() if tag not in HOLDERS and token.start() not in unnamed and names_other(words) else None
+        if tag not in BLOCKS and tag not in OTHER_ELEMENTS and named is None:
             continue
+        if tag in around and not any(e.tag in OTHER_ELEMENTS for e in stack):
+            around[tag].append({e.named for e in stack if e.named is not None})
         if tag != "hr":
-            stack.append(Element(tag, words, stack[-1]))
+            stack.append(Element(tag, words, stack[-1], named))
     end_block()
-    return root, blocks
+    hiding = frozenset().union(*(place for places in around.values() if all(places) for place in places))
+    return parse(html, unnamed | hiding) if hiding else (root, blocks)
 
 
 def match(a: Element, b: Element) -> Iterator[tuple[Element, Element]]:

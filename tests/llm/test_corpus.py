@@ -251,6 +251,22 @@ def test_page_text_leaves_out_templates_and_named_slots(spark):
     assert {r.page_id: r.text for r in page_texts(table).collect()} == {1: "", 2: "", 3: "deep"}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='no-sidebar'><p>text</p></body>",
+        "<body class='search'><p>text</p></body>",
+        "<article class='post share-enabled'>text</article>",
+        "<article class='post share'>text</article>",
+        "<div class='widget'><span id='search'><main><p>text</p></main></span></div>",
+        "<article>text</article><section class='comments'><article>Nice</article></section>",
+        "<div>text</div><div class='cookie-notice'>Accept</div><div id='comment-12'>Nice</div>",
+    ],
+)
+def test_names_never_hide_the_article(page):
+    assert main_texts([page]) == ["text"]
+
+
 def test_quality_is_learnt(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcd", k=2))
