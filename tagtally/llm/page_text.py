@@ -25,6 +25,8 @@ from tagtally.llm.words import lean
 # so many other pages, and the share of them that has the same text.
 GROUP_PAGES = 32
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.9
+# Pages that share so much of their text are copies and count as one.
+COPY_SHARE = 0.8
 # Hosts with more than this share of all pages are spread over many tasks. There
 # can't be more of them than its inverse, so that their list is small.
 LARGE_HOST = 1 / 10_000
@@ -184,20 +186,44 @@ def _best_pairs(x: list[Element], y: list[Element]) -> Iterator[tuple[Element, E
             j -= 1
 
 
+def different_pages(parsed: list[tuple[Element, list[tuple[Element, str]]]]) -> list[Element]:
+    """Pages without near copies of earlier ones, whose articles would look like a template."""
+    kept: list[tuple[Element, set[str], int]] = []
+    for page, blocks in parsed:
+        texts = {text for _, text in blocks}
+        size = sum(map(len, texts))
+        for _, others, other_size in kept:
+            if min(size, other_size) >= COPY_SHARE * max(size, other_size):
+                shared = sum(map(len, texts & others))
+                if shared >= COPY_SHARE * (size + other_size - shared):
+                    break
+        else:
+            kept.append((page, texts, size))
+    return [page for page, *_ in kept]
+
+
+def template_elements(parsed: list[tuple[Element, list[tuple[Element, str]]]]) -> set[int]:
+    """Identities of the elements whose text is the same on nearly all of these pages."""
+    different = different_pages(parsed)
+    if len(different) <= TEMPLATE_PAGES:
+        return set()
+    first, *rest = different
+    same = Counter(id(a) for page in rest for a, b in match(first, page) if a.text and a.text == b.text)
+    template = {a for a, n in same.items() if n >= TEMPLATE_SHARE * len(rest)}
+    return {id(b) for page, _ in parsed for a, b in match(first, page) if id(a) in template and a.text == b.text} if template else set()
+
+
 def main_texts(pages: list[str]) -> list[str]:
-    """The article of each page of a host, one block a line."""
+    """The article of each page of a host, one block a line.
+
+    Constant text inside the element that holds the article, such as a
+    standing heading, is part of the article.
+    """
     parsed = [parse(page) for page in pages]
-    different = [parsed[i][0] for i in {page: i for i, page in enumerate(pages)}.values()]
-    fixed: set[int] = set()
-    if len(different) > TEMPLATE_PAGES:
-        first, *rest = different
-        same = Counter(id(a) for page in rest for a, b in match(first, page) if a.text and a.text == b.text)
-        template = {a for a, n in same.items() if n >= TEMPLATE_SHARE * len(rest)}
-        if template:
-            fixed = {id(b) for page, _ in parsed for a, b in match(first, page) if id(a) in template and a.text == b.text}
+    fixed = template_elements(parsed)
     out = []
     for _, blocks in parsed:
-        slots = [(e.main, text) for e, text in blocks if not e.other and id(e) not in fixed]
+        slots = [(e.main, text) for e, text in blocks if not e.other and (e.main or id(e) not in fixed)]
         inside = [text for main, text in slots if main]
         out.append("\n".join(inside or [text for _, text in slots]))
     return out

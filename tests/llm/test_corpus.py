@@ -239,13 +239,13 @@ def test_shards_are_even_and_keep_groups(docs):
 
 
 def test_page_text_leaves_out_templates_and_named_slots(spark):
-    # Made-up pages with unclosed tags, a constant line and reader comments.
+    # Made-up pages with unclosed tags, constant lines in the article and reader comments.
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a>Home {0}</a></nav><!-- x --><div class='cookie-notice'>Accept {0}</div>"
         "<article><h1>Title {0}</h1><p>Read on our site<p>A &amp;  B\n{0}<br>more<ul><li>x{0}<li>y</ul></article><section class=comments><p>Nice {0}</section><footer>f</footer>"
     )
     pages = [page.format(i) for i in range(8)]
-    assert main_texts(pages)[3] == "Title 3\nA & B 3 more\nx3"
+    assert main_texts(pages)[3] == "Title 3\nRead on our site\nA & B 3 more\nx3\ny"
     assert main_texts(pages[:1]) == ["Title 0\nRead on our site\nA & B 0 more\nx0\ny"]
     table = spark.createDataFrame([(1, None, None), (2, "http://a/b", ""), (3, "http://a/c", "<div>" * 5000 + "deep")], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in page_texts(table).collect()} == {1: "", 2: "", 3: "deep"}
@@ -267,6 +267,15 @@ def test_names_never_hide_the_article(page):
     assert main_texts([page]) == ["text"]
 
 
+def test_near_copies_are_no_template():
+    menu, article = "<div>Home News Contact</div>", "<p>A long report that stands on many pages of a host.</p><p>Its second part is just as long as the first one.</p>"
+    copies = [f"{menu}{article}<p>{i} views</p>" for i in range(20)]
+    assert all("long report" in t and "second part" in t for t in main_texts(copies))
+    others = [f"{menu}<p>{' '.join([f'other{i}'] * 9)}</p>" for i in range(8)]
+    texts = main_texts(copies + others)
+    assert all("long report" in t for t in texts[:20]) and not any("Contact" in t for t in texts)
+
+
 def test_quality_is_learnt(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcd", k=2))
