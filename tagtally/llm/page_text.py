@@ -237,10 +237,14 @@ def _extractor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("peers", "id", "url", "html"))):
-            if rows and (row[0] != rows[-1][0] or len(rows) == 2 * GROUP_PAGES):
+            if rows and row[0] != rows[-1][0]:
                 yield extract(rows)
                 rows = []
             rows.append(row)
+            # What stays is enough for a group, so that the last one isn't short.
+            if len(rows) == 2 * GROUP_PAGES:
+                yield extract(rows[:GROUP_PAGES])
+                rows = rows[GROUP_PAGES:]
     if rows:
         yield extract(rows)
 
@@ -248,8 +252,8 @@ def _extractor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: ``id_col``, ``url_col`` and ``text``.
 
-    Pages of a host are aligned in groups of about ``GROUP_PAGES``, and each
-    group has a template of its own, so that no task holds a whole host. Groups
+    Pages of a host are aligned in groups of ``GROUP_PAGES`` or somewhat more,
+    and each group has a template of its own, so that no task holds a whole host. Groups
     with too few different pages have no template; their slots are told by
     their names alone.
 
@@ -261,7 +265,7 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col).cast("string"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"), host.alias("host"))
     most = max(GROUP_PAGES, int(rows.count() * LARGE_HOST))
-    large = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")).where(F.col("groups") * GROUP_PAGES > most)
+    large = rows.groupBy("host").agg(F.floor(F.count("*") / GROUP_PAGES).alias("groups")).where(F.col("groups") * GROUP_PAGES > most)
     peers = F.xxhash64("host", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
     dealt = rows.join(F.broadcast(large), "host", "left").select(peers.alias("peers"), "id", "url", "html")
     texts = dealt.repartition("peers").sortWithinPartitions("peers", "id", "url").mapInArrow(lean(_extractor), "id long, url string, text string")

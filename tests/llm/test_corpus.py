@@ -276,6 +276,14 @@ def test_near_copies_are_no_template():
     assert all("long report" in t for t in texts[:20]) and not any("Contact" in t for t in texts)
 
 
+@pytest.mark.parametrize("large_host", [0, 1])
+def test_every_page_of_a_host_has_a_template(spark, monkeypatch, large_host):
+    monkeypatch.setitem(page_texts.__globals__, "LARGE_HOST", large_host)
+    rows = [(i, f"http://a/{i}", f"<div>Home News</div><p>{' '.join([f'text{i}'] * 5)}</p>") for i in range(131)]
+    got = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 131 and not any("Home" in r.text for r in got)
+
+
 def test_quality_is_learnt(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcd", k=2))
