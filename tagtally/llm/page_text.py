@@ -2,8 +2,8 @@
 
 Pages of one host come from one template. The element trees of such pages
 are aligned by simple tree matching: an element whose text stays the same
-from page to page belongs to the template, one whose text varies is a slot
-filled with content. Slots that name their purpose, such as menus, adverts
+from page to page, or among pages of one layout, belongs to the template, one
+whose text varies is a slot filled with content. Slots that name their purpose, such as menus, adverts
 or comments, are left out as well.
 """
 
@@ -27,6 +27,8 @@ GROUP_PAGES = 32
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.9
 # Pages that share so much of their text are copies and count as one.
 COPY_SHARE = 0.8
+# Pages have one layout if they share so many of its parts.
+LAYOUT_SHARE = 0.9
 # Hosts with more than this share of all pages are spread over many tasks. There
 # can't be more of them than its inverse, so that their list is small.
 LARGE_HOST = 1 / 10_000
@@ -43,6 +45,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html "
     "legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that divide a page; the others also occur inside its text.
+SECTIONS = frozenset("article aside body center div footer form header html main nav section".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open element of the second kind ends where one of the first kind starts.
 ENDED_BY = {
@@ -202,6 +206,33 @@ def different_pages(parsed: list[tuple[Element, list[tuple[Element, str]]]]) ->
     return [page for page, *_ in kept]
 
 
+def layout_parts(page: Element) -> set[str]:
+    """Where a page's sections and named elements lie, without numbers in their names."""
+    parts, todo = set(), [page]
+    while todo:
+        parent = todo.pop()
+        for child in parent.children:
+            if child.tag in SECTIONS or not child.label.endswith(" "):
+                parts.add(f"{parent.label}>{child.label}")
+            if child.children:
+                todo.append(child)
+    return {re.sub("[0-9]+", "", part) for part in parts}
+
+
+def by_layout(parsed: list[tuple[Element, list[tuple[Element, str]]]]) -> list[list[tuple[Element, list[tuple[Element, str]]]]]:
+    """Pages that are built alike, each with the first such page."""
+    layouts: list[tuple[set[str], list]] = []
+    for page in parsed:
+        parts = layout_parts(page[0])
+        for others, pages in layouts:
+            if len(parts & others) >= LAYOUT_SHARE * len(parts | others):
+                pages.append(page)
+                break
+        else:
+            layouts.append((parts, [page]))
+    return [pages for _, pages in layouts]
+
+
 def template_elements(parsed: list[tuple[Element, list[tuple[Element, str]]]]) -> set[int]:
     """Identities of the elements whose text is the same on nearly all of these pages."""
     different = different_pages(parsed)
@@ -221,6 +252,9 @@ def main_texts(pages: list[str]) -> list[str]:
     """
     parsed = [parse(page) for page in pages]
     fixed = template_elements(parsed)
+    # What is constant in one layout only doesn't stand out among all pages.
+    if len(layouts := by_layout(parsed)) > 1:
+        fixed = fixed.union(*map(template_elements, layouts))
     out = []
     for _, blocks in parsed:
         slots = [(e.main, text) for e, text in blocks if not e.other and (e.main or id(e) not in fixed)]

@@ -276,6 +276,13 @@ def test_near_copies_are_no_template():
     assert all("long report" in t for t in texts[:20]) and not any("Contact" in t for t in texts)
 
 
+def test_each_layout_has_a_template():
+    news = "<div class='top'>Sport Culture</div><div class='story'><p>{0}</p></div>"
+    reviews = "<div class='bar'>Books Films</div><div class='review'><p>{0}</p></div><div>Rate this</div>"
+    texts = [" ".join([f"text{i}"] * 9) for i in range(24)]
+    assert main_texts([(news, reviews)[i % 2].format(t) for i, t in enumerate(texts)]) == texts
+
+
 @pytest.mark.parametrize("large_host", [0, 1])
 def test_every_page_of_a_host_has_a_template(spark, monkeypatch, large_host):
     monkeypatch.setitem(page_texts.__globals__, "LARGE_HOST", large_host)
