@@ -11,6 +11,10 @@ coded: a suffix holds only what its predecessor does not. Tasks that receive
 the runs merge them with a loser tree, which compares two suffixes only
 beyond the prefix they are known to share. In merged order, strings are equal
 if their suffixes share enough and the bytes left of their anchors agree.
+
+Runs are dealt to tasks by the bytes at their anchors. Where very many anchors
+have the same bytes, such as in a line that most documents have, their strings
+are dealt and compared one by one, by hashes, so that no task gets them all.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ REACH = LENGTH - GRAM
 RUN_BYTES = 16_000_000
 # Bytes whose anchors are found at once; this takes about 80 times their memory.
 SLICE_BYTES = 1_000_000
+# Text for each part of the runs; a task holds the anchors of one part.
+PART_BYTES = 16_000_000
+# Anchors with the same bytes that one task may get, and the share of documents they are counted in.
+MOST_ANCHORS, COUNTED = 20_000, 1 / 64
 _FACTOR = 0x9E3779B97F4A7C15
 _BACK = np.uint64(pow(_FACTOR, -1, 2**64))
 _LOW = np.uint64((1 << 32) - 1)
@@ -101,25 +109,39 @@ def front_code(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.minimum(shared, np.minimum(sizes[1:], sizes[:-1]))]).astype(np.uint8)[: len(rows)]
 
 
-def _sorter(parts: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sorted runs for each part, and spans that repeat inside a run."""
+def _anchored(batch: pa.RecordBatch) -> tuple[np.ndarray, Anchors]:
+    texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+    ends = np.cumsum([len(t) for t in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    return data, find_anchors(data, np.concatenate([[0], ends[:-1]]), ends)
+
+
+def _grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in text_slices(whole, "text", SLICE_BYTES):
+            yield pa.RecordBatch.from_arrays([pa.array(_anchored(batch)[1].gram.view(np.int64))], ["gram"])
+
+
+def _sorter(parts: int, common: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sorted runs for each part, and spans that repeat inside a run.
+
+    Strings at anchors with a gram in ``common`` go to parts of their own,
+    numbered from ``parts``.
+    """
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for whole in batches:
             for batch in text_slices(whole, "text", SLICE_BYTES):
-                texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
-                ends = np.cumsum([len(t) for t in texts])
-                data = np.frombuffer(b"".join(texts), np.uint8)
-                found = find_anchors(data, np.concatenate([[0], ends[:-1]]), ends)
+                data, found = _anchored(batch)
                 ids, ties = batch.column("id").to_numpy()[found.doc], batch.column("tie").to_numpy()[found.doc]
                 held.append((data, found, ids, ties))
                 size += len(data)
                 if size >= RUN_BYTES:
-                    yield from _run(held, parts)
+                    yield from _run(held, parts, common)
                     held, size = [], 0
         if held:
-            yield from _run(held, parts)
+            yield from _run(held, parts, common)
 
     return sort
 
@@ -136,19 +158,53 @@ def oldest_first(ids: np.ndarray, ties: np.ndarray, place: np.ndarray) -> np.nda
     return order[new]
 
 
-def _run(held: list, parts: int) -> Iterator[pa.RecordBatch]:
+def first_and_again(text: np.ndarray, ids: np.ndarray, ties: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are the first with their ``text``, and which repeat it."""
+    order = oldest_first(ids, ties, place)
+    first, again = np.zeros((2, len(text)), bool)
+    again[order] = True
+    first[order[np.unique(text[order], return_index=True)[1]]] = True
+    return first, again & ~first
+
+
+def strings_at(data: np.ndarray, at: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each string of the anchors: (anchor, bytes before it, hash)."""
+    powers = np.multiply.accumulate(np.full(REACH + LENGTH, _FACTOR, np.uint64))
+    back = np.multiply.accumulate(np.full(REACH + 1, _BACK, np.uint64))
+    out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for low in range(0, len(at), 10_000):
+        some = slice(low, low + 10_000)
+        near = data[np.clip(at[some, None] + np.arange(-REACH, LENGTH), 0, len(data) - 1)]
+        sums = np.pad(np.cumsum(scramble(near + np.uint64(1)) * powers, axis=1), ((0, 0), (1, 0)))
+        before = REACH - np.arange(REACH + 1)
+        row, column = np.nonzero((least[some, None] <= before) & (before <= most[some, None]))
+        out.append((row + low, before[column], scramble((sums[row, column + LENGTH] - sums[row, column]) * back[column])))
+    return tuple(np.concatenate(c) for c in zip(*out))
+
+
+def _run(held: list, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     shift = np.cumsum([0, *(len(d) for d, *_ in held)])
     data = np.concatenate([*(d for d, *_ in held), np.zeros(LENGTH, np.uint8)])
     at = np.concatenate([f.at + s for (_, f, _, _), s in zip(held, shift)])
     ids, ties = (np.concatenate([h[i] for h in held]) for i in (2, 3))
     place, least, most, text, gram = (np.concatenate([getattr(f, name) for _, f, _, _ in held]) for name in ("place", "least", "most", "text", "gram"))
-    order = oldest_first(ids, ties, place)
-    first, again = np.zeros((2, len(at)), bool)
-    again[order] = True
-    first[order[np.unique(text[order], return_index=True)[1]]] = True
-    again &= ~first
+    first, again = first_and_again(text, ids, ties, place)
     rows = [(-1, spans) for spans in _packed_spans(ids[again], ties[again], place[again] - most[again], place[again] - least[again] + LENGTH)]
 
+    split = np.flatnonzero(first & np.isin(gram, common))
+    if len(split):
+        first[split] = False
+        anchor, before, string = strings_at(data, at[split], least[split], most[split])
+        columns = ids[split[anchor]], ties[split[anchor]], place[split[anchor]] - before
+        new, old = first_and_again(string, *columns)
+        rows += [(-1, spans) for spans in _packed_spans(*(c[old] for c in columns), columns[2][old] + LENGTH)]
+        part = (string % np.uint64(parts)).astype(np.int64)
+        new = np.flatnonzero(new)
+        new = new[np.argsort(part[new], kind="stable")]
+        numbers, starts = np.unique(part[new], return_index=True)
+        for number, own in zip(numbers.tolist(), np.split(new, starts[1:])):
+            rows.append((parts + number, (len(own), b"".join(_planes(c[own]) for c in (string, *columns)))))
+
     part = (scramble(gram) % np.uint64(parts)).astype(np.int64)
     grouped = np.flatnonzero(first)
     grouped = grouped[np.argsort(part[grouped], kind="stable")]
@@ -318,28 +374,44 @@ def repeated_in(runs: list[tuple]) -> tuple[np.ndarray, ...]:
     return merge_spans(ids[row], ties[row], place[row] - (far - 1), place[row] - near + LENGTH)
 
 
-def _merger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeated_strings(runs: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Spans of the strings whose hash occurs earlier in these runs, too."""
+    string, ids, ties, start = (np.concatenate(c) for c in zip(*runs))
+    _, again = first_and_again(string, ids, ties, start)
+    return merge_spans(ids[again], ties[again], start[again], start[again] + LENGTH)
+
+
+def _merger(parts: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def spans(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "tie", "start", "stop"])
 
-    part, runs = None, []
-    for batch in batches:
-        for number, n, size, packed in zip(*(batch.column(c).to_pylist() for c in ("part", "n", "size", "packed"))):
-            data = pa.decompress(packed, size, "zstd", asbytes=True)
-            if number < 0:
-                out, start = [], 0
-                for kind in ("i8", "i4", "i8", "i8"):
-                    column, start = _unplanes(data, start, n, kind)
-                    out.append(column)
-                yield spans(tuple(out))
-                continue
-            if number != part and runs:
-                yield spans(repeated_in(runs))
-                runs = []
-            part = number
-            runs.append(_unpack(n, data))
-    if runs:
-        yield spans(repeated_in(runs))
+    def columns(data: bytes, n: int, kinds: tuple[str, ...]) -> tuple[np.ndarray, ...]:
+        out, start = [], 0
+        for kind in kinds:
+            column, start = _unplanes(data, start, n, kind)
+            out.append(column)
+        return tuple(out)
+
+    def repeated(part: int, runs: list[tuple]) -> pa.RecordBatch:
+        return spans(repeated_in(runs) if part < parts else repeated_strings(runs))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, runs = None, []
+        for batch in batches:
+            for number, n, size, packed in zip(*(batch.column(c).to_pylist() for c in ("part", "n", "size", "packed"))):
+                data = pa.decompress(packed, size, "zstd", asbytes=True)
+                if number < 0:
+                    yield spans(columns(data, n, ("i8", "i4", "i8", "i8")))
+                    continue
+                if number != part and runs:
+                    yield repeated(part, runs)
+                    runs = []
+                part = number
+                runs.append(_unpack(n, data) if number < parts else columns(data, n, ("u8", "i8", "i4", "i8")))
+        if runs:
+            yield repeated(part, runs)
+
+    return merge
 
 
 def _to_characters(data: bytes, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -394,11 +466,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     place = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(place.alias("id"), F.hash(text).alias("tie"), text.alias("text"))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = texts.mapInArrow(lean(_sorter(4 * tasks)), "part int, n int, size long, packed binary")
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (4 * PART_BYTES)))
+    parts = 4 * tasks
+    counted = texts.where(F.pmod(F.xxhash64("id", "tie"), F.lit(round(1 / COUNTED))) == 0)
+    grams = counted.mapInArrow(lean(_grams), "gram long").groupBy("gram").count().where(F.col("count") > MOST_ANCHORS * COUNTED)
+    common = np.array([r["gram"] for r in grams.collect()], np.int64).view(np.uint64)
+    runs = texts.mapInArrow(lean(_sorter(parts, common)), "part int, n int, size long, packed binary")
     # Spans found inside a run belong to no part and can go anywhere.
     target = F.when(F.col("part") < 0, -F.abs(F.xxhash64("packed") % 1_000_003) - 1).otherwise(F.col("part").cast("long"))
-    spans = runs.repartition(tasks, target).sortWithinPartitions("part").mapInArrow(lean(_merger), _SPANS)
+    spans = runs.repartition(tasks, target).sortWithinPartitions("part").mapInArrow(lean(_merger(parts)), _SPANS)
     cut = spans.groupBy("id", "tie").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).select(F.col("id").alias("repeat_id"), F.col("tie").alias("repeat_tie"), F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
     others = [docs[c] for c in docs.columns if c not in (text_col, "kept_bytes", "removed")]
     rows = docs.select(F.struct(*others).alias("row"), place.alias("id"), F.hash(text).alias("tie"), text.alias("text"))

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,7 +86,11 @@ def test_signatures_estimate_similarity():
     assert abs((a == b).mean() - 1 / 3) < 0.1
 
 
-def test_repeats_match_brute_force(docs):
+@pytest.mark.parametrize("most", [0, repeated_passages.MOST_ANCHORS])
+def test_repeats_match_brute_force(docs, monkeypatch, most):
+    # With 0, all anchors count as common and their strings are compared one by one.
+    for name, value in {"MOST_ANCHORS": most, "COUNTED": 1 if most == 0 else repeated_passages.COUNTED}.items():
+        monkeypatch.setitem(remove_repeats.__globals__, name, value)
     seen = set()
     want = {}
     for r in sorted(docs.collect(), key=lambda r: r.doc_id):
@@ -114,6 +119,21 @@ def test_rows_of_one_document_are_no_repeats(spark, texts, size, monkeypatch):
     assert sorted((r.doc_id or 0, bytes(r.kept_bytes).decode()) for r in got) == [(0, b), (0, b), (1, a), (1, a), (2, c), (3, "")]
 
 
+def test_common_line_is_dealt_to_many_parts(texts):
+    line = "a line that stands in very many documents, between texts that differ from one document to the next one. " * 2
+    data = [f"{t[:200]}{line}{t[200:400]}" for t in texts[:60] if len(t) > 400]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(data))), "tie": pa.array([0] * len(data), pa.int32()), "text": data})
+    grams = np.concatenate([b.column("gram").to_numpy() for b in repeated_passages._grams([batch])]).view(np.uint64)
+    values, counts = np.unique(grams, return_counts=True)
+    common = values[counts > len(data) // 2]
+
+    def most_rows(common):
+        rows = [r for b in repeated_passages._sorter(100_000, common)([batch]) for r in b.to_pylist() if r["part"] >= 0]
+        return max(r["n"] for r in rows)
+
+    assert most_rows(common[:0]) >= len(data) // 2 > 5 > most_rows(common)
+
+
 def test_loser_tree_merges_runs():
     rng = random.Random(2)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(n)) for n in (0, 5, 40, 1, 17)]
