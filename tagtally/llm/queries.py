@@ -17,6 +17,7 @@ from tagtally.llm.quality import fit_quality, label_sample, score_quality
 from tagtally.llm.repeated_passages import remove_repeats
 from tagtally.llm.sharding import shard_rows
 from tagtally.llm.tokens import token_counts
+from tagtally.llm.vector_search import top_inner_products
 from tagtally.tables import table_path
 
 
@@ -126,3 +127,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of each web page."""
     return page_texts(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner products, for every 50th id."""
+    return top_inner_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
