@@ -25,7 +25,7 @@ from tagtally.llm.mixing import word_count
 from tagtally.session import new_run_dir
 
 # A subtree with more conversations is split over shards.
-SHARD_CONVERSATIONS = 10_000
+SHARD_CONVERSATIONS = 500
 # Messages that a queue holds in memory.
 QUEUE_ROOM = 200_000
 _MESSAGE = "<5q"
