@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ranks are summed up in buckets of this share of a natural logarithm.
+# Ranks are summed up in buckets: this many, or more for large sources, for
+# each unit of a natural logarithm.
 BUCKETS_PER_E = 200
 
 
@@ -64,17 +65,21 @@ def mix_sources(
     up to the source's target, to the nearest document.
 
     Random numbers are hashes of id and size, so reruns agree. Null and empty
-    texts have no words and take no room; null is a source like any other.
+    texts have no words and take no room; null is a source like any other. A
+    source without words has the target 0 and none of its documents is taken.
+    An empty table stays empty. Other columns pass through, but those named
+    ``mix_...`` may be replaced.
     """
     liking = F.coalesce(F.col(preference_col).cast("double"), F.lit(1.0)) if preference_col else F.lit(1.0)
     rows = docs.withColumns(
         {"mix_size": word_count(F.col(text_col).cast("string")), "mix_source": F.col(source_col), "mix_liking": F.greatest(liking, F.lit(1e-9))}
     )
-    mean = (F.sum(F.col("mix_liking") * F.col("mix_size")) / F.sum("mix_size")).alias("mean")
-    targets = source_targets(rows, "mix_source", "mix_size", weights, max_copies, mean).select(
-        F.col("mix_source").alias("mix_of"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "mean"
+    mean = F.try_divide(F.sum(F.col("mix_liking") * F.col("mix_size")), F.sum("mix_size")).alias("mix_mean")
+    per_e = F.greatest(F.lit(float(BUCKETS_PER_E)), F.sqrt(F.count("*"))).alias("mix_per_e")
+    targets = source_targets(rows.select("mix_source", "mix_size", "mix_liking"), "mix_source", "mix_size", weights, max_copies, mean, per_e).select(
+        F.col("mix_source").alias("mix_of"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "mix_mean", "mix_per_e"
     )
-    expected = F.col("mix_target") / F.col("mix_source_size") * F.col("mix_liking") / F.col("mean")
+    expected = F.try_divide(F.col("mix_target"), F.col("mix_source_size")) * F.col("mix_liking") / F.col("mix_mean")
     chance = F.col("mix_expected") - F.col("mix_sure")
     random = (F.pmod(F.xxhash64(F.lit(seed), id_col, "mix_size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = (F.col("mix_sure") < max_copies) & (chance > 1e-9)
@@ -83,7 +88,7 @@ def mix_sources(
         .withColumn("mix_expected", F.coalesce(F.least(expected, F.lit(float(max_copies))), F.lit(0.0)))
         .withColumn("mix_sure", F.floor(F.col("mix_expected") + 1e-9))
         .withColumn("mix_rank", F.log(random / (1 - random)) - F.when(drawn, F.log(chance / (1 - chance))).otherwise(0.0))
-        .withColumn("mix_bucket", F.floor(F.col("mix_rank") * BUCKETS_PER_E))
+        .withColumn("mix_bucket", F.floor(F.col("mix_rank") * F.col("mix_per_e")))
         .withColumn("mix_extra", F.when(drawn, F.col("mix_size")).otherwise(0))
     )
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,14 +96,14 @@ def mix_sources(
     buckets = (
         ranked.groupBy(F.col("mix_source").alias("source"), F.col("mix_bucket").alias("bucket"))
         .agg(F.first("mix_target").alias("target"), F.sum(F.col("mix_sure") * F.col("mix_size")).alias("sure"), F.sum("mix_extra").alias("extra"))
-        .select(F.col("source").alias("bucket_source"), "bucket", room.alias("room"))
+        .select(F.col("source").alias("mix_bucket_source"), F.col("bucket").alias("mix_place"), room.alias("mix_room"))
     )
     in_order = Window.partitionBy("mix_source", "mix_bucket").orderBy("mix_rank", id_col)
     before = F.sum("mix_extra").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("mix_extra") / 2
-    more = (F.col("mix_extra") > 0) & (F.col("mix_before") <= F.col("room"))
+    more = (F.col("mix_extra") > 0) & (F.col("mix_before") <= F.col("mix_room"))
     return (
         ranked.withColumn("mix_before", before)
-        .join(buckets, F.col("mix_source").eqNullSafe(F.col("bucket_source")) & (F.col("mix_bucket") == F.col("bucket")))
+        .join(buckets, F.col("mix_source").eqNullSafe(F.col("mix_bucket_source")) & (F.col("mix_bucket") == F.col("mix_place")))
         .withColumn("mix_copies", F.col("mix_sure") + more.cast("long"))
         .select(*(ranked[c] for c in docs.columns), "mix_size", "mix_source_size", "mix_target", "mix_copies")
     )
