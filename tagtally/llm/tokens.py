@@ -12,7 +12,7 @@ import os
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, islice
+from itertools import batched, chain, islice
 from types import ModuleType
 
 import numpy as np
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from tagtally.llm.words import lean, text_slices
 
 # Words whose ids a worker keeps; rarer ones are encoded once per slice of text.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 100_000
+# New words encoded at once; the library holds far more than ids for each.
+WORDS_AT_ONCE = 2_000
 # Longer texts are cut before they are encoded, where words can't be.
 LONG_TEXT = 100_000
 _SAFE_SPACE = re.compile(r"(?<=[a-z]) (?=[a-z])")
@@ -72,8 +74,8 @@ class Encoder:
         found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
         new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
         if new:
-            codes = self.encode([w.decode() for w in new])
-            self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(codes), np.uint32)])
+            codes = [np.array(c, np.uint32) for part in batched(new, WORDS_AT_ONCE) for c in self.encode([w.decode() for w in part])]
+            self.tokens = np.concatenate([self.tokens, *codes])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(c) for c in codes])])
         out = result(found, np.cumsum([0, *map(len, words)]))
         if len(self.numbers) > REMEMBERED_WORDS:
