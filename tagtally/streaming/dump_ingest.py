@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.time import day_label, epoch_day
 from tagtally.operators import tweets as tw
-from tagtally.streaming.feed import _run, fold_partials, run_partials
+from tagtally.streaming.feed import fold_partials, run_partials, run_stream
 
 DUMP_TABLE_SCHEMA = (
     "file STRING, epoch_ms BIGINT, tweet_id STRING, text STRING, device STRING, day DATE"
@@ -46,7 +46,7 @@ def ingest_dump_files(
     lines = read_dump_stream(spark, dump_dir, max_files_per_trigger)
     valid = tw.valid_epochs(tw.parse_tweets(lines)).withColumn("day", epoch_day("epoch_ms"))
     tweets = valid.select("file", "epoch_ms", "tweet_id", "text", "device", "day")
-    _run(
+    run_stream(
         tweets.writeStream.format("parquet")
         .option("path", f"{work}/tweets")
         .partitionBy("day")

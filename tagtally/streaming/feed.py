@@ -31,14 +31,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tagtally.functions.time import day_label, epoch_day, epoch_hour_start
 from tagtally.operators import countries, hashtags, lengths
+from tagtally.plans.records import exists, matching
 
 FEED_SCHEMA = "tweet_id BIGINT, epoch_ms BIGINT, text STRING, device STRING, arrived_at TIMESTAMP"
 TWEET_TABLE_SCHEMA = FEED_SCHEMA + ", batch_id BIGINT, day DATE"
 ALERT_THRESHOLD = 50
+ALERT_SCHEMA = "hashtag STRING, crossed_at TIMESTAMP, n_at_cross BIGINT"
 
 
 def read_feed_stream(
@@ -53,7 +54,8 @@ def read_feed_stream(
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_stream(writer, checkpoint: str) -> None:
+    """Process what has arrived since ``checkpoint``, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -63,7 +65,7 @@ def _run(writer, checkpoint: str) -> None:
 # ---------------------------------------------------------------- first arrivals
 
 
-def _arrival_order() -> Column:
+def arrival_order() -> Column:
     """Order of copies of a tweet: earliest arrival, then smallest epoch,
     text and device, nulls last (a null sorts after any value)."""
     return F.struct(
@@ -87,9 +89,10 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     """
     stamped = feed.withColumn("_batch", F.current_timestamp())
     return stamped.groupBy("tweet_id").agg(
-        F.min(_arrival_order()).alias("_first"),
+        F.min(arrival_order()).alias("_first"),
         F.min("_batch").alias("_first_batch"),
         F.max("_batch").alias("_last_batch"),
+        F.max("arrived_at").alias("_latest"),
     )
 
 
@@ -132,7 +135,7 @@ def ingest_feed(
             .parquet(table)
         )
 
-    _run(state.writeStream.outputMode("update").foreachBatch(append_new), checkpoint)
+    run_stream(state.writeStream.outputMode("update").foreachBatch(append_new), checkpoint)
     return read_tweet_table(spark, table)
 
 
@@ -164,7 +167,7 @@ def run_partials(
             .parquet(partials)
         )
 
-    _run(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
+    run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
 
 
 def fold_partials(
@@ -187,10 +190,9 @@ def fold_partials(
     not to the stream's history. Nothing is ever deleted.
     """
     empty = spark.createDataFrame([], schema)
-    try:
-        parts = spark.read.parquet(partials)
-    except AnalysisException:
+    if not exists(spark, partials):
         return empty
+    parts = spark.read.parquet(partials)
     snapshots = f"{partials}-snapshots"
     upto, taken = max(_finished_snapshots(spark, snapshots), default=(-1, None))
     base = spark.read.parquet(taken) if taken else None
@@ -208,10 +210,8 @@ def fold_partials(
 
 def _finished_snapshots(spark: SparkSession, snapshots: str) -> list[tuple[int, str]]:
     """Last batch and folder of each snapshot that was written to its end."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshots}/upto=*/attempt=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-    folders = [status.getPath().getParent() for status in found]
-    return [(int(f.getParent().getName().removeprefix("upto=")), f.toString()) for f in folders]
+    folders = [mark.removesuffix("/_SUCCESS") for mark in matching(spark, f"{snapshots}/upto=*/attempt=*/_SUCCESS")]
+    return [(int(f.split("/")[-2].removeprefix("upto=")), f) for f in folders]
 
 
 def _run_on_first_arrivals(
@@ -363,22 +363,35 @@ def stream_popular_hashtag_alerts(
     of earlier partials, so a replayed batch finds the same alerts. Only
     tags crossing in the batch are examined, and of those only their first
     ``threshold`` arrival instants (a per-tag top-k that Spark limits before
-    the shuffle), whatever a tag's share of the feed. Alerts go to the
-    batch's own partition, never twice.
+    the shuffle), whatever a tag's share of the feed.
+
+    More tweets of the newest instant can follow in the next batch. Its
+    alerts are held open until a later instant arrives, so that where the
+    feed is cut into batches changes nothing. Alerts that are final go to
+    the batch's own partition, never twice. Those still open are returned
+    as they stand.
     """
     state = first_arrivals(read_feed_stream(spark, feed_path, max_files_per_trigger, file_glob))
-    partials, alerts = f"{work}/partials", f"{work}/alerts"
+    partials, alerts, held = f"{work}/partials", f"{work}/alerts", f"{work}/open"
+    empty = spark.createDataFrame([], ALERT_SCHEMA)
+
+    def still_open(upto: int) -> DataFrame:
+        """Open alerts after the last batch before ``upto``."""
+        found = [n for p in matching(spark, f"{held}/batch_id=*/_SUCCESS") if (n := int(p.split("/")[-2].removeprefix("batch_id="))) < upto]
+        return spark.read.schema(empty.schema).parquet(f"{held}/batch_id={max(found)}") if found else empty
 
     def detect(state_batch: DataFrame, batch_id: int) -> None:
+        newest = state_batch.agg(F.max(F.unix_micros("_latest"))).first()[0]
+        if newest is None:
+            return
         tweets = new_first_arrivals(state_batch)
         occ = hashtags.extract_hashtags(tweets, keep=("arrived_at",))
         per_instant = occ.groupBy("hashtag", "arrived_at").agg(F.count(F.lit(1)).alias("c")).cache()
         in_batch = per_instant.groupBy("hashtag").agg(F.sum("c").alias("n"))
-        try:
+        before = spark.createDataFrame([], "hashtag STRING, before BIGINT")
+        if exists(spark, partials):
             earlier = spark.read.parquet(partials).where(F.col("batch_id") < batch_id)
             before = earlier.groupBy("hashtag").agg(F.sum("n").alias("before"))
-        except AnalysisException:
-            before = spark.createDataFrame([], "hashtag STRING, before BIGINT")
         crossing = (
             in_batch.join(before, "hashtag", "left")
             .select("hashtag", F.coalesce("before", F.lit(0)).alias("before"), "n")
@@ -394,10 +407,16 @@ def stream_popular_hashtag_alerts(
             "running",
             F.col("before") + F.sum("c").over(first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
-        found = running.where(F.col("running") >= threshold).groupBy("hashtag").agg(
+        crossed = running.where(F.col("running") >= threshold).groupBy("hashtag").agg(
             F.min_by("arrived_at", "_r").alias("crossed_at"), F.min_by("running", "_r").alias("n_at_cross")
         )
-        for table, rows in ((partials, in_batch), (alerts, found)):
+        # What the batch adds to the instants of alerts that were still open.
+        more = per_instant.withColumnRenamed("arrived_at", "crossed_at")
+        grown = still_open(batch_id).join(more, ["hashtag", "crossed_at"], "left")
+        grown = grown.select("hashtag", "crossed_at", (F.col("n_at_cross") + F.coalesce("c", F.lit(0))).alias("n_at_cross"))
+        found = crossed.select(*empty.columns).union(grown)
+        is_open = F.unix_micros("crossed_at") >= newest
+        for table, rows in ((partials, in_batch), (alerts, found.where(~is_open))):
             (
                 rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 .write.mode("overwrite")
@@ -405,14 +424,12 @@ def stream_popular_hashtag_alerts(
                 .partitionBy("batch_id")
                 .parquet(table)
             )
+        found.where(is_open).write.mode("overwrite").parquet(f"{held}/batch_id={batch_id}")
         per_instant.unpersist()
 
-    _run(state.writeStream.outputMode("update").foreachBatch(detect), f"{work}/checkpoint")
-    empty = spark.createDataFrame([], "hashtag STRING, crossed_at TIMESTAMP, n_at_cross BIGINT")
-    try:
-        return spark.read.parquet(alerts).select(*empty.columns)
-    except AnalysisException:
-        return empty
+    run_stream(state.writeStream.outputMode("update").foreachBatch(detect), f"{work}/checkpoint")
+    final = spark.read.schema(f"{ALERT_SCHEMA}, batch_id BIGINT").parquet(alerts).select(*empty.columns) if exists(spark, alerts) else empty
+    return final.union(still_open(1 << 62))
 
 
 # ---------------------------------------------------------------- event-time windows
@@ -450,7 +467,7 @@ def stream_windowed_hashtag_counts(
     out = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "n"
     )
-    _run(
+    run_stream(
         out.writeStream.format("parquet").option("path", f"{work}/windows").outputMode("append"),
         f"{work}/checkpoint",
     )
@@ -524,12 +541,8 @@ def stream_trending_alerts(
             .parquet(alerts)
         )
 
-    _run(counts.writeStream.outputMode("append").foreachBatch(detect), f"{work}/checkpoint")
+    run_stream(counts.writeStream.outputMode("append").foreachBatch(detect), f"{work}/checkpoint")
     empty = spark.createDataFrame(
         [], "window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, n BIGINT, baseline DOUBLE"
     )
-    try:
-        found = spark.read.parquet(alerts)
-    except AnalysisException:
-        return empty
-    return found.select(*empty.columns)
+    return spark.read.parquet(alerts).select(*empty.columns) if exists(spark, alerts) else empty
