@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.text import java_trim, utf16_length
-from tagtally.operators import cooccurrence, countries, days, hashtags, lengths, models, quality
+from tagtally.operators import cooccurrence, countries, days, hashtags, lengths, models, nation_words, quality
 from tagtally.operators import tweets as tw
-from tagtally.plans import jobs
+from tagtally.plans import jobs, reports
 from tagtally.session import ensure_checkpoint_dir, new_run_dir
 from tagtally.sources import lookups as lk
 from tagtally.sources.tag_counts import parse_tag_count_lines
@@ -25,6 +25,7 @@ from tagtally.streaming import feed
 from tagtally.tables import (
     ALIAS_LINES,
     CODE_LINES,
+    SUPPORTER_LINES,
     TAG_COUNT_LINES,
     TWEET_LINES,
     TWEET_STREAM,
@@ -370,6 +371,12 @@ def country_rivalries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def country_typical_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words at least twice as frequent in tweets about a nation as in all."""
+    supporters = tw.parse_tweets(read_table(spark, tables_dir, SUPPORTER_LINES))
+    return nation_words.typical_words(supporters, _lookups(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- approximate answers
 
 
@@ -523,6 +530,32 @@ def dump_to_tweet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.dump_to_tweet_table(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
 
 
+def repair_rejected_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines moved from quarantine to the tweet table, with what was repaired."""
+    out = _run_dir(spark, "repair_rejected_tweets")
+    jobs.dump_to_tweet_table(spark, [table_path(tables_dir, TWEET_LINES)], out, input_format="parquet")
+    return jobs.repair_rejected_tweets(spark, out)
+
+
+def tweet_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four reports of the dump, written in one run."""
+    out = _run_dir(spark, "tweet_reports_job")
+    return reports.tweet_reports_job(
+        spark, [table_path(tables_dir, TWEET_LINES)], *_lookup_lines(spark, tables_dir), out, input_format="parquet"
+    )
+
+
+def unified_tweet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump and feed as one table with one row per tweet."""
+    feed_rows = read_table(spark, tables_dir, TWEET_STREAM)
+    return jobs.unified_tweet_table(spark, _lines(spark, tables_dir), feed_rows, _run_dir(spark, "unified_tweet_table"))
+
+
+def published_totals_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier published hashtag totals against a recount of the dump."""
+    return hashtags.audit_totals(combine_tag_count_files(spark, tables_dir), hashtag_counts(spark, tables_dir))
+
+
 def merge_hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag totals kept by upserting each dump date's counts."""
     out = _run_dir(spark, "merge_hashtag_totals")

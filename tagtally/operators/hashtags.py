@@ -167,3 +167,24 @@ def hashtag_reach(line_counts: DataFrame) -> DataFrame:
 def hashtag_spellings(occurrences: DataFrame) -> DataFrame:
     """Occurrences per (hashtag, spelling as written)."""
     return occurrences.groupBy("hashtag", "spelling").agg(F.count(F.lit(1)).alias("n"))
+
+
+def audit_totals(published: DataFrame, recount: DataFrame, min_count: int = 50) -> DataFrame:
+    """Compare published totals ``(hashtag, n)`` with a recount, tag by tag.
+
+    One row for each tag that is published or has a recount of at least
+    ``min_count``. ``status`` is ``'missing'`` (not published), ``'surplus'``
+    (published below ``min_count``), ``'changed'`` or ``'same'``.
+    """
+    both = published.select("hashtag", F.col("n").alias("published")).join(
+        recount.select("hashtag", F.col("n").alias("recounted")), "hashtag", "full"
+    )
+    recounted = F.coalesce("recounted", F.lit(0))
+    status = (
+        F.when(F.col("published").isNull(), "missing")
+        .when(recounted < min_count, "surplus")
+        .when(recounted == F.col("published"), "same")
+        .otherwise("changed")
+    )
+    kept = both.where(F.col("published").isNotNull() | (recounted >= min_count))
+    return kept.select("hashtag", "published", recounted.alias("recount"), status.alias("status"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Rows a lookup may have and still be shipped whole to every task.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 32 << 20
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.functions.text import semicolon_fields
-from tagtally.functions.time import EPOCH_MS_MAX, EPOCH_MS_MIN
+from tagtally.functions.time import EPOCH_MS_MAX, EPOCH_MS_MIN, epoch_day
 
 TWEET_FIELDS = ("epoch_raw", "tweet_id", "text", "device")
 _STRICT_INTEGER = r"\A[+-]?[0-9]+\z"
@@ -79,3 +79,37 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit(REASON_OK))
     )
     return lines.select("*", reason.alias("reason"), n.alias("fields"))
+
+
+REPAIR_TEXT = "text"
+REPAIR_DEVICE = "device"
+
+
+def repair_lines(lines: DataFrame) -> DataFrame:
+    """Recover the tweet in lines that aren't one by their number of fields.
+
+    Adds ``epoch_ms``, ``tweet_id``, ``text``, ``device``, ``day`` (UTC) and
+    ``repair``; all are null for lines that stay rejected. ``repair`` is
+
+    * ``'text'`` for more than four fields: the text held a ';', and is all
+      between the second and the last ';', unchanged;
+    * ``'device'`` for three fields and a ';' after them: the device is null.
+
+    Either way the epoch must be valid and the id all ASCII digits.
+    """
+    value = F.rtrim("value", F.lit(";"))
+    fields = F.split(value, ";")
+    n = F.size(fields)
+    epoch = epoch_millis(F.get(fields, 0))
+    kind = F.when(n > 4, REPAIR_TEXT).when((n == 3) & (value != F.col("value")), REPAIR_DEVICE)
+    repair = F.when(epoch.isNotNull() & F.get(fields, 1).rlike(r"\A[0-9]+\z"), kind)
+    inner = F.array_join(F.slice(fields, 3, F.greatest(n - 3, F.lit(0))), ";")
+    return lines.withColumns({"_f": fields, "repair": repair}).withColumns(
+        {
+            "epoch_ms": F.when(F.col("repair").isNotNull(), epoch_millis(F.get("_f", 0))),
+            "tweet_id": F.when(F.col("repair").isNotNull(), F.get("_f", 1)),
+            "text": F.when(F.col("repair") == REPAIR_TEXT, inner).when(F.col("repair") == REPAIR_DEVICE, F.get("_f", 2)),
+            "device": F.when(F.col("repair") == REPAIR_TEXT, F.get("_f", n - 1)),
+            "day": F.when(F.col("repair").isNotNull(), epoch_day(epoch)),
+        }
+    ).drop("_f")

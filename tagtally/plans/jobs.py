@@ -9,16 +9,19 @@ from the files it wrote, so the returned rows are exactly the written rows.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.functions.time import epoch_day
 from tagtally.operators import countries, days, hashtags, lengths
-from tagtally.operators.joins import BROADCAST_MAX_ROWS
+from tagtally.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 from tagtally.operators import tweets as tw
+from tagtally.plans.records import commit_record, current_record, exists
 from tagtally.plans.sinks import (
     check_output_path,
     read_counts,
@@ -117,17 +120,18 @@ class LabelResult:
     lookup_lines: int
 
 
-def _lookup_bound(lookup_lines: int) -> str | bool:
-    """Broadcast the lookups when their line count bounds them small enough.
+def lookup_bound(codes: DataFrame, aliases: DataFrame) -> str | bool:
+    """Broadcast the lookups when their bytes and lines are few enough.
 
-    Every lookup-derived table (parsed, deduplicated, needles) has at most
-    as many rows as the lookups have lines, so the reported line count is
-    the size proof.
+    Every table made from the lookups (parsed, deduplicated, needles) has at
+    most as many rows as these have lines, and no longer values.
     """
-    return "proven" if lookup_lines <= BROADCAST_MAX_ROWS else False
+    lines = codes.select("value").union(aliases.select("value"))
+    n, size = lines.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("value")), F.lit(0))).first()
+    return "proven" if n <= BROADCAST_MAX_ROWS and size <= BROADCAST_MAX_BYTES else False
 
 
-def _load_lookups(
+def load_lookups(
     spark: SparkSession, codes: str | DataFrame, aliases: str | DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     code_lines = read_lookup_file(spark, codes) if isinstance(codes, str) else codes
@@ -151,7 +155,7 @@ def country_label_job(
     """
     lookup_inputs = [p for p in (codes, aliases) if isinstance(p, str)]
     check_output_path(spark, output, _paths(count_inputs) + lookup_inputs)
-    code_lines, alias_lines = _load_lookups(spark, codes, aliases)
+    code_lines, alias_lines = load_lookups(spark, codes, aliases)
     n_lookup = lookup_row_count(code_lines, alias_lines).first()["n"]
     log.info("lookup lines: %d", n_lookup)
     if input_format == "text":
@@ -159,7 +163,7 @@ def country_label_job(
     else:
         counts = parse_tag_count_lines(read_dump_table(spark, count_inputs))
     lookups = dedupe_lookups(read_lookups(code_lines, alias_lines))
-    labelled = countries.label_countries(counts.select("hashtag", "n"), lookups, broadcast=_lookup_bound(n_lookup))
+    labelled = countries.label_countries(counts.select("hashtag", "n"), lookups, broadcast=lookup_bound(code_lines, alias_lines))
     write_labelled(labelled, output)
     return LabelResult(read_labelled(spark, output), n_lookup)
 
@@ -176,11 +180,11 @@ def hashtag_country_job(
     """Count, threshold and label popular hashtags in one plan; one sorted file."""
     lookup_inputs = [p for p in (codes, aliases) if isinstance(p, str)]
     check_output_path(spark, output, _paths(inputs) + lookup_inputs)
-    code_lines, alias_lines = _load_lookups(spark, codes, aliases)
+    code_lines, alias_lines = load_lookups(spark, codes, aliases)
     n_lookup = lookup_row_count(code_lines, alias_lines).first()["n"]
     lookups = dedupe_lookups(read_lookups(code_lines, alias_lines))
     popular = _popular(load_dump(spark, inputs, input_format), min_count)
-    write_labelled(countries.label_countries(popular, lookups, broadcast=_lookup_bound(n_lookup), distinct=True), output)
+    write_labelled(countries.label_countries(popular, lookups, broadcast=lookup_bound(code_lines, alias_lines), distinct=True), output)
     return LabelResult(read_labelled(spark, output), n_lookup)
 
 
@@ -198,6 +202,9 @@ def dump_to_tweet_table(
     is replaced whole. Each input line lands in exactly one of the two.
     """
     check_output_path(spark, output, _paths(inputs))
+    if current_record(spark, output):
+        # Repairs of the earlier dump no longer count.
+        commit_record(spark, output, {**current_record(spark, output), **_UNREPAIRED})
     lines = load_dump(spark, inputs, input_format)
     good = tw.valid_epochs(tw.parse_tweets(lines))
     tweets = good.select(
@@ -218,10 +225,91 @@ def dump_to_tweet_table(
     return read_tweet_table(spark, f"{output}/tweets")
 
 
+_TWEETS = "file STRING, line_no BIGINT, epoch_ms BIGINT, tweet_id STRING, text STRING, device STRING"
+_QUARANTINE = "file STRING, line_no BIGINT, value STRING, reason STRING"
+# Folders that hold the two tables until lines are repaired.
+_UNREPAIRED = {"tweets": ["tweets"], "quarantine": ["quarantine"]}
+
+
 def read_tweet_table(spark: SparkSession, path: str) -> DataFrame:
     """The typed tweet table; empty if no line of the dump was valid."""
-    columns = "file STRING, line_no BIGINT, epoch_ms BIGINT, tweet_id STRING, text STRING, device STRING, day DATE"
-    return spark.read.schema(columns).parquet(path)
+    return spark.read.schema(f"{_TWEETS}, day DATE").parquet(path)
+
+
+def read_dump_tables(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """The tweet table and the quarantine table of a dump, repairs included."""
+    record = current_record(spark, output) or _UNREPAIRED
+    tweets = [read_tweet_table(spark, f"{output}/{folder}") for folder in record["tweets"]]
+    rejected = [spark.read.schema(_QUARANTINE).parquet(f"{output}/{folder}") for folder in record["quarantine"]]
+    empty = spark.createDataFrame([], _QUARANTINE)
+    return reduce(DataFrame.unionByName, tweets), reduce(DataFrame.unionByName, rejected, empty)
+
+
+def repair_rejected_tweets(spark: SparkSession, output: str) -> DataFrame:
+    """Move lines that can be repaired from quarantine to the tweet table.
+
+    ``output`` is that of :func:`dump_to_tweet_table`. Both outcomes are
+    written in one pass to a new folder; then one commit record names the
+    folders that make up the two tables, so that after a stop each line is in
+    exactly one of them. A rerun finds nothing left to repair. Returns all
+    lines repaired so far, with their ``repair``.
+    """
+    record = current_record(spark, output) or _UNREPAIRED
+    _, quarantine = read_dump_tables(spark, output)
+    fields = quarantine.where(F.col("reason") == tw.REASON_FIELDS)
+    if not tw.repair_lines(fields).where("repair is not null").isEmpty():
+        lines = tw.repair_lines(quarantine)
+        repaired = (F.col("reason") == tw.REASON_FIELDS) & F.col("repair").isNotNull()
+        folder = f"repairs/{uuid.uuid4().hex}"
+        lines.withColumn("part", F.when(repaired, "tweets").otherwise("quarantine")).write.partitionBy("part", "day").parquet(f"{output}/{folder}")
+        rest = f"{folder}/part=quarantine"
+        tables = {"tweets": [*record["tweets"], f"{folder}/part=tweets"], "quarantine": [rest] if exists(spark, f"{output}/{rest}") else []}
+        record = {**record, **tables}
+        commit_record(spark, output, record)
+    schema = f"{_TWEETS}, day DATE, repair STRING"
+    parts = [spark.read.schema(schema).parquet(f"{output}/{folder}") for folder in record["tweets"] if folder.startswith("repairs/")]
+    columns = ["file", "line_no", "epoch_ms", "tweet_id", "text", "device", "day", "repair"]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema)).select(columns)
+
+
+def unified_tweet_table(spark: SparkSession, lines: DataFrame, feed: DataFrame, output: str) -> DataFrame:
+    """One row per tweet of a dump and a feed, written by UTC day.
+
+    ``lines`` are dump lines with ``dump_date``, ``file`` and ``line_no``. A
+    tweet in the dump is taken whole from its first line there, any other from
+    its first arrival in the feed. Dump tweets whose id isn't a 64-bit number
+    go to ``output/rejects``. A rerun replaces both tables.
+    """
+    tweets = tw.parse_tweets(lines.withColumn("line", F.col("value")))
+    number = F.when(F.col("tweet_id").rlike(r"\A[0-9]+\z"), F.col("tweet_id").try_cast("bigint"))
+    numbered = tweets.withColumns({"number": number, "epoch_ms": tw.epoch_millis("epoch_raw")})
+    none = F.lit(None)
+    # Rows of both sources in one order: dump lines first, then arrivals. The
+    # smallest row of a tweet wins as a whole.
+    order = {
+        "from_feed": (F.lit(False), F.lit(True)),
+        "dump_date": (F.col("dump_date"), none.cast("date")),
+        "file": (F.col("file"), none.cast("string")),
+        "line_no": (F.col("line_no"), none.cast("bigint")),
+        "arrival": (none.cast("timestamp"), F.col("arrived_at")),
+        **{f"{way}{c}": ((F.col(c).isNull() if way else F.col(c)),) * 2 for c in ("epoch_ms", "text", "device") for way in ("no_", "")},
+    }
+    sources = [
+        rows.select(F.col(key).alias("tweet_id"), F.struct(*[columns[i].alias(name) for name, columns in order.items()]).alias("row"))
+        for i, (rows, key) in enumerate([(numbered.where("number is not null"), "number"), (feed, "tweet_id")])
+    ]
+    unified = (
+        sources[0]
+        .union(sources[1])
+        .groupBy("tweet_id")
+        .agg(F.min("row").alias("row"), F.bool_or(~F.col("row.from_feed")).alias("in_dump"), F.bool_or("row.from_feed").alias("in_feed"))
+        .select("tweet_id", "row.epoch_ms", "row.text", "row.device", epoch_day("row.epoch_ms").alias("day"), "in_dump", "in_feed")
+    )
+    unified.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{output}/tweets")
+    rejects = numbered.where("number is null").select("file", "line_no", F.col("line").alias("value"))
+    rejects.write.mode("overwrite").parquet(f"{output}/rejects")
+    schema = "tweet_id BIGINT, epoch_ms BIGINT, text STRING, device STRING, in_dump BOOLEAN, in_feed BOOLEAN, day DATE"
+    return spark.read.schema(schema).parquet(f"{output}/tweets").select("tweet_id", "epoch_ms", "text", "device", "day", "in_dump", "in_feed")
 
 
 def merge_hashtag_totals(
@@ -267,16 +355,3 @@ def merge_hashtag_totals(
     )
     totals.write.mode("overwrite").parquet(f"{output}/totals")
     return spark.read.parquet(f"{output}/totals").select("hashtag", "n", "dump_days", "last_dump_date")
-
-
-__all__ = [
-    "LabelResult",
-    "country_label_job",
-    "daily_volume_job",
-    "dump_to_tweet_table",
-    "hashtag_country_job",
-    "length_band_job",
-    "load_dump",
-    "merge_hashtag_totals",
-    "popular_hashtags_job",
-]

@@ -15,12 +15,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtally.plans.records import hadoop_path, matching
+
 
 def _qualified(spark: SparkSession, path: str) -> list[str]:
     """What ``path`` stands for: patterns expanded, file system and all named."""
-    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = [status.getPath() for status in files.globStatus(hadoop) or []]
+    files, hadoop = hadoop_path(spark, path)
+    found = [hadoop_path(spark, p)[1] for p in matching(spark, path)]
     return [files.makeQualified(p).toString().rstrip("/") for p in [hadoop, *found]]
 
 
@@ -50,11 +51,16 @@ def write_counts(df: DataFrame, path: str, key: str, value: str = "n", files: in
     """Write ``key<TAB>value`` lines into ``files`` files sorted by key bytes.
 
     Keys are hash-partitioned, so each key lands in exactly one file; string
-    comparison in Spark is by UTF-8 bytes, which gives the byte order.
+    comparison in Spark is by UTF-8 bytes, which gives the byte order. Spark
+    writes no file for a partition without keys; that file is added empty.
     """
     keyed = df.select(F.col(key).cast("string").alias("_k"), F.col(value).cast("string").alias("_v"))
     lines = sort_by_key(keyed, "_k", files).select(F.concat_ws("\t", "_k", "_v").alias("value"))
     lines.write.mode("overwrite").text(path)
+    written = {p.rsplit("/part-", 1)[1][:5] for p in matching(df.sparkSession, f"{path}/part-*")}
+    for number in {f"{n:05d}" for n in range(files)} - written:
+        fs, empty = hadoop_path(df.sparkSession, f"{path}/part-{number}-empty.txt")
+        fs.create(empty, False).close()
 
 
 def write_labelled(df: DataFrame, path: str, key: str = "hashtag") -> None:

@@ -9,12 +9,14 @@ TWEET_STREAM = "tweet_stream"
 TAG_COUNT_LINES = "tag_count_lines"
 CODE_LINES = "code_lines"
 ALIAS_LINES = "alias_lines"
+SUPPORTER_LINES = "supporter_lines"
 
 
 # Column layout of the project's tables. Naming the schema saves the footer
 # read that schema inference needs on every scan.
 SCHEMAS = {
     TWEET_LINES: "dump_date DATE, file STRING, line_no BIGINT, value STRING",
+    SUPPORTER_LINES: "dump_date DATE, file STRING, line_no BIGINT, value STRING",
     TWEET_STREAM: (
         "tweet_id BIGINT, epoch_ms BIGINT, text STRING, device STRING, arrived_at TIMESTAMP"
     ),

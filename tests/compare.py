@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("tweet_lines", "tweet_stream", "tag_count_lines", "code_lines", "alias_lines")
+TABLES = ("tweet_lines", "tweet_stream", "tag_count_lines", "code_lines", "alias_lines", "supporter_lines")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:
