@@ -655,6 +655,16 @@ def hashtag_country_classifier(spark: SparkSession, tables_dir: str) -> DataFram
     return result
 
 
+def hashtag_country_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per nation: hashtags that the lookups label so, that the model predicts
+    so without their own label, and those where both agree."""
+    ensure_checkpoint_dir(spark)
+    supporters = tw.parse_tweets(read_table(spark, tables_dir, SUPPORTER_LINES))
+    vectors = models.tag_context_vectors(supporters).checkpoint()
+    labels = countries.label_countries(vectors.select("hashtag"), _lookups(spark, tables_dir), distinct=True)
+    return models.country_confusion(models.held_out_countries(vectors, labels))
+
+
 def tweet_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Topic clusters of tweets by words and hashtags: size and top terms."""
     _, summary = models.topic_clusters(_tweets(spark, tables_dir), k=k)

@@ -15,6 +15,8 @@ whatever a tag's popularity.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -138,17 +140,11 @@ def hashtag_country_model(vectors: DataFrame, labels: DataFrame, test_share: flo
             "split",
         )
         return unpredicted, None
-    indexer = StringIndexer(inputCol="country", outputCol="label", handleInvalid="keep")
-    clf = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
-    model = Pipeline(stages=[indexer, clf]).fit(train)
-    scored = model.transform(data)
-    countries = model.stages[0].labels
-    names = F.array(*[F.lit(c) for c in countries])
-    predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
+    scored = _predict_countries(train, data)
     result = scored.select(
         "hashtag",
         F.when(is_labelled, F.col("country")).alias("lookup_country"),
-        predicted.alias("predicted_country"),
+        "predicted_country",
         F.array_max(vector_to_array("probability")).alias("confidence"),
         "split",
     )
@@ -157,6 +153,48 @@ def hashtag_country_model(vectors: DataFrame, labels: DataFrame, test_share: flo
     return result, accuracy
 
 
+def _predict_countries(train: DataFrame, data: DataFrame) -> DataFrame:
+    """``data`` with ``predicted_country`` and ``probability``, learnt from ``train``."""
+    indexer = StringIndexer(inputCol="country", outputCol="label", handleInvalid="keep")
+    clf = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
+    model = Pipeline(stages=[indexer, clf]).fit(train)
+    # Unknown labels have an index of their own, which no nation stands for.
+    names = F.array(*[F.lit(c) for c in model.stages[0].labels])
+    known = F.slice(vector_to_array("probability"), 1, F.size(names))
+    best = F.array_position(known, F.array_max(known)).cast("int")
+    return model.transform(data).withColumn("predicted_country", F.element_at(names, best))
+
+
+def held_out_countries(vectors: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """Predict every labelled hashtag by a model that didn't see its label.
+
+    Labelled tags are dealt into ``folds`` parts, those of a nation evenly.
+    Each part is predicted by the model of :func:`hashtag_country_model`
+    trained on the others. Returns ``(hashtag, country, predicted_country)``.
+    A single labelled tag leaves nothing to learn from and isn't predicted.
+    """
+    ensure_checkpoint_dir(vectors.sparkSession)
+    place = F.row_number().over(Window.partitionBy("country").orderBy(F.xxhash64("hashtag"), "hashtag"))
+    dealt = F.pmod(place + F.xxhash64("country"), F.lit(folds))
+    parts = labels.where(F.col("country") != "none").select("hashtag", "country", dealt.alias("part"))
+    data = vectors.join(parts, "hashtag").checkpoint()
+    found = []
+    for part in [r[0] for r in data.select("part").distinct().collect()]:
+        train = data.where(F.col("part") != part)
+        if not train.isEmpty():
+            found.append(_predict_countries(train, data.where(F.col("part") == part)).select("hashtag", "country", "predicted_country"))
+    empty = data.select("hashtag", "country", F.lit(None).cast("string").alias("predicted_country"))
+    return reduce(DataFrame.union, found) if found else empty
+
+
+def country_confusion(predicted: DataFrame) -> DataFrame:
+    """Per nation: ``tags`` labelled so, ``predicted`` so, and ``agreed`` on."""
+    same = F.col("country") == F.col("predicted_country")
+    by_label = predicted.groupBy("country").agg(F.count(F.lit(1)).alias("tags"), F.count_if(same).alias("agreed"))
+    by_guess = predicted.groupBy(F.col("predicted_country").alias("country")).agg(F.count(F.lit(1)).alias("predicted"))
+    return by_label.join(by_guess, "country", "left").select("country", "tags", F.coalesce("predicted", F.lit(0)).alias("predicted"), "agreed")
+
+
 # ---------------------------------------------------------------- topic clusters
 
 

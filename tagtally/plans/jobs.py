@@ -240,7 +240,7 @@ def read_dump_tables(spark: SparkSession, output: str) -> tuple[DataFrame, DataF
     """The tweet table and the quarantine table of a dump, repairs included."""
     record = current_record(spark, output) or _UNREPAIRED
     tweets = [read_tweet_table(spark, f"{output}/{folder}") for folder in record["tweets"]]
-    rejected = [spark.read.schema(_QUARANTINE).parquet(f"{output}/{folder}") for folder in record["quarantine"]]
+    rejected = [spark.read.schema(_QUARANTINE).parquet(f"{output}/{folder}").drop("day") for folder in record["quarantine"]]
     empty = spark.createDataFrame([], _QUARANTINE)
     return reduce(DataFrame.unionByName, tweets), reduce(DataFrame.unionByName, rejected, empty)
 

@@ -46,7 +46,7 @@ def test_length_band_job_round_trip(spark, dump, tmp_path):
     rows = jobs.length_band_job(spark, dump, out).collect()
     assert sum(r.n for r in rows) == 7
     files, contents = read_part_lines(out)
-    assert 1 <= len(files) <= 3
+    assert len(files) == 3
     for lines in contents:
         keys = [line.split("\t")[0].encode() for line in lines]
         assert keys == sorted(keys)
@@ -56,8 +56,7 @@ def test_length_band_job_round_trip(spark, dump, tmp_path):
     rows2 = jobs.length_band_job(spark, dump, out).collect()
     assert sorted(rows2) == sorted(rows)
     files2, _ = read_part_lines(out)
-    assert set(files2) <= set(glob.glob(os.path.join(out, "part-*")))
-    assert len(files2) == len(files) or len(files2) <= 3
+    assert len(files2) == 3
 
 
 def test_daily_volume_job(spark, dump, tmp_path):

@@ -24,7 +24,8 @@ def test_feed_query_matches_sql_on_odd_rows(spark, odd, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["parse_tweets", "valid_epochs", "extract_hashtags", "label_countries", "hashtag_reach", "repeated_lines"],
+    ["parse_tweets", "valid_epochs", "extract_hashtags", "label_countries", "hashtag_reach", "repeated_lines",
+     "repair_rejected_tweets", "tweet_reports_job", "unified_tweet_table", "country_typical_words"],
 )
 def test_query_matches_sql_on_odd_tables(spark, odd, name):
     got = spark_rows(getattr(catalog, name)(spark, odd))
