@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagtally.functions.text import java_trim, utf16_length
 from tagtally.operators import cooccurrence, countries, days, hashtags, lengths, models, nation_words, quality
 from tagtally.operators import tweets as tw
-from tagtally.plans import jobs, reports
+from tagtally.plans import jobs, reports, totals
 from tagtally.session import ensure_checkpoint_dir, new_run_dir
 from tagtally.sources import lookups as lk
 from tagtally.sources.tag_counts import parse_tag_count_lines
@@ -559,7 +559,7 @@ def published_totals_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag totals kept by upserting each dump date's counts."""
     out = _run_dir(spark, "merge_hashtag_totals")
-    return jobs.merge_hashtag_totals(spark, _lines(spark, tables_dir), out)
+    return totals.merge_hashtag_totals(spark, _lines(spark, tables_dir), out)
 
 
 # ---------------------------------------------------------------- streaming over the feed

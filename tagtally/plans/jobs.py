@@ -310,48 +310,3 @@ def unified_tweet_table(spark: SparkSession, lines: DataFrame, feed: DataFrame,
     rejects.write.mode("overwrite").parquet(f"{output}/rejects")
     schema = "tweet_id BIGINT, epoch_ms BIGINT, text STRING, device STRING, in_dump BOOLEAN, in_feed BOOLEAN, day DATE"
     return spark.read.schema(schema).parquet(f"{output}/tweets").select("tweet_id", "epoch_ms", "text", "device", "day", "in_dump", "in_feed")
-
-
-def merge_hashtag_totals(
-    spark: SparkSession,
-    lines: DataFrame,
-    output: str,
-    dump_dates: Sequence | None = None,
-) -> DataFrame:
-    """Upsert per-dump-date hashtag counts into ``output/shares`` and rebuild
-    ``output/totals``.
-
-    Each dump date's counts form one partition of the shares table, written
-    with dynamic partition overwrite: merging a date again replaces its
-    share instead of adding to it. ``dump_dates`` limits the merge to those
-    dates (all dates of ``lines`` when None). A row without a hashtag stands
-    for each merged date, so that the share of a date that has lost all its
-    hashtags is replaced, too. Totals are summed from the shares, never from
-    themselves, so a rerun after a stop converges.
-    """
-    merged = lines.select("dump_date").distinct()
-    if dump_dates is not None:
-        lines = lines.where(F.col("dump_date").isin(list(dump_dates)))
-        merged = spark.createDataFrame([(d,) for d in dump_dates], "dump_date DATE").distinct()
-    occ = hashtags.extract_hashtags(tw.parse_tweets(lines), keep=("dump_date",))
-    shares = occ.groupBy("dump_date", "hashtag").agg(F.count(F.lit(1)).alias("n"))
-    (
-        shares.unionByName(merged, allowMissingColumns=True)
-        .hint("rebalance", "dump_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dump_date")
-        .parquet(f"{output}/shares")
-    )
-    totals = (
-        spark.read.parquet(f"{output}/shares")
-        .where("hashtag is not null")
-        .groupBy("hashtag")
-        .agg(
-            F.sum("n").alias("n"),
-            F.count(F.lit(1)).alias("dump_days"),
-            F.max("dump_date").alias("last_dump_date"),
-        )
-    )
-    totals.write.mode("overwrite").parquet(f"{output}/totals")
-    return spark.read.parquet(f"{output}/totals").select("hashtag", "n", "dump_days", "last_dump_date")

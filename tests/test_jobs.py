@@ -10,6 +10,7 @@ import pytest
 
 from tagtally.plans import jobs
 from tagtally.plans.sinks import check_output_path
+from tagtally.plans.totals import merge_hashtag_totals
 
 # Made-up dump lines for the tests, including malformed ones.
 DUMP_A = [
@@ -92,8 +93,8 @@ def test_merging_a_date_again_drops_hashtags_it_lost(spark, tmp_path):
     schema = "dump_date DATE, file STRING, line_no BIGINT, value STRING"
     before = spark.createDataFrame([(day, "f", 1, "1;2;#gone;app")], schema)
     after = spark.createDataFrame([(day, "f", 1, "1;2;none;app")], schema)
-    assert jobs.merge_hashtag_totals(spark, before, str(tmp_path / "t")).count() == 1
-    assert jobs.merge_hashtag_totals(spark, after, str(tmp_path / "t")).count() == 0
+    assert merge_hashtag_totals(spark, before, str(tmp_path / "t")).count() == 1
+    assert merge_hashtag_totals(spark, after, str(tmp_path / "t")).count() == 0
 
 
 def test_dump_without_a_valid_tweet_is_all_quarantine(spark, tmp_path):
@@ -154,8 +155,25 @@ def test_merge_hashtag_totals_is_idempotent(spark, tmp_path):
             (dt.date(2030, 8, 2), "f2", 2, "bad")]
     lines = spark.createDataFrame(rows, "dump_date date, file string, line_no bigint, value string")
     out = str(tmp_path / "totals")
-    jobs.merge_hashtag_totals(spark, lines, out, [dt.date(2030, 8, 1)])
-    jobs.merge_hashtag_totals(spark, lines, out, [dt.date(2030, 8, 2)])
-    final = jobs.merge_hashtag_totals(spark, lines, out, [dt.date(2030, 8, 1)])
+    merge_hashtag_totals(spark, lines, out, [dt.date(2030, 8, 1)])
+    merge_hashtag_totals(spark, lines, out, [dt.date(2030, 8, 2)])
+    final = merge_hashtag_totals(spark, lines, out, [dt.date(2030, 8, 1)])
     got = sorted((r.hashtag, r.n, r.dump_days, r.last_dump_date) for r in final.collect())
     assert got == [("A", 3, 2, dt.date(2030, 8, 2)), ("B", 1, 1, dt.date(2030, 8, 1))]
+
+
+def test_totals_of_an_empty_dump_are_empty(spark, tmp_path):
+    lines = spark.createDataFrame([], "dump_date date, file string, line_no bigint, value string")
+    assert merge_hashtag_totals(spark, lines, str(tmp_path / "t")).collect() == []
+
+
+def test_a_corrected_date_changes_totals_by_the_difference(spark, tmp_path):
+    def merge(*rows):
+        lines = spark.createDataFrame([(dt.date(2030, 8, d), "f", 1, f"1;1;{text};x") for d, text in rows], "dump_date date, file string, line_no bigint, value string")
+        got = merge_hashtag_totals(spark, lines, str(tmp_path / "t")).collect()
+        return {(r.hashtag, r.n, r.dump_days, r.last_dump_date.day) for r in got}
+
+    assert merge((3, "#a #b"), (1, "#a #a #c")) == {("A", 3, 2, 3), ("B", 1, 1, 3), ("C", 1, 1, 1)}
+    # The last date of A loses it; B grows there, and D is new on an older date.
+    assert merge((3, "#b #b")) == {("A", 2, 1, 1), ("B", 2, 1, 3), ("C", 1, 1, 1)}
+    assert merge((2, "#d #b")) == {("A", 2, 1, 1), ("B", 3, 2, 3), ("C", 1, 1, 1), ("D", 1, 1, 2)}

@@ -125,3 +125,21 @@ def test_trending_alerts_follow_the_rule(spark, odd, tmp_path):
     for a in alerts:
         assert a.n >= 20 and a.n >= 3 * a.baseline
         assert (a.window_end - a.window_start).total_seconds() == 600
+
+
+def test_held_out_predictions_agree_with_the_lookups(spark, sf001):
+    rows = catalog.hashtag_country_confusion(spark, sf001).collect()
+    tags = sum(r.tags for r in rows)
+    assert tags > 100 and sum(r.predicted for r in rows) == tags
+    assert sum(r.agreed for r in rows) >= tags / 2 and all(r.agreed <= min(r.tags, r.predicted) for r in rows)
+
+
+def test_a_tag_is_predicted_without_its_own_label(spark):
+    # Two made-up nations with words of their own. ODD is used like the tags
+    # of NORTH but labelled SOUTH, which only its own label could tell.
+    tweets = [(f"{'snow ice' if i < 6 else 'sand sun'} #T{i}",) for i in range(12) for _ in range(3)] + [("snow ice #ODD",)] * 3
+    labels = [(f"T{i}", "NORTH" if i < 6 else "SOUTH") for i in range(12)] + [("ODD", "SOUTH")]
+    vectors = models.tag_context_vectors(spark.createDataFrame(tweets, "text string"))
+    predicted = models.held_out_countries(vectors, spark.createDataFrame(labels, "hashtag string, country string"))
+    got = {r.country: tuple(r)[1:] for r in models.country_confusion(predicted).collect()}
+    assert got == {"NORTH": (6, 7, 6), "SOUTH": (7, 6, 6)}

@@ -1,5 +1,8 @@
 """Every query that has reference SQL returns the same rows as DuckDB."""
 
+import os
+import shutil
+
 import pytest
 
 from tagtally import catalog
@@ -30,3 +33,20 @@ def test_feed_query_matches_sql_on_odd_rows(spark, odd, name):
 def test_query_matches_sql_on_odd_tables(spark, odd, name):
     got = spark_rows(getattr(catalog, name)(spark, odd))
     assert_same_rows(got, duckdb_rows(ORACLES[name], odd))
+
+
+@pytest.fixture(scope="module")
+def rival_tables(data_root, tmp_path_factory):
+    """Tables whose dump is the supporters' one: its tags name many nations,
+    and are used often enough to be popular."""
+    folder = tmp_path_factory.mktemp("rivals")
+    for table, source in {"tweet_lines": "supporter_lines", "code_lines": "code_lines", "alias_lines": "alias_lines"}.items():
+        shutil.copy(os.path.join(data_root, "sf0.1", f"{source}.parquet"), folder / f"{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["country_rivalries", "country_daily_support", "hashtag_country_labels", "hashtag_country_job", "tweet_reports_job"])
+def test_nations_match_sql_where_tweets_name_them(spark, rival_tables, name):
+    got = spark_rows(getattr(catalog, name)(spark, rival_tables))
+    assert len({value for row in got for value in row if value in ("ALDORIA", "BELMORIN", "HOLLENTIR")}) == 3
+    assert_same_rows(got, duckdb_rows(ORACLES[name], rival_tables))
