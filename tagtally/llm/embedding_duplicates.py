@@ -194,19 +194,22 @@ def near_duplicate_vectors(
     every vector is then stored in it. Equal vectors are compared once.
 
     * A vector that is null, empty or zero, or holds null, NaN or infinite
-      components, links with nothing. So does one whose length isn't the most
-      common one of the table.
+      components, links with nothing.
+    * Missing components of shorter vectors count as 0.
     * A row without an id links with nothing; its component is null and it is
       kept. Other columns are ignored.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     given = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = given.where(F.col("id").isNotNull() & (length > 0) & (length < float("inf")))
-    common = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 0
-    usable = usable.where(F.size("vector") == size).withColumn("digest", F.xxhash64("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    largest = F.array_max(F.transform("vector", F.abs))
+    usable = given.where(F.col("id").isNotNull() & finite & (largest > 0))
+    # Squares of very large or small components leave the range of doubles.
+    in_range = F.transform("vector", lambda x: F.when(largest.between(1e-100, 1e100), x).otherwise(x / largest))
+    size = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    padded = F.concat(in_range, F.array_repeat(F.lit(0.0), F.lit(size) - F.size("vector")))
+    usable = usable.withColumn("vector", padded).withColumn("digest", F.xxhash64("vector"))
     # Equal vectors: the digest finds them, the vector itself keeps them apart.
     firsts = usable.groupBy("digest", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "copies", "vector", "digest").checkpoint()
 
