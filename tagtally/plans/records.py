@@ -2,7 +2,7 @@
 
 A job that changes tables in place can be stopped halfway. Jobs here write new
 folders instead, and then one small record that names all current folders. The
-record counts from the moment Spark marks it as finished, so that readers see
+record is written whole under another name and then renamed, so that readers see
 all of a change or nothing of it. One job at a time may write to a store.
 """
 
@@ -32,14 +32,24 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def current_record(spark: SparkSession, store: str) -> dict:
-    """The latest finished record; empty for a new store."""
-    marks = sorted(matching(spark, f"{store}/commits/*/_SUCCESS"))
-    return json.loads(spark.read.text(marks[-1].removesuffix("/_SUCCESS")).first()[0]) if marks else {}
+    """The latest record; empty for a new store."""
+    records = sorted(matching(spark, f"{store}/commits/*.json"))
+    if not records:
+        return {}
+    files, latest = hadoop_path(spark, records[-1])
+    stream = files.open(latest)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def commit_record(spark: SparkSession, store: str, record: dict) -> None:
     """Make ``record`` the current one. An unfinished attempt is never read."""
     version = record.get("version", 0) + 1
-    line = json.dumps({**record, "version": version})
-    path = f"{store}/commits/{version:09d}-{uuid.uuid4().hex}"
-    spark.createDataFrame([(line,)], "value STRING").coalesce(1).write.text(path)
+    files, attempt = hadoop_path(spark, f"{store}/commits/{uuid.uuid4().hex}.part")
+    stream = files.create(attempt, False)
+    stream.write(json.dumps({**record, "version": version}).encode())
+    stream.close()
+    if not files.rename(attempt, hadoop_path(spark, f"{store}/commits/{version:09d}.json")[1]):
+        raise OSError(f"another job has written version {version} of {store}")
