@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.text import java_trim, utf16_length
-from tagtally.operators import cooccurrence, countries, days, hashtags, lengths, models, nation_words, quality
+from tagtally.functions.time import epoch_day
+from tagtally.operators import cooccurrence, countries, days, hashtags, lengths, match_ups, misspellings, models, nation_words, quality
 from tagtally.operators import tweets as tw
 from tagtally.plans import jobs, reports, totals
 from tagtally.session import ensure_checkpoint_dir, new_run_dir
@@ -283,6 +284,11 @@ def length_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- hashtag profiles
 
 
+def merge_misspelt_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtag counts with those of their likely misspellings added."""
+    return misspellings.merge_misspellings(hashtag_counts(spark, tables_dir))
+
+
 def hashtags_per_tweet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many tweets carry k hashtag occurrences, for each k."""
     return hashtags.hashtags_per_tweet(_tweets(spark, tables_dir))
@@ -377,6 +383,12 @@ def country_typical_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nation_words.typical_words(supporters, _lookups(spark, tables_dir))
 
 
+def country_match_ups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches between two nations, by how much was tweeted about them."""
+    day = epoch_day(tw.epoch_millis("epoch_raw"))
+    return match_ups.match_ups(_tweets(spark, tables_dir).select("text", day.alias("day")), _lookups(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- approximate answers
 
 
