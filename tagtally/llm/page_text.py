@@ -3,8 +3,9 @@
 Pages of one host come from one template. The element trees of such pages
 are aligned by simple tree matching: an element whose text stays the same
 from page to page, or among pages of one layout, belongs to the template, one
-whose text varies is a slot filled with content. Slots that name their purpose, such as menus, adverts
-or comments, are left out as well.
+whose text varies is a slot filled with content. Where pages don't mark their
+article, it is the slot that holds most of the varying text. Slots that name
+their purpose, such as menus, adverts or comments, are left out as well.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.llm.words import lean
@@ -29,6 +30,9 @@ TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.9
 COPY_SHARE = 0.8
 # Pages have one layout if they share so many of its parts.
 LAYOUT_SHARE = 0.9
+# A section that holds so much of a layout's varying text is the article's slot.
+# A page follows its layout if at least half of its own such text lies there.
+SLOT_SHARE = 0.8
 # Hosts with more than this share of all pages are spread over many tasks. There
 # can't be more of them than its inverse, so that their list is small.
 LARGE_HOST = 1 / 10_000
@@ -244,21 +248,64 @@ def template_elements(parsed: list[tuple[Element, list[tuple[Element, str]]]]) -
     return {id(b) for page, _ in parsed for a, b in match(first, page) if id(a) in template and a.text == b.text} if template else set()
 
 
+def varying_sizes(page: Element, fixed: set[int]) -> dict[int, int]:
+    """Characters outside the template in each element and all it contains."""
+    order = [page]
+    for element in order:
+        order += element.children
+    sizes: dict[int, int] = {}
+    for element in reversed(order):
+        own = 0 if id(element) in fixed else len(element.text)
+        sizes[id(element)] = own + sum(sizes[id(child)] for child in element.children)
+    return sizes
+
+
+def article_slots(parsed: list[tuple[Element, list[tuple[Element, str]]]], fixed: set[int]) -> set[int]:
+    """Identities of all elements in the article's slot, for pages of one layout.
+
+    From the root down, the slot is the first section that holds nearly all of
+    the varying text, but not all of it. There may be none.
+    """
+    different = different_pages(parsed)
+    if len(different) <= TEMPLATE_PAGES:
+        return set()
+    first, weights = different[0], Counter()
+    sizes = {id(page): varying_sizes(page, fixed) for page, _ in parsed}
+    for page in different:
+        for a, b in match(first, page):
+            weights[id(a)] += sizes[id(page)][id(b)]
+    slot, outer = first, None
+    while slot is not None and (outer is None or weights[id(slot)] == weights[id(outer)]):
+        outer = slot
+        slot = max((c for c in outer.children if c.tag in SECTIONS), key=lambda c: weights[id(c)], default=None)
+    if slot is None or weights[id(slot)] < SLOT_SHARE * weights[id(outer)]:
+        return set()
+    found = []
+    for page, _ in parsed:
+        size = sizes[id(page)]
+        found += [b for a, b in match(first, page) if a is slot and 2 * size[id(b)] >= size[id(page)]]
+    for element in found:
+        found += element.children
+    return set(map(id, found))
+
+
 def main_texts(pages: list[str]) -> list[str]:
     """The article of each page of a host, one block a line.
 
-    Constant text inside the element that holds the article, such as a
-    standing heading, is part of the article.
+    Constant text inside an element that is marked as the article, such as a
+    standing heading, is part of it.
     """
     parsed = [parse(page) for page in pages]
     fixed = template_elements(parsed)
     # What is constant in one layout only doesn't stand out among all pages.
     if len(layouts := by_layout(parsed)) > 1:
         fixed = fixed.union(*map(template_elements, layouts))
+    unmarked = [pages for pages in layouts if not all(any(e.main for e, _ in blocks) for _, blocks in pages)]
+    held = set().union(*(article_slots(pages, fixed) for pages in unmarked))
     out = []
     for _, blocks in parsed:
-        slots = [(e.main, text) for e, text in blocks if not e.other and (e.main or id(e) not in fixed)]
-        inside = [text for main, text in slots if main]
+        slots = [(e, text) for e, text in blocks if not e.other and (e.main or id(e) not in fixed)]
+        inside = [text for e, text in slots if e.main] or [text for e, text in slots if id(e) in held]
         out.append("\n".join(inside or [text for _, text in slots]))
     return out
 
@@ -266,12 +313,12 @@ def main_texts(pages: list[str]) -> list[str]:
 def _extractor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def extract(rows: list[tuple]) -> pa.RecordBatch:
         texts = main_texts([html or "" for *_, html in rows])
-        return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.string()), pa.array(texts, pa.string())], ["id", "url", "text"])
+        return pa.RecordBatch.from_arrays([pa.array([r[2] for r in rows], pa.int64()), pa.array([r[3] for r in rows], pa.string()), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     rows: list[tuple] = []
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("peers", "id", "url", "html"))):
-            if rows and row[0] != rows[-1][0]:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("peers", "group", "id", "url", "html"))):
+            if rows and row[:2] != rows[-1][:2]:
                 yield extract(rows)
                 rows = []
             rows.append(row)
@@ -283,6 +330,23 @@ def _extractor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield extract(rows)
 
 
+def host_groups(rows: DataFrame) -> DataFrame:
+    """Pages of ``(host, id, url, html)`` dealt into groups to be aligned.
+
+    A host with n pages has n / ``GROUP_PAGES`` groups, and a hash of its id
+    and URL picks a page's group, whatever else the table holds. Hosts that
+    are a large share of all pages are counted beforehand, to spread them over
+    many tasks; all others are counted where their pages meet.
+    """
+    draw = F.xxhash64("id", "url")
+    most = max(GROUP_PAGES, int(rows.count() * LARGE_HOST))
+    large = rows.groupBy("host").agg(F.floor(F.count("*") / GROUP_PAGES).alias("groups")).where(F.col("groups") * GROUP_PAGES > most)
+    dealt = rows.join(F.broadcast(large), "host", "left").withColumn("peers", F.xxhash64("host", F.pmod(draw, "groups")))
+    met = F.floor(F.count("*").over(Window.partitionBy("peers")) / GROUP_PAGES)
+    groups = F.coalesce("groups", F.greatest(met, F.lit(1)))
+    return dealt.repartition("peers").select("peers", F.pmod(draw, groups).alias("group"), "id", "url", "html").sortWithinPartitions("peers", "group", "id", "url")
+
+
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: ``id_col``, ``url_col`` and ``text``.
 
@@ -298,9 +362,5 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col).cast("string"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"), host.alias("host"))
-    most = max(GROUP_PAGES, int(rows.count() * LARGE_HOST))
-    large = rows.groupBy("host").agg(F.floor(F.count("*") / GROUP_PAGES).alias("groups")).where(F.col("groups") * GROUP_PAGES > most)
-    peers = F.xxhash64("host", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
-    dealt = rows.join(F.broadcast(large), "host", "left").select(peers.alias("peers"), "id", "url", "html")
-    texts = dealt.repartition("peers").sortWithinPartitions("peers", "id", "url").mapInArrow(lean(_extractor), "id long, url string, text string")
+    texts = host_groups(rows).mapInArrow(lean(_extractor), "id long, url string, text string")
     return texts.withColumnsRenamed({"id": id_col, "url": url_col})

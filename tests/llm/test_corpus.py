@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from tagtally.llm.fingerprints import GRAM, WINDOW, code, fingerprint, winnow, w
 from tagtally.llm.mixing import mix_sources
 from tagtally.llm.near_duplicates import near_duplicates, signatures
 from tagtally.llm.packing import Limits, pack_block, pack_sequences
-from tagtally.llm.page_text import main_texts, page_texts
+from tagtally.llm.page_text import host_groups, main_texts, page_texts
 from tagtally.llm.quality import fit_quality, score_quality
 from tagtally.llm.repeated_passages import merge_runs, remove_repeats
 from tagtally.llm.sharding import shard_rows
@@ -311,6 +313,48 @@ def test_every_page_of_a_host_has_a_template(spark, monkeypatch, large_host):
     assert len(got) == 131 and not any("Home" in r.text for r in got)
 
 
+def test_groups_of_a_host_do_not_depend_on_the_table(spark, monkeypatch):
+    rows = [(f"host{i % 3}" if i % 2 else "hot", i, f"u{i}", None) for i in range(600)]
+    found = []
+    for large_host in (0, 1):
+        monkeypatch.setitem(host_groups.__globals__, "LARGE_HOST", large_host)
+        groups = {}
+        for r in host_groups(spark.createDataFrame(rows, "host string, id long, url string, html string")).collect():
+            groups.setdefault((r.peers, r.group), []).append(r.id)
+        found.append(sorted(map(sorted, groups.values())))
+    assert found[0] == found[1] and len(found[0]) == 300 // 32 + 3 * (100 // 32)
+
+
+def without_names(page):
+    """A page whose sections are plain, so that only its template tells them apart."""
+    page = re.sub(r"<(/?)(article|main|nav|header|footer|aside|form)\b", r"<\1div", page)
+    return re.sub(r"\s(class|id|role)=(\"[^\"]*\"|\S+?(?=[\s>]))", "", page)
+
+
+def test_templates_find_articles_without_names(spark, data_root, monkeypatch):
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).where("html is not null").orderBy("page_id")
+    hosts = {}
+    for r in pages.collect():
+        hosts.setdefault(urlsplit(r.url or "").netloc, []).append(r.html)
+    hosts = [found for found in hosts.values() if len(found) >= 8]
+
+    def share_found():
+        same = [a == b for found in hosts for a, b in zip(main_texts(found), main_texts([without_names(p) for p in found]))]
+        return sum(same) / len(same)
+
+    assert share_found() >= 0.9
+    monkeypatch.setitem(main_texts.__globals__, "TEMPLATE_PAGES", len(pages.collect()))
+    assert share_found() == 0
+
+
+def test_a_page_without_the_usual_slot_keeps_its_text():
+    pages = [f"<div>{i} Home</div><div><h1>Standing title</h1><p>{' '.join([f'text{i}'] * 30)}</p></div><div>visit {i}</div>" for i in range(12)]
+    other = f"<div>{' '.join(['long'] * 30)}</div><div>short</div><div>end</div>"
+    *texts, last = main_texts([*pages, other])
+    assert texts == [" ".join([f"text{i}"] * 30) for i in range(12)]
+    assert last == f"{' '.join(['long'] * 30)}\nshort\nend"
+
+
 def test_quality_is_learnt(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcd", k=2))
