@@ -549,6 +549,12 @@ def repair_rejected_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.repair_rejected_tweets(spark, out)
 
 
+def extend_alias_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested aliases for unknown hashtags; a longer alias lookup is written."""
+    supporters = read_table(spark, tables_dir, SUPPORTER_LINES)
+    return jobs.extend_alias_lookup(spark, supporters, *_lookup_lines(spark, tables_dir), f"{_run_dir(spark, 'extend_alias_lookup')}/aliases")
+
+
 def tweet_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four reports of the dump, written in one run."""
     out = _run_dir(spark, "tweet_reports_job")

@@ -90,7 +90,7 @@ def match_codes(
     return df.join(codes, key == F.col("_code_key"), "left").drop("_code_key")
 
 
-def _substrings(t: Column, max_len: int) -> Column:
+def substrings(t: Column, max_len: int) -> Column:
     """All substrings of ``t`` with 1 to ``max_len`` characters, by position."""
     n = F.length(t)
 
@@ -133,12 +133,12 @@ def match_aliases(
     )
     cols = df.columns
     if distinct:
-        subs = df.select(*cols, F.explode_outer(_substrings(java_trim(F.col(tag_col)), needle_len)).alias("_sub"))
+        subs = df.select(*cols, F.explode_outer(substrings(java_trim(F.col(tag_col)), needle_len)).alias("_sub"))
         best = subs.join(hits_side, F.col("_sub") == F.col("_needle"), "left").groupBy(*cols).agg(F.min("_prio").alias("_prio"))
         return best.join(names, "_prio", "left").select(*cols, "alias_country")
     rows = df.withColumn("_t", java_trim(F.col(tag_col)))
     tags = rows.select("_t").where(F.col("_t").isNotNull()).distinct()
-    subs = tags.select("_t", F.explode(_substrings(F.col("_t"), needle_len)).alias("_sub"))
+    subs = tags.select("_t", F.explode(substrings(F.col("_t"), needle_len)).alias("_sub"))
     best = (
         subs.join(hits_side, F.col("_sub") == F.col("_needle"))
         .groupBy("_t")

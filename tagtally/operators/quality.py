@@ -30,8 +30,14 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Values stored in two or more lines: copies, files, first and last dump date."""
-    per_file = lines.groupBy("value", "file").agg(
+    """Values stored in two or more lines: copies, files, first and last dump date.
+
+    Hashes are counted first, so that only lines whose hash occurs twice are
+    shuffled with their text. The text then decides.
+    """
+    key = F.xxhash64("value")
+    twice = lines.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    per_file = lines.withColumn("_key", key).join(twice, "_key", "left_semi").groupBy("value", "file").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.min("dump_date").alias("_first"),
         F.max("dump_date").alias("_last"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.time import epoch_day
 from tagtally.operators import countries, days, hashtags, lengths
+from tagtally.operators.alias_suggestions import suggest_aliases
 from tagtally.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 from tagtally.operators import tweets as tw
 from tagtally.plans.records import commit_record, current_record, exists
@@ -29,6 +30,7 @@ from tagtally.plans.sinks import (
     write_counts,
     write_labelled,
 )
+from tagtally.session import ensure_checkpoint_dir
 from tagtally.sources.dump import read_dump_lines, read_dump_table
 from tagtally.sources.lookups import (
     dedupe_lookups,
@@ -188,6 +190,26 @@ def hashtag_country_job(
     return LabelResult(read_labelled(spark, output), n_lookup)
 
 
+def extend_alias_lookup(spark: SparkSession, lines: DataFrame, codes: str | DataFrame, aliases: str | DataFrame, output: str) -> DataFrame:
+    """Suggest aliases from the tweets in ``lines``, and write a longer alias lookup.
+
+    The folder ``output`` gets one file: all lines of the old lookup in order,
+    then ``alias,country`` for each suggestion that would label no other
+    nation's hashtags. The labelling jobs read it in place of the old lookup,
+    which stays as it is. Returns all suggestions, see
+    :func:`tagtally.operators.alias_suggestions.suggest_aliases`.
+    """
+    check_output_path(spark, output, [p for p in (codes, aliases) if isinstance(p, str)])
+    code_lines, alias_lines = load_lookups(spark, codes, aliases)
+    ensure_checkpoint_dir(spark)
+    suggested = suggest_aliases(tw.parse_tweets(lines), dedupe_lookups(read_lookups(code_lines, alias_lines))).checkpoint()
+    added = suggested.where("side_hits = 0").select(F.lit(None).cast("bigint").alias("line_no"), F.concat_ws(",", "alias", "country").alias("value"))
+    # A lookup is one file, so it has one writer.
+    whole = alias_lines.select("line_no", "value").union(added).repartition(1).sortWithinPartitions(F.col("line_no").asc_nulls_last(), "value")
+    whole.select("value").write.mode("overwrite").text(output)
+    return suggested
+
+
 def dump_to_tweet_table(
     spark: SparkSession,
     inputs: str | Sequence[str],
