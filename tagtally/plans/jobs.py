@@ -267,6 +267,13 @@ def read_dump_tables(spark: SparkSession, output: str) -> tuple[DataFrame, DataF
     return reduce(DataFrame.unionByName, tweets), reduce(DataFrame.unionByName, rejected, empty)
 
 
+def read_stored_tweets(spark: SparkSession, output: str) -> DataFrame:
+    """The tweet table of a dump with ``repair``, null for lines that needed none."""
+    record = current_record(spark, output) or _UNREPAIRED
+    schema = f"{_TWEETS}, repair STRING, day DATE"
+    return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(f"{output}/{folder}") for folder in record["tweets"]])
+
+
 def repair_rejected_tweets(spark: SparkSession, output: str) -> DataFrame:
     """Move lines that can be repaired from quarantine to the tweet table.
 
@@ -289,7 +296,8 @@ def repair_rejected_tweets(spark: SparkSession, output: str) -> DataFrame:
         record = {**record, **tables}
         commit_record(spark, output, record)
     schema = f"{_TWEETS}, day DATE, repair STRING"
-    parts = [spark.read.schema(schema).parquet(f"{output}/{folder}") for folder in record["tweets"] if folder.startswith("repairs/")]
+    # The first table of a dump holds no repaired lines.
+    parts = [spark.read.schema(schema).parquet(f"{output}/{folder}").where("repair is not null") for folder in record["tweets"] if folder != "tweets"]
     columns = ["file", "line_no", "epoch_ms", "tweet_id", "text", "device", "day", "repair"]
     return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema)).select(columns)
 

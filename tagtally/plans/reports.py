@@ -25,10 +25,10 @@ class ReportsFailed(RuntimeError):
     """Some reports couldn't be made; the others were."""
 
 
-def report_keys(lines: DataFrame, tz: str = "UTC") -> DataFrame:
+def count_keys(tweets: DataFrame, tz: str = "UTC") -> DataFrame:
     """Counts of all reports together: ``(report, key, n)``.
 
-    Each tweet names its length band, its day if it has a valid epoch, and
+    Each tweet, with its ``epoch_raw`` and ``text``, names its length band, its day if it has a valid epoch, and
     its hashtags; one aggregation then counts them all.
     """
     epoch = tw.epoch_millis("epoch_raw")
@@ -40,7 +40,7 @@ def report_keys(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     bands = F.array(named("length", length_band(utf16_length("text"))[2]))
     days = F.when(epoch.isNotNull(), F.array(named("time", day_label(epoch_day(epoch, tz))))).otherwise(none)
     tags = F.when(F.col("text").contains("#"), F.transform(hashtags.hashtags_in_text("text"), lambda t: named("hashtags", t))).otherwise(none)
-    keys = tw.parse_tweets(lines.select("value")).select(F.explode(F.concat(bands, days, tags)).alias("k"))
+    keys = tweets.select(F.explode(F.concat(bands, days, tags)).alias("k"))
     return keys.groupBy("k.report", "k.key").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -62,7 +62,14 @@ def tweet_reports_job(
     """
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
     check_output_path(spark, output, [*paths, *(p for p in (codes, aliases) if isinstance(p, str))])
-    counts = report_keys(load_dump(spark, inputs, input_format)).persist(StorageLevel.MEMORY_AND_DISK)
+    tweets = tw.parse_tweets(load_dump(spark, inputs, input_format).select("value"))
+    return write_reports(count_keys(tweets), codes, aliases, output, min_count)
+
+
+def write_reports(counts: DataFrame, codes: str | DataFrame, aliases: str | DataFrame, output: str, min_count: int = 50) -> DataFrame:
+    """Write all reports from their ``(report, key, n)``; returns what was written."""
+    spark = counts.sparkSession
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
 
     def rows(report: str) -> DataFrame:
         return counts.where(F.col("report") == report).select("key", "n")
