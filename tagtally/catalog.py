@@ -584,70 +584,49 @@ def merge_hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed_path(tables_dir: str) -> str:
-    return tables_dir
-
-
-# The feed of a tables folder is its one tweet_stream file.
-_FEED_GLOB = f"{TWEET_STREAM}.parquet"
+    """The feed table, a file or a folder of files; a stream finds a single file only by a pattern."""
+    return f"{tables_dir.rstrip('/')}/{TWEET_STREAM}[.]parquet"
 
 
 def stream_tweet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed ingested as a stream: one row per tweet id, from its first arrival."""
     work = _run_dir(spark, "stream_tweet_ingest")
-    return feed.ingest_feed(spark, _feed_path(tables_dir), f"{work}/tweets", f"{work}/checkpoint", file_glob=_FEED_GLOB)
+    return feed.ingest_feed(spark, _feed_path(tables_dir), f"{work}/tweets", f"{work}/checkpoint")
 
 
 def stream_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running distinct-tweet counts per UTC day over the feed."""
-    return feed.stream_daily_volume(
-        spark, _feed_path(tables_dir), _run_dir(spark, "stream_daily_volume"), file_glob=_FEED_GLOB
-    )
+    return feed.stream_daily_volume(spark, _feed_path(tables_dir), _run_dir(spark, "stream_daily_volume"))
 
 
 def stream_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running hashtag occurrence and tweet counts over the feed."""
-    return feed.stream_hashtag_counts(
-        spark, _feed_path(tables_dir), _run_dir(spark, "stream_hashtag_counts"), file_glob=_FEED_GLOB
-    )
+    return feed.stream_hashtag_counts(spark, _feed_path(tables_dir), _run_dir(spark, "stream_hashtag_counts"))
 
 
 def stream_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running length-band counts over the feed."""
-    return feed.stream_length_histogram(
-        spark, _feed_path(tables_dir), _run_dir(spark, "stream_length_histogram"), file_glob=_FEED_GLOB
-    )
+    return feed.stream_length_histogram(spark, _feed_path(tables_dir), _run_dir(spark, "stream_length_histogram"))
 
 
 def stream_device_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running tweet counts per UTC event hour and posting app over the feed."""
-    return feed.stream_device_hourly_volume(
-        spark, _feed_path(tables_dir), _run_dir(spark, "stream_device_hourly_volume"), file_glob=_FEED_GLOB
-    )
+    return feed.stream_device_hourly_volume(spark, _feed_path(tables_dir), _run_dir(spark, "stream_device_hourly_volume"))
 
 
 def stream_country_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running nation-labelled hashtag counts over the feed."""
-    return feed.stream_country_support(
-        spark,
-        _feed_path(tables_dir),
-        _lookups(spark, tables_dir),
-        _run_dir(spark, "stream_country_support"),
-        file_glob=_FEED_GLOB,
-    )
+    return feed.stream_country_support(spark, _feed_path(tables_dir), _lookups(spark, tables_dir), _run_dir(spark, "stream_country_support"))
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day: feed tweets, those over an hour late, and the largest delay."""
-    return feed.stream_late_arrivals(
-        spark, _feed_path(tables_dir), _run_dir(spark, "stream_late_arrivals"), file_glob=_FEED_GLOB
-    )
+    return feed.stream_late_arrivals(spark, _feed_path(tables_dir), _run_dir(spark, "stream_late_arrivals"))
 
 
 def stream_popular_hashtag_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per hashtag when its running count over the feed reaches 50."""
-    return feed.stream_popular_hashtag_alerts(
-        spark, _feed_path(tables_dir), _run_dir(spark, "stream_popular_hashtag_alerts"), file_glob=_FEED_GLOB
-    )
+    return feed.stream_popular_hashtag_alerts(spark, _feed_path(tables_dir), _run_dir(spark, "stream_popular_hashtag_alerts"))
 
 
 # ---------------------------------------------------------------- models
@@ -703,13 +682,9 @@ def country_label_propagation(spark: SparkSession, tables_dir: str, min_edge: in
 
 def stream_windowed_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag counts per one-hour event-time window of the feed, closed by a watermark."""
-    return feed.stream_windowed_hashtag_counts(
-        spark, _feed_path(tables_dir), _run_dir(spark, "stream_windowed_hashtag_counts"), file_glob=_FEED_GLOB
-    )
+    return feed.stream_windowed_hashtag_counts(spark, _feed_path(tables_dir), _run_dir(spark, "stream_windowed_hashtag_counts"))
 
 
 def stream_trending_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for hashtags surging in a sliding ten-minute window of the feed."""
-    return feed.stream_trending_alerts(
-        spark, _feed_path(tables_dir), _run_dir(spark, "stream_trending_alerts"), file_glob=_FEED_GLOB
-    )
+    return feed.stream_trending_alerts(spark, _feed_path(tables_dir), _run_dir(spark, "stream_trending_alerts"))

@@ -192,7 +192,7 @@ def fold_partials(
     empty = spark.createDataFrame([], schema)
     if not exists(spark, partials):
         return empty
-    parts = spark.read.parquet(partials)
+    parts = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(partials)
     snapshots = f"{partials}-snapshots"
     upto, taken = max(_finished_snapshots(spark, snapshots), default=(-1, None))
     base = spark.read.parquet(taken) if taken else None
@@ -390,7 +390,7 @@ def stream_popular_hashtag_alerts(
         in_batch = per_instant.groupBy("hashtag").agg(F.sum("c").alias("n"))
         before = spark.createDataFrame([], "hashtag STRING, before BIGINT")
         if exists(spark, partials):
-            earlier = spark.read.parquet(partials).where(F.col("batch_id") < batch_id)
+            earlier = spark.read.schema("hashtag STRING, n BIGINT, batch_id BIGINT").parquet(partials).where(F.col("batch_id") < batch_id)
             before = earlier.groupBy("hashtag").agg(F.sum("n").alias("before"))
         crossing = (
             in_batch.join(before, "hashtag", "left")
@@ -517,7 +517,7 @@ def stream_trending_alerts(
         earliest = closed.agg(F.min("window_start")).first()[0]
         if earliest is None:
             return
-        past = spark.read.parquet(history).where(
+        past = spark.read.schema(closed.schema).parquet(history).where(
             F.col("window_start") >= F.lit(earliest) - F.expr(f"INTERVAL {lookback} MINUTES")
         )
         prior = (
@@ -545,4 +545,4 @@ def stream_trending_alerts(
     empty = spark.createDataFrame(
         [], "window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, n BIGINT, baseline DOUBLE"
     )
-    return spark.read.parquet(alerts).select(*empty.columns) if exists(spark, alerts) else empty
+    return spark.read.schema(empty.schema).parquet(alerts).select(*empty.columns) if exists(spark, alerts) else empty

@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tagtally import catalog
 from tagtally.sql import oracle
 from tagtally.streaming import feed
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
@@ -70,6 +71,20 @@ def test_ingest_survives_restart(spark, odd, feed_parts, tmp_path):
     assert_same_rows(spark_rows(ingested), duckdb_rows(oracle("stream_tweet_ingest"), odd))
 
 
+@pytest.mark.parametrize("name", ["stream_tweet_ingest", "stream_hashtag_counts"])
+def test_feed_table_may_be_a_folder_of_files(spark, odd, tmp_path, name):
+    release(split_feed(os.path.join(odd, "tweet_stream.parquet"), f"{tmp_path}/tweet_stream.parquet"))
+    assert_same_rows(spark_rows(getattr(catalog, name)(spark, str(tmp_path))), duckdb_rows(oracle(name), odd))
+
+
+@pytest.mark.parametrize("name", ["stream_hashtag_counts", "stream_popular_hashtag_alerts", "stream_trending_alerts"])
+def test_a_feed_without_hashtags_has_no_counts_or_alerts(spark, tmp_path, name):
+    rows = spark.range(3).selectExpr("id tweet_id", "id * 9000000 epoch_ms", "'no tag' text", "'App' device", "timestamp_millis(id * 9000000) arrived_at")
+    rows.write.parquet(f"{tmp_path}/tweet_stream.parquet")
+    for _ in range(2):
+        assert getattr(feed, name)(spark, f"{tmp_path}/tweet_stream.parquet", f"{tmp_path}/work").collect() == []
+
+
 @pytest.mark.parametrize("name", ["stream_popular_hashtag_alerts", "stream_late_arrivals"])
 def test_alerts_and_delays_survive_restart(spark, odd, feed_parts, tmp_path, name):
     folder, paths = feed_parts
