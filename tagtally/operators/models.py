@@ -16,6 +16,7 @@ whatever a tag's popularity.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -198,13 +199,28 @@ def country_confusion(predicted: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- topic clusters
 
 
+# Bytes of text whose vectors one task reads again in each round of clustering.
+PART_BYTES = 8_000_000
+
+
+def _in_equal_parts(tweets: DataFrame) -> DataFrame:
+    """``tweets`` in partitions of about ``PART_BYTES`` of text, however large
+    the files are that they come from. Parts are sorted, so that a rerun with
+    the same seed draws the same first centres."""
+    size = tweets.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size <= PART_BYTES:
+        return tweets
+    return tweets.repartition(ceil(size / PART_BYTES)).sortWithinPartitions("file", "line_no", "text")
+
+
 def topic_clusters(tweets: DataFrame, k: int = 8, top_terms: int = 10, seed: int = 11, buckets: int = 1 << 14):
     """Cluster tweets by TF-IDF of their terms; return (assignments, summary).
 
     ``assignments`` is ``(file, line_no, cluster)``; ``summary`` is
     ``(cluster, size, top_terms)`` with the cluster's most frequent terms.
     """
-    docs = tweets.select("file", "line_no", text_terms("text").alias("terms")).persist(
+    parts = _in_equal_parts(tweets.select("file", "line_no", "text"))
+    docs = parts.select("file", "line_no", text_terms("text").alias("terms")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=buckets)

@@ -85,6 +85,16 @@ def test_topic_clusters_partition_the_tweets(spark, sf001):
     assert all(1 <= len(r.top_terms) <= 10 for r in rows)
 
 
+def test_clustering_deals_large_files_into_equal_parts(spark, sf001, monkeypatch):
+    tweets = catalog._tweets(spark, sf001).coalesce(1)
+    size = tweets.selectExpr("sum(octet_length(text))").first()[0]
+    monkeypatch.setattr(models, "PART_BYTES", size // 4)
+    assigned, summary = models.topic_clusters(tweets, k=2)
+    parts = [r["count"] for r in assigned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == tweets.count() == sum(r.size for r in summary.collect())
+    assert max(parts) < sum(parts) / 3
+
+
 def test_windowed_counts_match_closed_windows(spark, sf001, tmp_path):
     from tagtally.streaming import feed
 
