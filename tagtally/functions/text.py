@@ -20,9 +20,11 @@ def semicolon_fields(col: Column | str) -> Column:
 
     This is the field list a plain ``split(";")`` yields when trailing empty
     fields are discarded: ``1;2;hi;d;;`` has four fields, ``1;2;hi;`` three.
-    There is no quoting. An empty remainder is one (empty) field.
+    There is no quoting. An empty remainder is one (empty) field. Trimming
+    walks through the whole line, so lines that end otherwise are spared it.
     """
-    return F.split(F.rtrim(_col(col), F.lit(";")), ";")
+    line = _col(col)
+    return F.split(F.when(line.endswith(";"), F.rtrim(line, F.lit(";"))).otherwise(line), ";")
 
 
 def tab_fields(col: Column | str) -> Column:

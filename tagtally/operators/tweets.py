@@ -23,6 +23,15 @@ REASON_EPOCH = "epoch"
 REASON_OK = "ok"
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Lines with the array ``_fields``, for which each line is split once.
+
+    Filters on fields would otherwise be moved below the split, and then split
+    the line anew for every use of a field; they aren't moved below an explode.
+    """
+    return lines.select("*", F.explode(F.array(semicolon_fields("value"))).alias("_fields"))
+
+
 def parse_tweets(lines: DataFrame) -> DataFrame:
     """Keep four-field lines and split them; other columns pass through.
 
@@ -31,9 +40,8 @@ def parse_tweets(lines: DataFrame) -> DataFrame:
     silently.
     """
     keep = [c for c in lines.columns if c != "value"]
-    fields = semicolon_fields(F.col("value"))
     return (
-        lines.select(*keep, fields.alias("_fields"))
+        _with_fields(lines)
         .where(F.size("_fields") == 4)
         .select(*keep, *[F.get("_fields", i).alias(name) for i, name in enumerate(TWEET_FIELDS)])
     )
@@ -71,14 +79,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     a tweet with an invalid epoch and ``'ok'`` otherwise. ``fields`` counts
     the pieces of the line with trailing ';' removed (an empty line has one).
     """
-    fields = semicolon_fields(F.col("value"))
-    n = F.size(fields)
+    n = F.size("_fields")
     reason = (
         F.when(n != 4, F.lit(REASON_FIELDS))
-        .when(epoch_millis(F.get(fields, 0)).isNull(), F.lit(REASON_EPOCH))
+        .when(epoch_millis(F.get("_fields", 0)).isNull(), F.lit(REASON_EPOCH))
         .otherwise(F.lit(REASON_OK))
     )
-    return lines.select("*", reason.alias("reason"), n.alias("fields"))
+    return _with_fields(lines).select(*lines.columns, reason.alias("reason"), n.alias("fields"))
 
 
 REPAIR_TEXT = "text"

@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtally.functions.hashtags import hashtag_from_match, hashtag_matches
 from tagtally.functions.text import length_band, utf16_length
 from tagtally.functions.time import day_label, epoch_day
 from tagtally.operators import countries, hashtags
@@ -29,19 +30,22 @@ def count_keys(tweets: DataFrame, tz: str = "UTC") -> DataFrame:
     """Counts of all reports together: ``(report, key, n)``.
 
     Each tweet, with its ``epoch_raw`` and ``text``, names its length band, its day if it has a valid epoch, and
-    its hashtags; one aggregation then counts them all.
+    its hashtags; one aggregation then counts them all. Bands and days are counted as they are, and only
+    the counts get labels.
     """
-    epoch = tw.epoch_millis("epoch_raw")
-    none = F.array().cast("array<struct<report:string,key:string>>")
-
-    def named(report: str, key: Column) -> Column:
-        return F.struct(F.lit(report).alias("report"), key.alias("key"))
-
-    bands = F.array(named("length", length_band(utf16_length("text"))[2]))
-    days = F.when(epoch.isNotNull(), F.array(named("time", day_label(epoch_day(epoch, tz))))).otherwise(none)
-    tags = F.when(F.col("text").contains("#"), F.transform(hashtags.hashtags_in_text("text"), lambda t: named("hashtags", t))).otherwise(none)
-    keys = tweets.select(F.explode(F.concat(bands, days, tags)).alias("k"))
-    return keys.groupBy("k.report", "k.key").agg(F.count(F.lit(1)).alias("n"))
+    matches = F.when(F.col("text").contains("#"), hashtag_matches("text")).otherwise(F.array().cast("array<string>"))
+    # The first two places stand for the tweet's length and day.
+    places = F.posexplode(F.concat(F.array(F.lit(None).cast("string"), F.lit(None).cast("string")), matches)).alias("place", "match")
+    named = tweets.select(length_band(utf16_length("text"))[1].alias("hi"), epoch_day(tw.epoch_millis("epoch_raw"), tz).alias("day"), "text")
+    place = F.col("place")
+    keys = named.select("hi", "day", places).select(
+        F.when(place == 0, "length").when(place == 1, "time").otherwise("hashtags").alias("report"),
+        F.when(place == 0, F.col("hi")).alias("hi"),
+        F.when(place == 1, F.col("day")).alias("day"),
+        F.when(place > 1, hashtag_from_match("match")).alias("tag"),
+    )
+    counts = keys.where("report != 'time' or day is not null").groupBy("report", "hi", "day", "tag").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("report", F.coalesce("tag", day_label("day"), length_band("hi")[2]).alias("key"), "n")
 
 
 def tweet_reports_job(

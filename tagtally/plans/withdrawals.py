@@ -46,7 +46,8 @@ def withdraw_deleted_tweets(
     """
     ensure_checkpoint_dir(spark)
     before = read_reports(spark, reports).select("report", "key", F.col("n").alias("before")).checkpoint()
-    _withdraw_from_tables(spark, notices.select("tweet_id"), tables)
+    # Read once, so that both tables lose the same tweets.
+    _withdraw_from_tables(spark, notices.select("tweet_id").distinct().checkpoint(), tables)
     stored = read_stored_tweets(spark, tables).where("repair is null").select(F.col("epoch_ms").cast("string").alias("epoch_raw"), "text")
     # Rejected lines with a whole tweet but no valid epoch count in all reports but that of days.
     undated = tw.parse_tweets(read_dump_tables(spark, tables)[1].where(F.col("reason") == tw.REASON_EPOCH).select("value"))

@@ -3,6 +3,7 @@
 import pytest
 
 from tagtally import catalog
+from tagtally.operators import tweets as tw
 
 
 def plan_of(df, capsys) -> str:
@@ -36,3 +37,9 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001, capsys, name):
 def test_dump_scan_reads_only_the_line(spark, sf001, capsys, name):
     plan = plan_of(getattr(catalog, name)(spark, sf001), capsys)
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_dump_lines_are_split_once(spark, sf001, capsys):
+    # A filter below the split would split each line again for every use of a field.
+    plan = plan_of(tw.valid_epochs(catalog.parse_tweets(spark, sf001)), capsys)
+    assert plan.split("\n\n", 1)[1].count("split(") == 1

@@ -63,3 +63,17 @@ def test_repairs_stay_known_after_a_withdrawal(spark, stored):
     rows, tweets, _ = withdraw(spark, stored, ["17"])
     assert tweets == ["18", "20"] and rows[("hashtags", "TEAM")] == (2, 3)
     assert [r.tweet_id for r in jobs.repair_rejected_tweets(spark, f"{folder}/tables").collect()] == ["20"]
+
+
+def test_notices_are_read_once(spark, stored):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    folder, lookups = stored
+    notices = spark.createDataFrame([("17",), ("20",)], "tweet_id string").mapInArrow(counted, "tweet_id string")
+    withdrawals.withdraw_deleted_tweets(spark, notices, f"{folder}/tables", f"{folder}/reports", *lookups, min_count=2)
+    assert read.value == 2
