@@ -11,8 +11,8 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain, islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, islice, pairwise
 from types import ModuleType
 
 import numpy as np
@@ -28,6 +28,9 @@ REMEMBERED_WORDS = 100_000
 WORDS_AT_ONCE = 2_000
 # Longer texts are cut before they are encoded, where words can't be.
 LONG_TEXT = 100_000
+# A line's first run of Latin letters, if an ASCII character ends it, and the rest.
+# Some other letters become a letter and a mark, which then belongs to the rest.
+_CUT = re.compile(r"((?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[\x00-\x7f]))?)(.*)\n")
 _SAFE_SPACE = re.compile(r"(?<=[a-z]) (?=[a-z])")
 
 
@@ -39,6 +42,13 @@ class _Numbers(dict):
         return number
 
 
+def _gathered(tokens: np.ndarray, ends: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the pieces ``found``, in a row, and where each piece starts and ends there."""
+    sizes = np.diff(ends)[found]
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    return tokens[np.repeat(ends[found] - total[:-1], sizes) + np.arange(total[-1])], total
+
+
 class Encoder:
     """Encodes batches of texts, each piece of text once.
 
@@ -64,19 +74,82 @@ class Encoder:
             self.encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
         whole, blank, *words = self.encode(["a b\nc\td", " \n\t\r\v\f", "a", "b", "c", "d"])
         self.by_word = not blank and whole == list(chain.from_iterable(words))
+        self.word_model = self._word_model(model) if self.by_word and not self.spaced else None
         self.numbers = _Numbers()
         self.tokens = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)  # word i has tokens[ends[i] : ends[i + 1]]
 
+    def _word_model(self, tokenizer):
+        """The tokenizer's model, if it gets runs of letters whole and in small letters.
+
+        So it is where a run of letters ends at any other ASCII character, and
+        no special string starts with a letter. Then most words needn't pass
+        the tokenizer's slower rules for cutting texts.
+        """
+        small = "abcdefghijklmnopqrstuvwxyz"
+        if any(t.content[:1].isalpha() for t in tokenizer.get_added_tokens_decoder().values()):
+            return None
+        others = [c for c in map(chr, range(33, 127)) if not c.isalpha()]
+        tails = [c + tail for c in others for tail in ("", "s", "re", c)]
+        letters, capitals, *found = self.encode([small, small.upper(), *tails, *("ab" + t for t in tails)])
+        direct = [[t.id for t in tokenizer.model.tokenize(w)] for w in (small, "ab")]
+        cut = all(whole == direct[1] + tail for tail, whole in zip(found, found[len(tails) :]))
+        suffix = tokenizer.model.end_of_word_suffix
+        if not (suffix and cut and letters == capitals == direct[0]):
+            return None
+        self.word_ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.word_ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        return tokenizer.model
+
+    def _codes(self, pieces: Sequence[str]) -> list[list[int]]:
+        """The ids of each piece of a word."""
+        if self.word_model is None:
+            return self.encode(pieces)
+        others = iter(self.encode([p for p in pieces if not p.isalpha()]))
+        accented = iter(self._letter_words([p for p in pieces if p.isalpha() and not p.isascii()]))
+        tokenize = self.word_model.tokenize
+        return [next(others) if not p.isalpha() else [t.id for t in tokenize(p.lower())] if p.isascii() else next(accented) for p in pieces]
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        numbers, found = words, None
+        if self.word_model is not None:
+            # Many words differ only in what follows their letters.
+            numbers = _Numbers()
+            found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(_CUT.findall("\n".join([*words, ""])))), np.int64)
+        parts, sizes = [], []
+        for pieces in batched(numbers, WORDS_AT_ONCE):
+            codes = self._codes(pieces)
+            parts.append(np.fromiter(chain.from_iterable(codes), np.uint32))
+            sizes += map(len, codes)
+        ids, sizes = np.concatenate(parts), np.array(sizes)
+        if found is None:
+            return ids, sizes
+        return _gathered(ids, np.cumsum([0, *sizes]), found)[0], sizes[found].reshape(-1, 2).sum(axis=1)
+
+    def _letter_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of words of letters, encoded as one text.
+
+        The vocabulary marks tokens that end a word. Each word has at least one
+        such token, so that as many ends as words mean one end for each.
+        """
+        if not words:
+            return []
+        ids = self.encode([" ".join(words)])[0]
+        ends = np.flatnonzero(self.word_ends[ids]) + 1
+        if len(ends) != len(words):
+            return self.encode(words)
+        return [ids[a:b] for a, b in pairwise([0, *ends.tolist()])]
+
     def _by_word(self, texts: list[str | None], result: Callable) -> list:
         words = [(text or "").encode().split() for text in texts]
         known = len(self.numbers)
         found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
         new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
         if new:
-            codes = [np.array(c, np.uint32) for part in batched(new, WORDS_AT_ONCE) for c in self.encode([w.decode() for w in part])]
-            self.tokens = np.concatenate([self.tokens, *codes])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(c) for c in codes])])
+            ids, sizes = self._word_ids([w.decode() for w in new])
+            self.tokens = np.concatenate([self.tokens, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         out = result(found, np.cumsum([0, *map(len, words)]))
         if len(self.numbers) > REMEMBERED_WORDS:
             for word in new:
@@ -90,9 +163,7 @@ class Encoder:
         return np.diff(total[cuts]).tolist()
 
     def _ids(self, found: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
-        sizes = np.diff(self.ends)[found]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.tokens[np.repeat(self.ends[found] - total[:-1], sizes) + np.arange(total[-1])]
+        ids, total = _gathered(self.tokens, self.ends, found)
         return np.split(ids, total[cuts][1:-1])
 
     def _pieces(self, text: str) -> list[str]:

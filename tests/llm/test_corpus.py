@@ -157,6 +157,23 @@ def test_long_texts_keep_their_tokens_when_cut(texts, name, monkeypatch):
     assert encoder.lengths(given) == [len(x) for x in want]
 
 
+def test_words_cut_after_their_letters_keep_their_tokens():
+    encoder = Encoder(encoder_path())
+    # Made-up texts of letters, marks, signs and special strings in any order.
+    parts = ["a", "The", "é", "É", "ñ", "\u0301", "\u0307", "İ", "Σ", "²", "5", "'s", "’", ",", ".", "-", "<|endoftext|>", "中", "\x1c", "\u0338", " ", "\n"]
+    rng = random.Random(7)
+    odd = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    assert [ids.tolist() for ids in encoder.ids(odd)] == encoder.encode(odd)
+
+
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    encoder, asked = Encoder(encoder_path()), []
+    encode = encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda found: asked.extend(found) or encode(found))
+    encoder.ids(["Thin, thin. (thin) thing!"])
+    assert asked and not {"Thin", "thin", "thing", "thin.", "thing!"} & set(asked)
+
+
 def test_token_counts_of_null_and_empty_texts(docs):
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts(docs, encoder_path()).collect()}
     blank = [r.doc_id for r in docs.where("text is null or text = ''").collect()]
