@@ -97,10 +97,9 @@ def _packer(tokenizer: str, end_id: int, limits: Limits) -> Callable[[Iterable[p
 
         held = 0
         for whole in batches:
-            for batch in text_slices(whole, "text"):
-                asked = encoder.ids(batch.column("prompt").to_pylist())
-                told = encoder.ids(batch.column("text").to_pylist())
-                for name, prompt, text in zip(batch.column("id").to_pylist(), asked, told):
+            for batch in text_slices(whole, "text", encoder.slice_bytes):
+                ids = encoder.ids([*batch.column("prompt").to_pylist(), *batch.column("text").to_pylist()])
+                for name, prompt, text in zip(batch.column("id").to_pylist(), ids, ids[batch.num_rows :]):
                     names.append(name)
                     prompts.append(len(prompt))
                     tokens.append(np.concatenate([prompt, text, [end_id]]).astype("<u4"))

@@ -12,36 +12,33 @@ import os
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain, islice, pairwise
+from itertools import batched, chain
 from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.llm.words import lean, text_slices
+from tagtally.llm.words import SLICE_BYTES, lean, text_slices
 
-# Words whose ids a worker keeps; rarer ones are encoded once per slice of text.
-REMEMBERED_WORDS = 100_000
+# Words whose ids a worker keeps, about half a million; others are encoded once per slice of text.
+REMEMBERED_BYTES = 10_000_000
+# Text whose words are looked up at once; each time, all known words are hashed.
+WORD_SLICE_BYTES = 4_000_000
 # New words encoded at once; the library holds far more than ids for each.
 WORDS_AT_ONCE = 2_000
 # Longer texts are cut before they are encoded, where words can't be.
 LONG_TEXT = 100_000
-# A line's first run of Latin letters, if an ASCII character ends it, and the rest.
-# Some other letters become a letter and a mark, which then belongs to the rest.
-_CUT = re.compile(r"((?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[\x00-\x7f]))?)(.*)\n")
+# Letters that stay one letter, whatever ASCII character follows; some others become a letter and a mark.
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and (c.isascii() or c >= "\xc0"))
+_PLAIN = re.compile(f"[{_LETTERS}]+")
+# Such a letter and an ASCII mark or digit right after it.
+_WORD_END = rf"([{_LETTERS}])([!-@\[-`{{-~])"
 _SAFE_SPACE = re.compile(r"(?<=[a-z]) (?=[a-z])")
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first looked up."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def _gathered(tokens: np.ndarray, ends: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of the pieces ``found``, in a row, and where each piece starts and ends there."""
     sizes = np.diff(ends)[found]
@@ -54,9 +51,10 @@ class Encoder:
 
     Some vocabularies drop white space, so that every word is encoded on its
     own. Texts are then cut at all ASCII white space, and a word's ids are
-    looked up from its second occurrence on. For other vocabularies only long
-    texts are cut, at single spaces between small letters, where no token can
-    span the cut.
+    looked up from its second occurrence on. Where the vocabulary allows it,
+    marks after a word are words of their own, so that it is known whatever
+    follows it. For other vocabularies only long texts are cut, at single
+    spaces between small letters, where no token can span the cut.
     """
 
     def __init__(self, path: str) -> None:
@@ -74,96 +72,81 @@ class Encoder:
             self.encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
         whole, blank, *words = self.encode(["a b\nc\td", " \n\t\r\v\f", "a", "b", "c", "d"])
         self.by_word = not blank and whole == list(chain.from_iterable(words))
+        self.slice_bytes = WORD_SLICE_BYTES if self.by_word else SLICE_BYTES
         self.word_model = self._word_model(model) if self.by_word and not self.spaced else None
-        self.numbers = _Numbers()
+        self.words = pa.array([], pa.large_string())
         self.tokens = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)  # word i has tokens[ends[i] : ends[i + 1]]
 
     def _word_model(self, tokenizer):
-        """The tokenizer's model, if it gets runs of letters whole and in small letters.
+        """The tokenizer's model, if runs of letters reach it whole, letter by letter.
 
-        So it is where a run of letters ends at any other ASCII character, and
-        no special string starts with a letter. Then most words needn't pass
-        the tokenizer's slower rules for cutting texts.
+        So they do where a run of letters ends at any other ASCII character, and
+        no special string starts with a letter or is sought in changed text. Then
+        most words needn't pass the tokenizer's slower rules for cutting texts.
         """
-        small = "abcdefghijklmnopqrstuvwxyz"
-        if any(t.content[:1].isalpha() for t in tokenizer.get_added_tokens_decoder().values()):
+        special = tokenizer.get_added_tokens_decoder().values()
+        if not (tokenizer.normalizer and tokenizer.pre_tokenizer) or any(t.normalized or t.content[:1].isalpha() for t in special):
             return None
+        self.special = [t.content for t in special]
+        cut = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): "".join(part for part, _ in cut(tokenizer.normalizer.normalize_str(c))) for c in _LETTERS}
         others = [c for c in map(chr, range(33, 127)) if not c.isalpha()]
         tails = [c + tail for c in others for tail in ("", "s", "re", c)]
-        letters, capitals, *found = self.encode([small, small.upper(), *tails, *("ab" + t for t in tails)])
-        direct = [[t.id for t in tokenizer.model.tokenize(w)] for w in (small, "ab")]
-        cut = all(whole == direct[1] + tail for tail, whole in zip(found, found[len(tails) :]))
-        suffix = tokenizer.model.end_of_word_suffix
-        if not (suffix and cut and letters == capitals == direct[0]):
-            return None
-        self.word_ends = np.zeros(tokenizer.get_vocab_size(), bool)
-        self.word_ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        return tokenizer.model
+        letters, *found = self.encode([_LETTERS, *tails, *("ab" + t for t in tails)])
+        direct = [[t.id for t in tokenizer.model.tokenize(w.translate(self.spelling))] for w in (_LETTERS, "ab")]
+        apart = all(whole == direct[1] + tail for tail, whole in zip(found, found[len(tails) :]))
+        return tokenizer.model if apart and letters == direct[0] else None
+
+    def _split(self, texts: list[str | None]) -> pa.ListArray:
+        """The words of each text, in the parts that are encoded on their own."""
+        whole = cut = pa.array([text or "" for text in texts], pa.large_string())
+        if self.word_model is not None:
+            cut = pc.replace_substring_regex(whole, _WORD_END, r"\1 \2")
+            for special in self.special:
+                cut = pc.if_else(pc.match_substring(whole, special), whole, cut)
+        return pc.ascii_split_whitespace(cut)
 
-    def _codes(self, pieces: Sequence[str]) -> list[list[int]]:
-        """The ids of each piece of a word."""
+    def _codes(self, words: Sequence[str]) -> list[list[int]]:
+        """The ids of each word."""
         if self.word_model is None:
-            return self.encode(pieces)
-        others = iter(self.encode([p for p in pieces if not p.isalpha()]))
-        accented = iter(self._letter_words([p for p in pieces if p.isalpha() and not p.isascii()]))
-        tokenize = self.word_model.tokenize
-        return [next(others) if not p.isalpha() else [t.id for t in tokenize(p.lower())] if p.isascii() else next(accented) for p in pieces]
+            return self.encode(words)
+        plain = [_PLAIN.fullmatch(w) for w in words]
+        others = iter(self.encode([w for w, p in zip(words, plain) if not p]))
+        tokenize, spelling = self.word_model.tokenize, self.spelling
+        return [[t.id for t in tokenize(w.translate(spelling))] if p else next(others) for w, p in zip(words, plain)]
 
-    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
         """The ids of all words in a row, and how many each word has."""
-        numbers, found = words, None
-        if self.word_model is not None:
-            # Many words differ only in what follows their letters.
-            numbers = _Numbers()
-            found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(_CUT.findall("\n".join([*words, ""])))), np.int64)
-        parts, sizes = [], []
-        for pieces in batched(numbers, WORDS_AT_ONCE):
-            codes = self._codes(pieces)
+        parts, sizes = [np.empty(0, np.uint32)], []
+        for some in batched(words, WORDS_AT_ONCE):
+            codes = self._codes(some)
             parts.append(np.fromiter(chain.from_iterable(codes), np.uint32))
             sizes += map(len, codes)
-        ids, sizes = np.concatenate(parts), np.array(sizes)
-        if found is None:
-            return ids, sizes
-        return _gathered(ids, np.cumsum([0, *sizes]), found)[0], sizes[found].reshape(-1, 2).sum(axis=1)
-
-    def _letter_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of words of letters, encoded as one text.
-
-        The vocabulary marks tokens that end a word. Each word has at least one
-        such token, so that as many ends as words mean one end for each.
-        """
-        if not words:
-            return []
-        ids = self.encode([" ".join(words)])[0]
-        ends = np.flatnonzero(self.word_ends[ids]) + 1
-        if len(ends) != len(words):
-            return self.encode(words)
-        return [ids[a:b] for a, b in pairwise([0, *ends.tolist()])]
+        return np.concatenate(parts), sizes
 
     def _by_word(self, texts: list[str | None], result: Callable) -> list:
-        words = [(text or "").encode().split() for text in texts]
-        known = len(self.numbers)
-        found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
-        new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
-        if new:
-            ids, sizes = self._word_ids([w.decode() for w in new])
-            self.tokens = np.concatenate([self.tokens, ids])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        out = result(found, np.cumsum([0, *map(len, words)]))
-        if len(self.numbers) > REMEMBERED_WORDS:
-            for word in new:
-                del self.numbers[word]
-            self.ends = self.ends[: known + 1]
-            self.tokens = self.tokens[: self.ends[-1]]
-        return out
-
-    def _lengths(self, found: np.ndarray, cuts: np.ndarray) -> list[int]:
-        total = np.concatenate([[0], np.cumsum(np.diff(self.ends)[found])])
+        split = self._split(texts)
+        words = split.flatten().dictionary_encode()
+        known = pc.index_in(words.dictionary, value_set=self.words)
+        new = words.dictionary.filter(known.is_null())
+        ids, sizes = self._word_ids(new.to_pylist())
+        tokens = np.concatenate([self.tokens, ids])
+        ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+        numbers = known.fill_null(-1).to_numpy().copy()
+        numbers[numbers < 0] = len(self.words) + np.arange(len(new))
+        if self.words.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self.words, self.tokens, self.ends = pa.concat_arrays([self.words, new]), tokens, ends
+        return result(tokens, ends, numbers[words.indices.to_numpy()], split.offsets.to_numpy())
+
+    @staticmethod
+    def _lengths(tokens: np.ndarray, ends: np.ndarray, found: np.ndarray, cuts: np.ndarray) -> list[int]:
+        total = np.concatenate([[0], np.cumsum(np.diff(ends)[found])])
         return np.diff(total[cuts]).tolist()
 
-    def _ids(self, found: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
-        ids, total = _gathered(self.tokens, self.ends, found)
+    @staticmethod
+    def _ids(tokens: np.ndarray, ends: np.ndarray, found: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
+        ids, total = _gathered(tokens, ends, found)
         return np.split(ids, total[cuts][1:-1])
 
     def _pieces(self, text: str) -> list[str]:
@@ -202,7 +185,7 @@ def _counter(tokenizer: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer)
         for whole in batches:
-            for batch in text_slices(whole, "text"):
+            for batch in text_slices(whole, "text", encoder.slice_bytes):
                 n = encoder.lengths(batch.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), pa.array(n, pa.int64())], ["id", "n_bytes", "n_tokens"])
 

@@ -174,6 +174,16 @@ def test_plain_words_go_straight_to_the_model(monkeypatch):
     assert asked and not {"Thin", "thin", "thing", "thin.", "thing!"} & set(asked)
 
 
+def test_known_words_stay_known_whatever_follows_them(monkeypatch):
+    encoder, asked = Encoder(encoder_path()), []
+    encoder.ids(["thin café x"])
+    codes = encoder._codes
+    monkeypatch.setattr(encoder, "_codes", lambda words: asked.extend(words) or codes(words))
+    texts = ["thin, café. x1 thin", "café, thin."]
+    assert [ids.tolist() for ids in encoder.ids(texts)] == encoder.encode(texts)
+    assert sorted(asked) == [",", ".", "1"]
+
+
 def test_token_counts_of_null_and_empty_texts(docs):
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts(docs, encoder_path()).collect()}
     blank = [r.doc_id for r in docs.where("text is null or text = ''").collect()]
